@@ -55,12 +55,12 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
