@@ -82,20 +82,23 @@ def cumulative_windows(
     cols = [F.sum(a).over(running).alias(a) for _, a in sums]
     if distinct_of is not None:
         cols.append(F.coalesce(F.sum("_new_distinct").over(running), F.lit(0)).alias(distinct_alias))
-    last_slice = F.lead("_slice").over(order)
-    filled = per_slice.select(
+    with_running = per_slice.select(
+        *keys, "_period", "_slice", *cols, F.lead("_slice").over(order).alias("_next_slice")
+    )
+    filled = with_running.select(
         *keys,
         "_period",
-        *cols,
+        *[a for _, a in sums],
+        *([distinct_alias] if distinct_of is not None else []),
         F.explode(
-            F.sequence(F.col("_slice"), F.coalesce(last_slice - 1, F.lit(n_slices - 1)))
+            F.sequence(F.col("_slice"), F.coalesce(F.col("_next_slice") - 1, F.lit(n_slices - 1)))
         ).alias("_k"),
     )
     start_us = F.col("_period") * period_us
     return filled.select(
         *keys,
         F.timestamp_micros(start_us).alias("window_start"),
-        F.timestamp_micros(start_us + (F.col("_k") + 1) * step_us).alias("window_end"),
+        F.timestamp_micros(start_us + (F.col("_k").cast("bigint") + 1) * step_us).alias("window_end"),
         *[a for _, a in sums],
         *([distinct_alias] if distinct_of is not None else []),
     )
