@@ -130,3 +130,39 @@ __all__ = [
     "app_events_dynamic_json",
     "app_events_partition_by_account",
 ]
+
+APP_EVENTS_DYNAMIC_JSON_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "partition", "offset", TRY(decode(value)) AS s
+  FROM topic_log WHERE topic = 'app_events'
+), v AS (
+  SELECT "partition", "offset", s,
+    coalesce(s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+             AND rtrim(s, E' \\t\\n\\r') LIKE '%}', false) AS valid
+  FROM r
+)
+SELECT "partition", "offset", valid, CASE WHEN valid THEN list_sort(json_keys(s::JSON)) END AS field_names FROM v
+"""
+
+APP_EVENTS_PARTITION_BY_ACCOUNT_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") "partition", "offset", value, TRY(decode(value)) AS s
+  FROM topic_log WHERE topic = 'app_events'
+), j AS (
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+                  AND rtrim(s, E' \\t\\n\\r') LIKE '%}' THEN s::JSON END AS j FROM r
+), h AS (
+  SELECT "partition", "offset", value,
+    CASE WHEN json_type(j, '$.account_id') = 'VARCHAR' THEN
+           list_reduce(list_prepend(0::BIGINT, [unicode(c)::BIGINT FOR c IN string_split(j->>'$.account_id', '')]),
+                       lambda h, u: (h * 31 + u) % 4294967296)
+         WHEN json_type(j, '$.account_id') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(j->>'$.account_id' AS BIGINT) BETWEEN -2147483648 AND 2147483647
+           THEN TRY_CAST(j->>'$.account_id' AS BIGINT) END AS u,
+    json_type(j, '$.account_id') = 'VARCHAR' AS is_text
+  FROM j
+)
+SELECT "partition", "offset",
+  abs((CASE WHEN is_text AND u >= 2147483648 THEN u - 4294967296 ELSE u END) % 6)::INTEGER AS out_partition, value
+FROM h
+"""
