@@ -102,8 +102,8 @@ WITH r AS (
 ), t AS (
   SELECT "partition", "offset", TRY(decode(value)) AS s FROM r
 ), j AS (
-  SELECT "partition", "offset", s::JSON AS j FROM t
-  WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+  SELECT "partition", "offset", TRY_CAST(s AS JSON) AS j FROM t
+  WHERE s IS NOT NULL AND json_valid(s) AND json_type(TRY_CAST(s AS JSON)) = 'OBJECT'
     AND rtrim(s, E' \\t\\n\\r') LIKE '%}'
 )
 SELECT "partition", "offset",
@@ -137,11 +137,11 @@ WITH r AS (
   FROM topic_log WHERE topic = 'app_events'
 ), v AS (
   SELECT "partition", "offset", s,
-    coalesce(s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+    coalesce(s IS NOT NULL AND json_valid(s) AND json_type(TRY_CAST(s AS JSON)) = 'OBJECT'
              AND rtrim(s, E' \\t\\n\\r') LIKE '%}', false) AS valid
   FROM r
 )
-SELECT "partition", "offset", valid, CASE WHEN valid THEN list_sort(json_keys(s::JSON)) END AS field_names FROM v
+SELECT "partition", "offset", valid, CASE WHEN valid THEN list_sort(json_keys(TRY_CAST(s AS JSON))) END AS field_names FROM v
 """
 
 APP_EVENTS_PARTITION_BY_ACCOUNT_SQL = """
@@ -149,8 +149,8 @@ WITH r AS (
   SELECT DISTINCT ON (topic, "partition", "offset") "partition", "offset", value, TRY(decode(value)) AS s
   FROM topic_log WHERE topic = 'app_events'
 ), j AS (
-  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
-                  AND rtrim(s, E' \\t\\n\\r') LIKE '%}' THEN s::JSON END AS j FROM r
+  SELECT *, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(TRY_CAST(s AS JSON)) = 'OBJECT'
+                  AND rtrim(s, E' \\t\\n\\r') LIKE '%}' THEN TRY_CAST(s AS JSON) END AS j FROM r
 ), h AS (
   SELECT "partition", "offset", value,
     CASE WHEN json_type(j, '$.account_id') = 'VARCHAR' THEN

@@ -61,7 +61,7 @@ NESTED_JSON_PATHS_SQL = """
 WITH r AS (
   SELECT DISTINCT ON ("partition", "offset") "partition", "offset", decode(value) AS s
   FROM topic_log WHERE topic = 'nested_events' AND value IS NOT NULL
-), j AS (SELECT "partition", "offset", s::JSON AS j FROM r WHERE json_valid(s) AND json_type(s::JSON) = 'OBJECT')
+), j AS (SELECT "partition", "offset", TRY_CAST(s AS JSON) AS j FROM r WHERE json_valid(s) AND json_type(TRY_CAST(s AS JSON)) = 'OBJECT')
 SELECT "partition", "offset",
   CASE WHEN json_type(j, '$.mapinmap.inner_map.key') IN ('BIGINT', 'UBIGINT')
        THEN TRY_CAST(j->>'$.mapinmap.inner_map.key' AS BIGINT) END AS inner_key,
@@ -76,7 +76,7 @@ NESTED_EVENTS_DECODE_SQL = """
 WITH r AS (
   SELECT DISTINCT ON ("partition", "offset") "partition", "offset", decode(value) AS s
   FROM topic_log WHERE topic = 'nested_events' AND value IS NOT NULL
-), j AS (SELECT "partition", "offset", s::JSON AS j FROM r WHERE json_valid(s) AND json_type(s::JSON) = 'OBJECT')
+), j AS (SELECT "partition", "offset", TRY_CAST(s AS JSON) AS j FROM r WHERE json_valid(s) AND json_type(TRY_CAST(s AS JSON)) = 'OBJECT')
 SELECT "partition", "offset",
   TRY_CAST(j->>'$.id' AS BIGINT) AS id,
   j->>'$.name' AS name,
