@@ -32,10 +32,11 @@ DECODED_COLUMNS = [
 
 def decode_app_events(records: DataFrame) -> DataFrame:
     """Typed app events from envelopes; records that do not parse are dropped."""
-    decoded = records.select("partition", "offset", decode_app_event(F.col("value")).alias("_e"))
-    return decoded.where(F.col("_e").isNotNull()).select(
-        "partition", "offset", *[F.col(f"_e.{c}").alias(c) for c in DECODED_COLUMNS[2:]]
+    parsed = records.select("partition", "offset", json_object(F.col("value")).alias("_j"))
+    decoded = parsed.where(F.col("_j").isNotNull()).select(
+        "partition", "offset", decode_app_event(F.col("_j")).alias("_e")
     )
+    return decoded.select("partition", "offset", *[F.col(f"_e.{c}").alias(c) for c in DECODED_COLUMNS[2:]])
 
 
 def rejected_app_events(records: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def rejected_app_events(records: DataFrame) -> DataFrame:
 def app_events_decode(spark: SparkSession, root: str) -> DataFrame:
     """Decode flat JSON app events into typed rows, dropping unparseable records."""
     use_utc(spark)
-    return decode_app_events(topic_records(spark, root, [TOPIC]))
+    return decode_app_events(topic_records(spark, root, [TOPIC], columns=["value"]))
 
 
 def app_action_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +62,7 @@ def app_action_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
 def app_events_dynamic_json(spark: SparkSession, root: str) -> DataFrame:
     """Which records parse as schemaless JSON objects, and their top-level keys."""
     use_utc(spark)
-    records = topic_records(spark, root, [TOPIC])
+    records = topic_records(spark, root, [TOPIC], columns=["value"])
     keys = top_level_keys(F.col("value"))
     return records.select(
         "partition",
@@ -77,8 +78,7 @@ def account_partition(value_col: str = "value", n: int = OUTPUT_PARTITIONS):
     A string hashes with the 32-bit polynomial string hash; an integer that
     fits in 32 bits hashes to itself; anything else gives null.
     """
-    obj = json_object(F.col(value_col))
-    node = F.variant_get(obj, "$.account_id", "variant")
+    node = F.variant_get(json_object(F.col(value_col)), "$.account_id", "variant")
     kind = F.schema_of_variant(node)
     as_int = F.when(kind == "BIGINT", F.variant_get(node, "$", "bigint"))
     h = (
@@ -91,7 +91,7 @@ def account_partition(value_col: str = "value", n: int = OUTPUT_PARTITIONS):
 def app_events_partition_by_account(spark: SparkSession, root: str) -> DataFrame:
     """Route app-event records to output partitions by their account_id hash."""
     use_utc(spark)
-    records = topic_records(spark, root, [TOPIC])
+    records = topic_records(spark, root, [TOPIC], columns=["value"])
     return records.select("partition", "offset", account_partition().alias("out_partition"), "value")
 
 

@@ -34,7 +34,7 @@ def relay_route(records: DataFrame, prefix: str = RELAY_PREFIX, n: int = RELAY_P
 def topic_relay_route(spark: SparkSession, root: str) -> DataFrame:
     """Relay app_events and order_info records to per-source topics, keyed partitions."""
     use_utc(spark)
-    return relay_route(topic_records(spark, root, RELAY_TOPICS))
+    return relay_route(topic_records(spark, root, RELAY_TOPICS, columns=["key", "value"]))
 
 
 def word_pairs_w2(spark: SparkSession, records: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def word_pairs_w2(spark: SparkSession, records: DataFrame) -> DataFrame:
 def word_pair_cte_concat(spark: SparkSession, root: str) -> DataFrame:
     """Join the first two fields of each word line by a bar with a '-w2' suffix."""
     use_utc(spark)
-    return word_pairs_w2(spark, topic_records(spark, root, [WORD_TOPIC]))
+    return word_pairs_w2(spark, topic_records(spark, root, [WORD_TOPIC], columns=["value"]))
 
 
 def word_pairs(records: DataFrame) -> DataFrame:
@@ -101,8 +101,8 @@ def word_pairs_to_kv_hash(spark: SparkSession, root: str) -> DataFrame:
 def topic_values_from_time(spark: SparkSession, root: str, start: str = READ_FROM) -> DataFrame:
     """order_flow values as text, per partition from the first offset stamped >= start."""
     use_utc(spark)
-    records = topic_records(spark, root, [ORDER_FLOW], distinct=False)
-    started = records_from_time(records, start).dropDuplicates(["topic", "partition", "offset"])
+    records = topic_records(spark, root, [ORDER_FLOW], distinct=False, columns=["timestamp", "value"])
+    started = records_from_time(records, start).distinct()
     return started.select("partition", "offset", utf8_text("value").alias("value"))
 
 

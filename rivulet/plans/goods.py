@@ -27,8 +27,8 @@ GOODS_COLUMNS = ["id", "goods_id", "goods_count", "price_total"]
 
 def goods_facts(spark: SparkSession, root: str, topics: list[str]) -> DataFrame:
     """Distinct, valid goods-order records of ``topics``."""
-    records = topic_records(spark, root, topics)
-    return with_goods_fields(records).where("valid").drop("valid", "key", "value")
+    records = topic_records(spark, root, topics, columns=["timestamp", "value"])
+    return with_goods_fields(records).where("valid").drop("valid", "value")
 
 
 def current_goods(spark: SparkSession, root: str) -> DataFrame:

@@ -44,16 +44,16 @@ def decode_nested(records: DataFrame) -> DataFrame:
 def nested_events_decode(spark: SparkSession, root: str) -> DataFrame:
     """Decode nested JSON messages into typed rows."""
     use_utc(spark)
-    return decode_nested(topic_records(spark, root, [TOPIC]))
+    return decode_nested(topic_records(spark, root, [TOPIC], columns=["value"]))
 
 
 def nested_json_paths(spark: SparkSession, root: str) -> DataFrame:
     """Values at dotted object paths of nested JSON messages (null when missing)."""
     use_utc(spark)
-    records = topic_records(spark, root, [TOPIC])
-    obj = json_object(F.col("value"))
-    return records.where(obj.isNotNull()).select(
-        "partition", "offset", *[json_path(obj, p, t).alias(c) for c, p, t in PATHS]
+    records = topic_records(spark, root, [TOPIC], columns=["value"])
+    parsed = records.select("partition", "offset", json_object(F.col("value")).alias("_j"))
+    return parsed.where(F.col("_j").isNotNull()).select(
+        "partition", "offset", *[json_path(F.col("_j"), p, t).alias(c) for c, p, t in PATHS]
     )
 
 

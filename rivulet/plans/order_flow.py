@@ -28,7 +28,7 @@ def parsed_orders(records: DataFrame) -> DataFrame:
 
 def valid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct, valid order_flow records with their broker time."""
-    records = topic_records(spark, root, [ORDER_FLOW])
+    records = topic_records(spark, root, [ORDER_FLOW], columns=["timestamp", "value"])
     return parsed_orders(records).where("valid").select(
         "partition", "offset", "timestamp", "id", "product_count", "one_price"
     )

@@ -195,14 +195,14 @@ def variant_bigint(obj: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == "BIGINT", F.variant_get(node, "$", "bigint"))
 
 
-def decode_app_event(value: Column) -> Column:
-    """Decode a flat app-event JSON object into a typed struct.
+def decode_app_event(obj: Column) -> Column:
+    """Decode a parsed flat app-event object (see ``json_object``) into a typed struct.
 
     String fields are taken only when they are JSON strings; ``c_time`` is a
-    JSON integer or a string of decimal digits.  Returns null for values that
-    are not a complete JSON object in valid UTF-8.
+    JSON integer or a string of decimal digits.  Null when ``obj`` is null.
+    Parse the value once into a column and pass that column, so the JSON
+    text is not re-parsed for every field.
     """
-    obj = json_object(value)
     c_node = F.variant_get(obj, "$.c_time", "variant")
     c_type = F.schema_of_variant(c_node)
     c_text = F.when(c_type == "STRING", F.variant_get(c_node, "$", "string"))

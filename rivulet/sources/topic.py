@@ -10,7 +10,7 @@ records collapse copies first.  Jobs whose result is unchanged by copies
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,22 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def topic_records(
-    spark: SparkSession, root: str, topics: Iterable[str], distinct: bool = True
+    spark: SparkSession,
+    root: str,
+    topics: Iterable[str],
+    distinct: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Records of ``topics`` from the broker log table under ``root``.
 
-    The topic filter is pushed into the parquet scan.  With ``distinct`` the
-    copies of a record are collapsed (one shuffle on the record id, which is
-    evenly spread whatever the payload keys are).
+    The topic filter is pushed into the parquet scan and only ``columns``
+    (plus the record id) are read.  With ``distinct`` the copies of a record
+    are collapsed: one shuffle on the record, evenly spread whatever the
+    payload keys are.
     """
     df = read_table(spark, root, "topic_log").where(F.col("topic").isin(list(topics)))
+    if columns is not None:
+        df = df.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     return distinct_records(df) if distinct else df
 
 
@@ -39,8 +46,14 @@ def stream_topic_records(spark: SparkSession, root: str, topics: Iterable[str])
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Collapse re-delivered copies of a record (exact copies by contract)."""
-    return df.dropDuplicates(RECORD_ID)
+    """Collapse re-delivered copies of a record.
+
+    Copies of a record are exact, so a ``distinct`` over any projection that
+    keeps the record id collapses them.  It is a hash aggregate on the whole
+    row with no aggregate buffers; ``dropDuplicates`` on the id would have to
+    carry binary payloads in ``first`` buffers and fall back to a sort.
+    """
+    return df.distinct()
 
 
 def utf8_text(col: Column | str) -> Column:

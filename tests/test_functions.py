@@ -156,7 +156,7 @@ def test_app_event_decode_types(spark):
         b"\xff\xfe",
     ]
     df = spark.createDataFrame([(v,) for v in values], "value binary")
-    got = df.select(decode_app_event(F.col("value")).alias("e")).collect()
+    got = df.select(decode_app_event(json_object(F.col("value"))).alias("e")).collect()
     assert got[0].e.account_id == "a1" and got[0].e.client_ip is None and got[0].e.c_time == 1709510826
     assert got[1].e.action is None and got[1].e.c_time is None
     assert got[2].e is None and got[3].e is None
