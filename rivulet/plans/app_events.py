@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import java_string_hash, partition_for_hash
 from rivulet.functions.json import top_level_keys
 from rivulet.session import use_utc
-from rivulet.sources.payloads import APP_EVENT_STRING_FIELDS, decode_app_event, json_object
+from rivulet.sources.payloads import APP_EVENT_STRING_FIELDS, decode_app_event, json_object, parse_once
 from rivulet.sources.topic import topic_records
 
 TOPIC = "app_events"
@@ -32,7 +32,7 @@ DECODED_COLUMNS = [
 
 def decode_app_events(records: DataFrame) -> DataFrame:
     """Typed app events from envelopes; records that do not parse are dropped."""
-    parsed = records.select("partition", "offset", json_object(F.col("value")).alias("_j"))
+    parsed = parse_once(records.select("partition", "offset", "value"), json_object(F.col("value")), "_j")
     decoded = parsed.where(F.col("_j").isNotNull()).select(
         "partition", "offset", decode_app_event(F.col("_j")).alias("_e")
     )
@@ -63,22 +63,22 @@ def app_events_dynamic_json(spark: SparkSession, root: str) -> DataFrame:
     """Which records parse as schemaless JSON objects, and their top-level keys."""
     use_utc(spark)
     records = topic_records(spark, root, [TOPIC], columns=["value"])
-    keys = top_level_keys(F.col("value"))
-    return records.select(
+    keyed = parse_once(records, top_level_keys(F.col("value")), "_keys")
+    return keyed.select(
         "partition",
         "offset",
-        keys.isNotNull().alias("valid"),
-        keys.alias("field_names"),
+        F.col("_keys").isNotNull().alias("valid"),
+        F.col("_keys").alias("field_names"),
     )
 
 
-def account_partition(value_col: str = "value", n: int = OUTPUT_PARTITIONS):
-    """Output partition from the hash of a JSON value's ``account_id`` field.
+def account_partition(obj: Column, n: int = OUTPUT_PARTITIONS) -> Column:
+    """Output partition from the hash of a parsed JSON object's ``account_id``.
 
     A string hashes with the 32-bit polynomial string hash; an integer that
     fits in 32 bits hashes to itself; anything else gives null.
     """
-    node = F.variant_get(json_object(F.col(value_col)), "$.account_id", "variant")
+    node = F.variant_get(obj, "$.account_id", "variant")
     kind = F.schema_of_variant(node)
     as_int = F.when(kind == "BIGINT", F.variant_get(node, "$", "bigint"))
     h = (
@@ -92,7 +92,8 @@ def app_events_partition_by_account(spark: SparkSession, root: str) -> DataFrame
     """Route app-event records to output partitions by their account_id hash."""
     use_utc(spark)
     records = topic_records(spark, root, [TOPIC], columns=["value"])
-    return records.select("partition", "offset", account_partition().alias("out_partition"), "value")
+    parsed = parse_once(records, json_object(F.col("value")), "_j")
+    return parsed.select("partition", "offset", account_partition(F.col("_j")).alias("out_partition"), "value")
 
 
 APP_EVENTS_DECODE_SQL = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import json_path
 from rivulet.session import use_utc
-from rivulet.sources.payloads import NESTED_EVENT_SCHEMA, json_object
+from rivulet.sources.payloads import NESTED_EVENT_SCHEMA, json_object, parse_once
 from rivulet.sources.topic import topic_records
 
 TOPIC = "nested_events"
@@ -51,7 +51,7 @@ def nested_json_paths(spark: SparkSession, root: str) -> DataFrame:
     """Values at dotted object paths of nested JSON messages (null when missing)."""
     use_utc(spark)
     records = topic_records(spark, root, [TOPIC], columns=["value"])
-    parsed = records.select("partition", "offset", json_object(F.col("value")).alias("_j"))
+    parsed = parse_once(records.select("partition", "offset", "value"), json_object(F.col("value")), "_j")
     return parsed.where(F.col("_j").isNotNull()).select(
         "partition", "offset", *[json_path(F.col("_j"), p, t).alias(c) for c, p, t in PATHS]
     )

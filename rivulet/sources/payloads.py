@@ -79,14 +79,14 @@ def parse_goods_line(value: Column) -> Column:
 
 def with_goods_fields(df: DataFrame) -> DataFrame:
     """Add parsed goods-order columns and a ``valid`` flag to an envelope."""
-    return df.withColumn("_g", parse_goods_line(F.col("value"))).select(
+    return parse_once(df, parse_goods_line(F.col("value")), "_g").select(
         "*", "_g.valid", "_g.id", "_g.goods_id", "_g.goods_count", "_g.price_total"
     ).drop("_g")
 
 
 def with_order_fields(df: DataFrame) -> DataFrame:
     """Add parsed order-flow columns and a ``valid`` flag to an envelope."""
-    return df.withColumn("_o", parse_order_line(F.col("value"))).select(
+    return parse_once(df, parse_order_line(F.col("value")), "_o").select(
         "*", "_o.valid", "_o.id", "_o.product_count", "_o.one_price"
     ).drop("_o")
 
@@ -174,6 +174,18 @@ def json_object(value: Column) -> Column:
     return F.when(is_utf8(value) & is_object & complete, parsed)
 
 
+def parse_once(df: DataFrame, expr: Column, alias: str) -> DataFrame:
+    """Add ``expr`` as column ``alias``, evaluated exactly once per row.
+
+    Filters on columns derived from a projection are pushed below it by
+    substituting the projection's expressions, so a filter on a decoded JSON
+    field would re-run the JSON parse once per reference.  A one-element
+    generator is opaque to that rewrite: the parse runs once, in the
+    generator, and later filters stop above it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(alias))
+
+
 def variant_field_type(obj: Column, field: str) -> Column:
     """Type name of a top-level field of a variant object (``NULL`` when absent)."""
     return F.schema_of_variant(F.variant_get(obj, f"$.{_json_key(field)}", "variant"))
