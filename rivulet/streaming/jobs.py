@@ -129,3 +129,55 @@ def orders_to_minute_partitions_stream(
         .foreachBatch(write)
         .start()
     )
+
+
+def goods_lookup_stream(
+    records: DataFrame,
+    read_goods,
+    output: str,
+    checkpoint: str,
+    message_format: str = "parquet",
+) -> StreamingQuery:
+    """Enrich goods_orders_a records with the goods dimension as it is when each batch runs.
+
+    ``read_goods()`` returns the dimension; it is called for every
+    micro-batch, so a change to goods applies to records processed after it.
+    Each batch is written as space-separated messages
+    (``id goods_id goods_name goods_count price_total``) plus the joined
+    columns, under its batch id so a replay rewrites it.
+    """
+    from rivulet.plans.goods import TOPIC_A, enrich_with_goods, goods_messages
+    from rivulet.sources.payloads import with_goods_fields
+
+    facts = with_goods_fields(
+        records.where(F.col("topic") == TOPIC_A)
+        .withWatermark("timestamp", "1 day")
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    ).where("valid")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        goods = read_goods().select("goods_id", "goods_name", "dt")
+        joined = enrich_with_goods(batch, goods).select(
+            "partition", "offset", "dt", "id", "goods_id", "goods_name", "goods_count", "price_total"
+        )
+        joined.persist()
+        append_batch(joined, f"{output}/rows", batch_id)
+        goods_messages(joined).write.mode("overwrite").format(message_format).save(
+            f"{output}/messages/batch_id={batch_id}"
+        )
+        joined.unpersist()
+
+    return facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
+
+def hit_window_counts_stream(hits: DataFrame, delay: str = "5 seconds", size: str = "10 seconds") -> DataFrame:
+    """Per-user click counts per 10 s window behind a bounded watermark (append mode).
+
+    Clicks whose window has closed when they arrive are dropped by Spark's
+    watermark; windows are emitted once they close.
+    """
+    timed = hits.withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", delay)
+    w = F.window("event_time", size)
+    return timed.groupBy("user", w.alias("w")).agg(F.count(F.lit(1)).alias("clicks")).select(
+        "user", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks"
+    )

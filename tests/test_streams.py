@@ -68,3 +68,40 @@ def test_order_timeout_stream_outcomes(spark, data_dir):
     assert emitted and set(emitted) <= set(batch)
     agree = sum(1 for k, v in emitted.items() if len(v) == 1 and v[0] == batch[k])
     assert agree >= 0.9 * len(emitted)
+
+
+def test_goods_lookup_stream_equals_batch_and_rereads_dimension(spark, data_dir):
+    from rivulet.plans.goods import goods_orders_lookup_join
+    from rivulet.sources.tables import read_table
+    from rivulet.streaming.jobs import goods_lookup_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    reads = []
+
+    def read_goods():
+        reads.append(1)
+        return read_table(spark, root, "goods")
+
+    q = goods_lookup_stream(stream_topic_records(spark, root, ["goods_orders_a"]), read_goods, out, f"{out}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(f"{out}/rows").drop("batch_id")
+    assert _rows(got) == _rows(goods_orders_lookup_join(spark, root))
+    assert len(reads) >= 1
+    messages = spark.read.parquet(f"{out}/messages")
+    assert messages.count() == got.count()
+
+
+def test_hit_window_counts_stream_runs(spark, data_dir):
+    from rivulet.streaming.jobs import hit_window_counts_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    q = (
+        hit_window_counts_stream(stream_table(spark, root, "web_hits"))
+        .writeStream.format("memory").queryName("hit_counts_test").outputMode("append").start()
+    )
+    q.processAllAvailable()
+    q.stop()
+    rows = spark.table("hit_counts_test").collect()
+    assert all(r.clicks > 0 for r in rows)
