@@ -105,3 +105,32 @@ def test_hit_window_counts_stream_runs(spark, data_dir):
     q.stop()
     rows = spark.table("hit_counts_test").collect()
     assert all(r.clicks > 0 for r in rows)
+
+
+def test_running_total_stream_keeps_totals_across_batches(spark):
+    import datetime as dt
+
+    from rivulet.streaming.running_total import running_total_stream
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    t0 = dt.datetime(2024, 3, 4)
+    batches = [
+        [(1, t0 + dt.timedelta(seconds=100), 2), (2, t0 + dt.timedelta(seconds=100), 3)],
+        [(1, t0 + dt.timedelta(seconds=102), 3), (2, t0 + dt.timedelta(seconds=102), 9), (2, t0 + dt.timedelta(seconds=102), None)],
+    ]
+    schema = "id LONG, row_time TIMESTAMP, money LONG"
+    out = f"{folder}/out"
+    ckpt = f"{folder}/ckpt"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/in/part{i}")
+        # Each batch runs as its own query start, resuming from the checkpoint.
+        q = (
+            running_total_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"))
+            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+            .outputMode("append").trigger(availableNow=True).start()
+        )
+        q.awaitTermination()
+    got = sorted(((r.id, int((r.row_time - t0).total_seconds()), r.money, r.running_total)
+                  for r in spark.read.parquet(out).collect()), key=repr)
+    expected = [(1, 100, 2, 2), (2, 100, 3, 3), (1, 102, 3, 5), (2, 102, 9, 12), (2, 102, None, 12)]
+    assert got == sorted(expected, key=repr)
