@@ -17,6 +17,8 @@ LATE_DELAY_MS = 5_000
 WINDOW_MS = 10_000
 # Arrival-time bucket for the two-level running watermark, in microseconds.
 ARRIVAL_BUCKET_US = 60 * 1_000_000
+# Counts generated per task by user_hit_changelog.
+CHANGELOG_CHUNK = 100_000
 
 
 def hits(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +159,7 @@ def top_urls_per_user(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("user", "url", "times_cast", F.col("rn").cast("int").alias("rn"))
 
 
-def user_hit_changelog(spark: SparkSession, root: str) -> DataFrame:
+def user_hit_changelog(spark: SparkSession, root: str, chunk: int = CHANGELOG_CHUNK) -> DataFrame:
     """Changelog of the per-user count of non-null URLs: +I, then -U/+U pairs.
 
     In arrival order the first row emits ``+I`` with 1 or 0 (url null), and
@@ -166,6 +168,11 @@ def user_hit_changelog(spark: SparkSession, root: str) -> DataFrame:
     whether the first row has one, ``f`` - and are generated as ``+I f``,
     ``-U f..n-1`` and ``+U f+1..n``.  No ordered scan of a user's rows is
     needed, so a hot user costs one combined aggregate.
+
+    A hot user still has ``2n`` messages.  They are generated in chunks of
+    ``chunk`` counts: the chunk rows (a handful per user) are spread over the
+    cluster by a small shuffle before each chunk is expanded, so no task
+    generates more than ``2 * chunk`` messages.
     """
     df = hits(spark, root)
     per_user = df.groupBy("user").agg(
@@ -173,24 +180,26 @@ def user_hit_changelog(spark: SparkSession, root: str) -> DataFrame:
         F.min_by(
             F.col("url").isNotNull(), F.struct(F.col("ingest_time"), F.col("url").isNull())
         ).alias("_first_has_url"),
+    ).select("user", F.col("_first_has_url").cast("bigint").alias("_f"), "_n")
+    inserts = per_user.select("user", F.lit("+I").alias("op"), F.col("_f").alias("cnt"))
+    f, n = F.col("_f"), F.col("_n")
+    chunks = per_user.where(n > f).select(
+        "user", "_f", "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1 - f) / chunk))).alias("_c")
     )
-    f = F.col("_first_has_url").cast("bigint")
-    n = F.col("_n")
-    message_type = "array<struct<op:string,cnt:bigint>>"
-    updates = F.flatten(
-        F.transform(
-            F.sequence(f, n - 1),
-            lambda k: F.array(
-                F.struct(F.lit("-U").alias("op"), k.alias("cnt")),
-                F.struct(F.lit("+U").alias("op"), (k + 1).alias("cnt")),
-            ),
-        )
-    )
-    flat = F.concat(
-        F.array(F.struct(F.lit("+I").alias("op"), f.alias("cnt"))).cast(message_type),
-        F.when(n > f, updates.cast(message_type)).otherwise(F.array().cast(message_type)),
+    first_k = f + F.col("_c") * chunk
+    counts = chunks.repartition("user", "_c").select(
+        "user", F.explode(F.sequence(first_k, F.least(first_k + (chunk - 1), n - 1))).alias("_k")
     )
-    return per_user.select("user", F.explode(flat).alias("_m")).select("user", "_m.op", "_m.cnt")
+    updates = counts.select(
+        "user",
+        F.explode(
+            F.array(
+                F.struct(F.lit("-U").alias("op"), F.col("_k").alias("cnt")),
+                F.struct(F.lit("+U").alias("op"), (F.col("_k") + 1).alias("cnt")),
+            )
+        ).alias("_m"),
+    ).select("user", "_m.op", "_m.cnt")
+    return inserts.unionByName(updates)
 
 
 HIT_TIME_EPOCH_CONVERT_SQL = """

@@ -138,3 +138,15 @@ def test_range_lookup_brute_force(spark):
     got = sorted(((r.p, r.address) for r in range_lookup(pdf, F.col("p"), rdf, "start_ip", "end_ip", ["address"]).collect()), key=repr)
     expected = sorted(((p, next((a for a, s, e in ranges if s <= p <= e), None)) for p in points), key=repr)
     assert got == expected
+
+
+def test_changelog_chunks_cover_every_count(spark, data_dir):
+    import os
+
+    from tests.oracle import diff
+
+    from rivulet.plans.clicks import USER_HIT_CHANGELOG_SQL, user_hit_changelog
+
+    root = os.path.join(data_dir, "sf0.001")
+    # A chunk of 3 splits every busy user's messages over many chunks.
+    assert diff(user_hit_changelog(spark, root, chunk=3), root, USER_HIT_CHANGELOG_SQL) is None
