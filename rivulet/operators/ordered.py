@@ -4,31 +4,66 @@ A running total per key, or a running maximum over a whole table, is
 naturally a window over all earlier rows.  Done directly, a hot key (or the
 whole table) lands in one task.  Both operators here split the order into
 buckets: a window inside each bucket, plus a small per-bucket summary whose
-prefix aggregate is joined back.  The summary has one row per bucket (per
-key), bounded by the time span rather than the row count.
+prefix aggregate is joined back.
+
+Buckets are either fixed-width ranges of the order column or, by default,
+data-adaptive: the order column is cut at approximate quantiles, so every
+bucket holds about the same share of all rows.  A key holding a third of all
+rows is then spread over about a third of the buckets, equal order values
+always share a bucket, and bucket numbers rise with the order.  The summary
+has one row per (key, bucket), at most the number of buckets per key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _buckets(
+    df: DataFrame, keys: Sequence[str], order_col: str, bucket_width: int | None, partitions: int | None
+) -> DataFrame:
+    """Tag rows with ``_b``: fixed-width order ranges, or quantile ranges of the order.
+
+    Quantile buckets cut the order column at ``n`` approximate quantiles
+    (one pass, a summary of bounded size; the ``n - 1`` bounds are a list
+    sized by ``n``, not by the data).  Each bucket then holds about ``1/n`` of
+    all rows, so a (key, bucket) group is bounded by that share however hot
+    the key is.  The bounds are computed once, so every branch of the plan
+    sees the same buckets, and equal order values share a bucket.
+    """
+    if bucket_width is not None:
+        return df.withColumn("_b", F.floor(F.col(order_col) / bucket_width).cast("bigint"))
+    from pyspark.ml.feature import Bucketizer
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probabilities = [i / n for i in range(1, n)]
+    bounds = df.approxQuantile(order_col, probabilities, 1.0 / (4 * n)) if n > 1 else []
+    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    as_double = df.withColumn("_od", F.col(order_col).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_od", outputCol="_bd", handleInvalid="keep").transform(as_double)
+    return bucketed.withColumn("_b", F.col("_bd").cast("bigint")).drop("_od", "_bd")
+
+
 def running_sum(
     df: DataFrame,
     key: str,
     order_col: str,
     value_col: str,
     out_col: str,
-    bucket_width: int,
+    bucket_width: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Sum of ``value_col`` over rows of the same key with order <= this row's.
 
     ``order_col`` is a numeric column (e.g. epoch microseconds); rows with
     equal order share one total, and nulls add nothing (a key with no
-    non-null value so far gets 0).  ``bucket_width`` is in order units.
+    non-null value so far gets 0).  ``bucket_width`` (in order units) picks
+    fixed-width buckets; by default buckets are balanced range partitions.
     """
-    b = df.withColumn("_b", F.floor(F.col(order_col) / bucket_width).cast("bigint"))
+    b = _buckets(df, [key], order_col, bucket_width, partitions)
     w_in = Window.partitionBy(key, "_b").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -46,7 +81,12 @@ def running_sum(
 
 
 def max_before(
-    df: DataFrame, order_col: str, value: Column, out_col: str, bucket_width: int
+    df: DataFrame,
+    order_col: str,
+    value: Column,
+    out_col: str,
+    bucket_width: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Max of ``value`` over all rows whose ``order_col`` is strictly smaller.
 
@@ -55,14 +95,12 @@ def max_before(
     the current order value handles ties; across buckets a prefix maximum
     over one row per bucket is joined back.
     """
-    b = df.withColumn("_v", value).withColumn(
-        "_b", F.floor(F.col(order_col) / bucket_width).cast("bigint")
-    )
+    b = _buckets(df.withColumn("_v", value), [], order_col, bucket_width, partitions)
     w_in = Window.partitionBy("_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in", F.max("_v").over(w_in))
     maxima = b.groupBy("_b").agg(F.max("_v").alias("_bmax"))
-    # One row per bucket: a prefix maximum over a table sized by the span of
-    # the order, not by the data volume.
+    # One row per bucket: a prefix maximum over a table sized by the number
+    # of buckets, not by the data volume.
     w_prev = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     before = maxima.select("_b", F.max("_bmax").over(w_prev).alias("_before"))
     return (

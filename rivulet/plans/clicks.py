@@ -15,8 +15,6 @@ from rivulet.plans.common import table
 HITS = "web_hits"
 LATE_DELAY_MS = 5_000
 WINDOW_MS = 10_000
-# Arrival-time bucket for the two-level running watermark, in microseconds.
-ARRIVAL_BUCKET_US = 60 * 1_000_000
 # Counts generated per task by user_hit_changelog.
 CHANGELOG_CHUNK = 100_000
 
@@ -67,10 +65,10 @@ def late_audit(df: DataFrame, delay_ms: int = LATE_DELAY_MS, window_ms: int = WI
 
     The watermark before a row is the largest event time among rows that
     arrived strictly earlier, minus the delay.  It is computed with a
-    two-level running maximum over arrival-time buckets, never in one task.
+    two-level running maximum over balanced arrival-order buckets, never in one task.
     """
     arrived = df.withColumn("_arrival", F.unix_micros("ingest_time"))
-    with_max = max_before(arrived, "_arrival", F.col("timestamp"), "_max_before", ARRIVAL_BUCKET_US)
+    with_max = max_before(arrived, "_arrival", F.col("timestamp"), "_max_before")
     watermark = F.col("_max_before") - delay_ms
     _, window_end = tumble_millis(F.col("timestamp"), window_ms)
     return with_max.select(

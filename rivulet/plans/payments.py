@@ -12,8 +12,6 @@ from rivulet.plans.common import table
 ALERT_THRESHOLD = 10_000
 STEP_SECONDS = 5
 DAY_SECONDS = 86_400
-# Time bucket of the two-level running total, in microseconds.
-RUNNING_BUCKET_US = 3600 * 1_000_000
 
 
 def payments(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +21,7 @@ def payments(spark: SparkSession, root: str) -> DataFrame:
 def running_totals(df: DataFrame) -> DataFrame:
     """Per payment, the account's total money paid at or before its time."""
     timed = df.withColumn("_t", F.unix_micros("row_time"))
-    out = running_sum(timed, "id", "_t", "money", "running_total", RUNNING_BUCKET_US)
+    out = running_sum(timed, "id", "_t", "money", "running_total")
     return out.select("id", "row_time", "money", "running_total")
 
 

@@ -20,8 +20,6 @@ LOW_PRICE = 19
 WITHIN_SECONDS = 120
 COLLECT_WINDOW = "6 seconds"
 COLLECT_DELAY_SECONDS = 5
-# Arrival buckets (in ids) for the two-level running watermark.
-ID_BUCKET = 100_000
 
 
 def ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +47,7 @@ def audit_window_lateness(df: DataFrame, window: str, delay_seconds: int) -> Dat
     watermark reaches its window's end minus one millisecond.
     """
     w = F.window("rowtime", window)
-    with_max = max_before(df, "id", F.unix_micros("rowtime"), "_max_before", ID_BUCKET)
+    with_max = max_before(df, "id", F.unix_micros("rowtime"), "_max_before")
     windowed = with_max.withColumn("window_start", w.start).withColumn("window_end", w.end)
     watermark = F.col("_max_before") - delay_seconds * 1_000_000
     dropped = F.coalesce(watermark >= F.unix_micros("window_end") - 1000, F.lit(False))

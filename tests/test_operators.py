@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import asof_join, interval_join, range_lookup, window_join
@@ -88,19 +90,34 @@ def test_interval_join_bounds(spark):
     assert sorted(r.sid for r in out.collect()) == [10, 11]
 
 
-def test_running_sum_fixture_and_ties(spark):
+@pytest.mark.parametrize("width,parts", [(3, None), (None, 3), (None, 16)])
+def test_running_sum_fixture_and_ties(spark, width, parts):
     rows = [(1, 100, 2), (1, 102, 3), (2, 100, 3), (2, 102, 9), (3, 5, None), (3, 5, 4), (3, 9, None)]
     df = spark.createDataFrame(rows, "k long, t long, v long")
-    got = sorted((tuple(r) for r in running_sum(df, "k", "t", "v", "total", bucket_width=3).collect()), key=repr)
+    out = running_sum(df, "k", "t", "v", "total", bucket_width=width, partitions=parts)
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
     assert got == sorted([(1, 100, 2, 2), (1, 102, 3, 5), (2, 100, 3, 3), (2, 102, 9, 12),
                           (3, 5, None, 4), (3, 5, 4, 4), (3, 9, None, 4)], key=repr)
 
 
-def test_max_before_brute_force(spark):
+def test_running_sum_hot_key_brute_force(spark):
+    rng = random.Random(17)
+    # One key holds most rows, with repeated instants.
+    rows = [(0 if rng.random() < 0.6 else rng.randrange(1, 6), rng.randrange(200), rng.choice([None, 1, 2, 7]))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = sorted((tuple(r) for r in running_sum(df, "k", "t", "v", "total", partitions=12).collect()), key=repr)
+    expected = sorted(((k, t, v, sum(x or 0 for kk, tt, x in rows if kk == k and tt <= t)) for k, t, v in rows), key=repr)
+    assert got == expected
+
+
+@pytest.mark.parametrize("width,parts", [(7, None), (None, 5), (None, 40)])
+def test_max_before_brute_force(spark, width, parts):
     rng = random.Random(11)
     rows = [(rng.randrange(50), rng.randrange(1000)) for _ in range(200)]
     df = spark.createDataFrame(rows, "arrival long, v long")
-    got = sorted((tuple(r) for r in max_before(df, "arrival", F.col("v"), "m", bucket_width=7).collect()), key=repr)
+    out = max_before(df, "arrival", F.col("v"), "m", bucket_width=width, partitions=parts)
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
     expected = sorted(((a, v, max([w for b, w in rows if b < a], default=None)) for a, v in rows), key=repr)
     assert got == expected
 
