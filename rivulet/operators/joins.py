@@ -103,7 +103,8 @@ def asof_join(
     version_cols: Sequence[str],
     version_order: Sequence[str] = (),
     deleted_col: str | None = None,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Left join each fact to the latest version of its key at or before its time.
 
@@ -122,9 +123,13 @@ def asof_join(
        at most one row per key and bucket - and joined back.
 
     Both windows see bounded partitions: rows of one key in one bucket, and
-    buckets of one key.
+    buckets of one key.  By default buckets are quantile ranges of time over
+    facts and versions together (``buckets`` of them, default the shuffle
+    partition count), so each holds about the same share of all rows and a
+    hot key is spread over many; ``bucket_seconds`` picks fixed-width
+    buckets instead.
     """
-    bucket_us = bucket_seconds * 1_000_000
+    from rivulet.operators.ordered import order_buckets
     order_cols = list(version_order)
     payload = F.struct(
         *[F.col(c) for c in version_cols],
@@ -150,9 +155,13 @@ def asof_join(
     for c in fact_cols:
         v = v.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
     v = v.withColumn("_fid", F.lit(None).cast("long"))
-    both = f.unionByName(v).withColumn(
-        "_b", F.floor(F.unix_micros("_t") / bucket_us).cast("bigint")
-    )
+    both = order_buckets(
+        f.unionByName(v).withColumn("_tus", F.unix_micros("_t")),
+        ["_k"],
+        "_tus",
+        bucket_seconds * 1_000_000 if bucket_seconds else None,
+        buckets,
+    ).drop("_tus")
     order = [F.col("_t"), F.col("_kind")] + [F.col(f"_o{i}") for i in range(len(order_cols))]
     w_in = Window.partitionBy("_k", "_b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

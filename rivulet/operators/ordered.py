@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _buckets(
+def order_buckets(
     df: DataFrame, keys: Sequence[str], order_col: str, bucket_width: int | None, partitions: int | None
 ) -> DataFrame:
     """Tag rows with ``_b``: fixed-width order ranges, or quantile ranges of the order.
@@ -63,7 +63,7 @@ def running_sum(
     non-null value so far gets 0).  ``bucket_width`` (in order units) picks
     fixed-width buckets; by default buckets are balanced range partitions.
     """
-    b = _buckets(df, [key], order_col, bucket_width, partitions)
+    b = order_buckets(df, [key], order_col, bucket_width, partitions)
     w_in = Window.partitionBy(key, "_b").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -95,7 +95,7 @@ def max_before(
     the current order value handles ties; across buckets a prefix maximum
     over one row per bucket is joined back.
     """
-    b = _buckets(df.withColumn("_v", value), [], order_col, bucket_width, partitions)
+    b = order_buckets(df.withColumn("_v", value), [], order_col, bucket_width, partitions)
     w_in = Window.partitionBy("_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in", F.max("_v").over(w_in))
     maxima = b.groupBy("_b").agg(F.max("_v").alias("_bmax"))

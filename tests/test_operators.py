@@ -61,14 +61,16 @@ def test_asof_join_fixture(spark):
     assert got == [(1, 5, None), (1, 10, "x"), (1, 25, "y"), (1, 30, None), (2, 0, None)]
 
 
-def test_asof_join_brute_force(spark):
+@pytest.mark.parametrize("seconds,count", [(60, None), (None, 7), (None, 50)])
+def test_asof_join_brute_force(spark, seconds, count):
     rng = random.Random(3)
     vrows = [(rng.randrange(3), T0 + dt.timedelta(seconds=rng.randrange(1000)), f"v{i}", rng.random() < 0.2, rng.randrange(2), i)
              for i in range(120)]
     frows = [(rng.randrange(4), T0 + dt.timedelta(seconds=rng.randrange(1000)), i) for i in range(150)]
     versions = spark.createDataFrame(vrows, "id long, vt timestamp, name string, deleted boolean, p long, o long")
     facts = spark.createDataFrame(frows, "id long, ft timestamp, fid long")
-    out = asof_join(facts, versions, "id", "ft", "vt", ["name"], ["p", "o"], "deleted", bucket_seconds=60)
+    out = asof_join(facts, versions, "id", "ft", "vt", ["name"], ["p", "o"], "deleted",
+                    bucket_seconds=seconds, buckets=count)
     got = sorted((r.fid, r.name) for r in out.collect())
     expected = []
     for k, ft, fid in frows:
