@@ -134,3 +134,42 @@ def test_running_total_stream_keeps_totals_across_batches(spark):
                   for r in spark.read.parquet(out).collect()), key=repr)
     expected = [(1, 100, 2, 2), (2, 100, 3, 3), (1, 102, 3, 5), (2, 102, 9, 12), (2, 102, None, 12)]
     assert got == sorted(expected, key=repr)
+
+
+def test_population_stream_equals_batch_and_retracts(spark, data_dir):
+    from rivulet.plans.moves import city_current_population, top_cities_per_state
+    from rivulet.streaming.populations import population_stream, populations, top_cities
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    q = population_stream(stream_table(spark, root, "moves", max_files_per_trigger=1), out, f"{out}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    assert _rows(populations(spark, f"{out}/deltas")) == _rows(city_current_population(spark, root))
+    assert _rows(top_cities(populations(spark, f"{out}/deltas"))) == _rows(top_cities_per_state(spark, root))
+
+
+def test_population_stream_moves_lower_old_city(spark):
+    import datetime as dt
+
+    from rivulet.streaming.populations import population_stream, populations
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    t0 = dt.datetime(2024, 3, 4)
+    schema = "id LONG, city STRING, state STRING, arrival_time TIMESTAMP"
+    batches = [
+        [(1, "Ara", "S1", t0), (2, "Ara", "S1", t0), (3, "Bel", "S1", t0)],
+        # Person 1 moves to Bel; person 2 reports an older arrival, which changes nothing.
+        [(1, "Bel", "S1", t0 + dt.timedelta(hours=1)), (2, "Cor", "S1", t0 - dt.timedelta(hours=1))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/in/part{i}")
+        q = population_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"), f"{folder}/out", f"{folder}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+    pops = {(r.city, r.state): r.population for r in populations(spark, f"{folder}/out/deltas").collect()}
+    assert pops == {("Ara", "S1"): 1, ("Bel", "S1"): 2}
+    changes = spark.read.parquet(f"{folder}/out/top_changes").collect()
+    last = max(r.batch_id for r in changes)
+    changes = [r for r in changes if r.batch_id == last]
+    assert {(r.city, r.population, r.op) for r in changes} == {("Ara", 2, "-"), ("Bel", 1, "-"), ("Bel", 2, "+"), ("Ara", 1, "+")}
