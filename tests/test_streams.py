@@ -4,6 +4,8 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from tests.oracle import _norm
 
 from rivulet.plans.bids import window_top_suppliers
@@ -173,3 +175,33 @@ def test_population_stream_moves_lower_old_city(spark):
     last = max(r.batch_id for r in changes)
     changes = [r for r in changes if r.batch_id == last]
     assert {(r.city, r.population, r.op) for r in changes} == {("Ara", 2, "-"), ("Bel", 1, "-"), ("Bel", 2, "+"), ("Ara", 1, "+")}
+
+
+def test_url_rank_stream_equals_batch_and_retracts_leader(spark, data_dir):
+    import datetime as dt
+
+    from rivulet.plans.clicks import top_urls_per_user
+    from rivulet.streaming.rankings import current_top_urls, url_rank_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-")
+    q = url_rank_stream(stream_table(spark, root, "web_hits"), out, f"{out}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    assert _rows(current_top_urls(spark, out)) == _rows(top_urls_per_user(spark, root))
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    schema = "user STRING, url STRING, timestamp LONG, ingest_time TIMESTAMP"
+    t0 = dt.datetime(2024, 3, 4)
+    batches = [[("A", "x", 1, t0), ("A", "x", 2, t0), ("A", "y", 3, t0)],
+               [("A", "z", 4, t0), ("A", "z", 5, t0), ("A", "z", 6, t0)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/in/part{i}")
+        q = url_rank_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"), f"{folder}/out", f"{folder}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+    changes = spark.read.parquet(f"{folder}/out/top_changes")
+    last = changes.agg(F.max("batch_id")).first()[0]
+    got = {(r.url, r.times_cast, r.rn, r.op) for r in changes.where(changes.batch_id == last).collect()}
+    # z takes the lead; x drops to second and y falls out of the top two.
+    assert got == {("x", 2, 1, "-"), ("y", 1, 2, "-"), ("z", 3, 1, "+"), ("x", 2, 2, "+")}
