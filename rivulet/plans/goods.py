@@ -116,7 +116,11 @@ def goods_hourly_top_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def goods_day_to_date(facts: DataFrame, goods: DataFrame) -> DataFrame:
     """Day-to-date goods counts and amounts per (id, goods_id, goods_name), every minute."""
-    enriched = enrich_with_goods(facts, goods)
+    return day_to_date_totals(enrich_with_goods(facts, goods))
+
+
+def day_to_date_totals(enriched: DataFrame) -> DataFrame:
+    """Per-minute day-to-date totals of facts already carrying their goods_name."""
     totals = cumulative_windows(
         enriched,
         keys=["id", "goods_id", "goods_name"],

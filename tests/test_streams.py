@@ -205,3 +205,57 @@ def test_url_rank_stream_equals_batch_and_retracts_leader(spark, data_dir):
     got = {(r.url, r.times_cast, r.rn, r.op) for r in changes.where(changes.batch_id == last).collect()}
     # z takes the lead; x drops to second and y falls out of the top two.
     assert got == {("x", 2, 1, "-"), ("y", 1, 2, "-"), ("z", 3, 1, "+"), ("x", 2, 2, "+")}
+
+
+def _two_part_stream(spark, root, table, split, folder):
+    """The table written as two files (made-up split for the test) and streamed one file per batch."""
+    df = spark.read.parquet(os.path.join(root, f"{table}.parquet"))
+    df.where(split).write.parquet(f"{folder}/in/a")
+    df.where(~split).write.parquet(f"{folder}/in/b")
+    return spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
+
+
+def test_payment_alerts_stream_equals_batch(spark, data_dir):
+    from rivulet.plans.payments import payment_cumulative_alerts
+    from rivulet.streaming.incremental import current
+    from rivulet.streaming.keyed_jobs import payment_alerts_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream = _two_part_stream(spark, root, "payments", F.col("id") % 2 == 0, folder)
+    q = payment_alerts_stream(stream, f"{folder}/out", f"{folder}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    got = current(spark, f"{folder}/out", ["day"]).drop("day")
+    assert _rows(got) == _rows(payment_cumulative_alerts(spark, root))
+
+
+def test_goods_cumulative_stream_equals_batch(spark, data_dir):
+    from rivulet.plans.goods import goods_union_cumulative_totals
+    from rivulet.sources.tables import read_table
+    from rivulet.streaming.incremental import current
+    from rivulet.streaming.keyed_jobs import goods_cumulative_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream = _two_part_stream(spark, root, "topic_log", F.col("offset") % 2 == 0, folder)
+    q = goods_cumulative_stream(stream, lambda: read_table(spark, root, "goods"), f"{folder}/out", f"{folder}/ckpt",
+                                topics=("goods_orders_a", "goods_orders_b"))
+    q.processAllAvailable()
+    q.stop()
+    got = current(spark, f"{folder}/out", ["id", "goods_id", "goods_name", "day"]).drop("day")
+    assert _rows(got) == _rows(goods_union_cumulative_totals(spark, root))
+
+
+def test_order_asof_stream_equals_batch(spark, data_dir):
+    from rivulet.plans.order_flow import order_flow_asof_enrich
+    from rivulet.streaming.incremental import current
+    from rivulet.streaming.keyed_jobs import order_asof_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream = _two_part_stream(spark, root, "topic_log", F.col("offset") % 2 == 0, folder)
+    q = order_asof_stream(stream, f"{folder}/out", f"{folder}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    assert _rows(current(spark, f"{folder}/out", ["id"])) == _rows(order_flow_asof_enrich(spark, root))
