@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import floor_to_second_ms, java_timestamp_text
-from rivulet.operators.ordered import max_before
+from rivulet.operators.lateness import audit_lateness
 from rivulet.operators.ranking import keep_first, top_n
 from rivulet.operators.windows import tumble_millis
 from rivulet.plans.common import table
@@ -64,22 +64,12 @@ def late_audit(df: DataFrame, delay_ms: int = LATE_DELAY_MS, window_ms: int = WI
     """Watermark seen by each click, whether it is late and whether its window closed.
 
     The watermark before a row is the largest event time among rows that
-    arrived strictly earlier, minus the delay.  It is computed with a
-    two-level running maximum over balanced arrival-order buckets, never in one task.
+    arrived strictly earlier, minus the delay (the bounded policy of
+    ``rivulet.operators.lateness``).
     """
     arrived = df.withColumn("_arrival", F.unix_micros("ingest_time"))
-    with_max = max_before(arrived, "_arrival", F.col("timestamp"), "_max_before")
-    watermark = F.col("_max_before") - delay_ms
-    _, window_end = tumble_millis(F.col("timestamp"), window_ms)
-    return with_max.select(
-        "user",
-        "timestamp",
-        "ingest_time",
-        watermark.alias("watermark"),
-        F.coalesce(F.col("timestamp") < watermark, F.lit(False)).alias("is_late"),
-        F.coalesce(watermark >= window_end - 1, F.lit(False)).alias("window_closed"),
-        "url",
-    )
+    audited = audit_lateness(arrived, "_arrival", F.col("timestamp"), window_ms, "bounded", delay_ms=delay_ms)
+    return audited.select("user", "timestamp", "ingest_time", "watermark", "is_late", "window_closed", "url")
 
 
 def hit_late_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -169,3 +169,37 @@ def test_changelog_chunks_cover_every_count(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     # A chunk of 3 splits every busy user's messages over many chunks.
     assert diff(user_hit_changelog(spark, root, chunk=3), root, USER_HIT_CHANGELOG_SQL) is None
+
+
+def test_lateness_clock_jump_fixture(spark):
+    from rivulet.operators.lateness import audit_lateness
+
+    base = 1617160286
+    rows = [("k", i, (base + i + (10**9 if i % 6 == 0 else 0)) * 1000) for i in range(1, 13)]
+    df = spark.createDataFrame(rows, "key string, i long, t long")
+    audited = audit_lateness(df, "i", F.col("t"), 6000, "bounded", delay_ms=5000)
+    kept = audited.where(~F.col("window_closed"))
+    windows = sorted(sorted(r.items) for r in kept.groupBy(F.floor(F.col("t") / 6000)).agg(F.collect_list("i").alias("items")).collect())
+    assert windows == [[1, 2, 3], [4, 5], [6], [12]]
+    assert sorted(r.i for r in audited.where("window_closed").collect()) == [7, 8, 9, 10, 11]
+
+
+def test_lateness_in_order_previous_policy(spark):
+    from rivulet.operators.lateness import audit_lateness
+
+    rows = [("u", i, t) for i, t in enumerate([1000, 1999, 2000, 2100, 2130])]
+    df = spark.createDataFrame(rows, "user string, i long, ts long")
+    audited = audit_lateness(df, "i", F.col("ts"), 1000, "previous")
+    assert not any(r.is_late for r in audited.collect())
+
+
+def test_lateness_arrival_lag_and_punctuated(spark):
+    from rivulet.operators.lateness import audit_lateness
+
+    rows = [(0, 1000, 5000, False), (1, 9000, 6000, True), (2, 4000, 7000, False), (3, 8999, 8000, False)]
+    df = spark.createDataFrame(rows, "i long, t long, arrival long, mark boolean")
+    lag = {r.i: (r.watermark, r.is_late) for r in audit_lateness(df, "i", F.col("t"), 1000, "arrival_lag",
+                                                                     lag_ms=2000, arrival_ms=F.col("arrival")).collect()}
+    assert lag == {0: (3000, True), 1: (4000, False), 2: (5000, True), 3: (6000, False)}
+    punct = {r.i: r.watermark for r in audit_lateness(df, "i", F.col("t"), 1000, "punctuated", marker=F.col("mark")).collect()}
+    assert punct == {0: None, 1: None, 2: 9000, 3: 9000}
