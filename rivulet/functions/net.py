@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rivulet.sources.payloads import split_drop_trailing_empty
-
 _PART = r"^-?[0-9]+$"
 
 
@@ -29,8 +27,7 @@ def ip_to_long_unchecked(ip: Column) -> Column:
     return F.when(all_numeric, folded)
 
 
-_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|0[0-9]+)"
-_IPV4 = rf"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
+_IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
 
 
 def ipv4_number(ip: Column) -> Column:
@@ -45,6 +42,3 @@ def ipv4_number(ip: Column) -> Column:
     number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
     return F.when(ok, number)
 
-
-# split_drop_trailing_empty is re-exported for callers that parse address lists.
-__all__ = ["ip_to_long_unchecked", "ipv4_number", "split_drop_trailing_empty"]

@@ -128,6 +128,20 @@ def parse_order_event_line(line: Column) -> Column:
     )
 
 
+def csv_fields(value: Column, schema: str, sep: str = ",") -> Column:
+    """A delimited payload parsed with a fixed schema (DDL string) into a struct.
+
+    Fields that do not fit their type are null; the struct is null for a null
+    value.  Used for CSV topics and for text lines read with ``read.text``.
+    """
+    return F.from_csv(value.cast("string"), schema, {"sep": sep, "mode": "PERMISSIVE"})
+
+
+def delimited_lines(lines: DataFrame, schema: str, sep: str = ",", line_col: str = "value") -> DataFrame:
+    """Rows parsed from text lines (``spark.read.text`` or ``readStream.text``)."""
+    return lines.select(csv_fields(F.col(line_col), schema, sep).alias("_r")).select("_r.*")
+
+
 def split_csv_fields(text: Column) -> Column:
     """Split on every comma, no quoting, keeping empty fields."""
     return F.split(text, ",", -1)

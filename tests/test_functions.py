@@ -160,3 +160,30 @@ def test_app_event_decode_types(spark):
     assert got[0].e.account_id == "a1" and got[0].e.client_ip is None and got[0].e.c_time == 1709510826
     assert got[1].e.action is None and got[1].e.c_time is None
     assert got[2].e is None and got[3].e is None
+
+
+def test_csv_topic_payloads(spark):
+    from rivulet.sources.payloads import csv_fields, delimited_lines
+
+    df = spark.createDataFrame([(b"2020-04-15 08:05,4.0,C,supplier1",), (b"x,y,z",), (None,)], "value binary")
+    schema = "bidtime STRING, price DOUBLE, item STRING, supplier_id STRING"
+    got = [r.b for r in df.select(csv_fields(F.col("value"), schema).alias("b")).collect()]
+    assert tuple(got[0]) == ("2020-04-15 08:05", 4.0, "C", "supplier1")
+    assert got[1].price is None and got[1].item == "z"
+    lines = spark.createDataFrame([("1 a",), ("2 b",)], "value string")
+    assert [tuple(r) for r in delimited_lines(lines, "n INT, s STRING", " ").collect()] == [(1, "a"), (2, "b")]
+
+
+def test_day_windows_in_a_zone(spark):
+    from rivulet.functions.time import day_window_in_zone, format_in_zone
+
+    # The day-boundary fixture: 22:00, 23:00 and 06:00 next day, read as UTC.
+    times = [dt.datetime(2021, 9, 8, 22), dt.datetime(2021, 9, 8, 23), dt.datetime(2021, 9, 9, 6)]
+    df = spark.createDataFrame([("A", v, t) for v, t in zip([10, 20, 30], times)], "key string, v int, t timestamp")
+    utc = sorted(r.s for r in df.groupBy(F.window("t", "1 day")).agg(F.sum("v").alias("s")).collect())
+    shifted = [r.s for r in df.groupBy(day_window_in_zone(F.col("t"), 8)).agg(F.sum("v").alias("s")).collect()]
+    assert utc == [30, 30]
+    # At UTC+8 the three times fall on 2021-09-09 06:00, 07:00 and 14:00 local.
+    assert shifted == [60]
+    label = df.select(format_in_zone(F.col("t"), "yyyy-MM-dd HH:mm", "Asia/Shanghai").alias("l")).first().l
+    assert label == "2021-09-09 06:00"
