@@ -14,12 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tumble(df: DataFrame, time_col: str, size: str, alias: str = "window") -> DataFrame:
-    """Add the tumbling window of ``time_col`` as ``window_start`` / ``window_end``."""
-    w = F.window(time_col, size)
-    return df.withColumn(alias, w).withColumn("window_start", F.col(f"{alias}.start")).withColumn(
-        "window_end", F.col(f"{alias}.end")
-    ).drop(alias)
 
 
 def tumble_millis(ms: Column, size_ms: int) -> tuple[Column, Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.hashing import java_string_hash, partition_for_hash
 from rivulet.functions.json import top_level_keys
 from rivulet.session import use_utc
-from rivulet.sources.payloads import APP_EVENT_STRING_FIELDS, decode_app_event, json_object, parse_once
+from rivulet.sources.payloads import decode_app_event, json_object, parse_once
 from rivulet.sources.topic import topic_records
 
 TOPIC = "app_events"
@@ -125,7 +125,6 @@ FROM d WHERE c_time IS NOT NULL GROUP BY ALL
 """
 
 __all__ = [
-    "APP_EVENT_STRING_FIELDS",
     "app_events_decode",
     "app_action_hourly_counts",
     "app_events_dynamic_json",

@@ -54,22 +54,4 @@ def commit_ready_partitions(
     )
 
 
-def upsert_batch(
-    spark: SparkSession, batch: DataFrame, path: str, batch_id: int, key: Sequence[str], order: Sequence[str]
-) -> None:
-    """Append a keyed micro-batch to an upsert log; ``read_upserted`` resolves it.
-
-    Each batch keeps only its latest row per key and is written under its
-    batch id, so a replayed batch replaces itself.
-    """
-    latest = batch.groupBy(*key).agg(
-        F.max_by(F.struct(*[c for c in batch.columns if c not in key]), F.struct(*order)).alias("_r")
-    ).select(*key, "_r.*")
-    latest.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
 
-def read_upserted(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """Current contents of an upsert log: the row of the latest batch per key."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in key and c not in ("_batch", "batch_id")]
-    return log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r")).select(*key, "_r.*")

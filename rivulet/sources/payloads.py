@@ -142,9 +142,6 @@ def delimited_lines(lines: DataFrame, schema: str, sep: str = ",", line_col: str
     return lines.select(csv_fields(F.col(line_col), schema, sep).alias("_r")).select("_r.*")
 
 
-def split_csv_fields(text: Column) -> Column:
-    """Split on every comma, no quoting, keeping empty fields."""
-    return F.split(text, ",", -1)
 
 
 def split_drop_trailing_empty(text: Column) -> Column:
@@ -200,13 +197,8 @@ def parse_once(df: DataFrame, expr: Column, alias: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(alias))
 
 
-def variant_field_type(obj: Column, field: str) -> Column:
-    """Type name of a top-level field of a variant object (``NULL`` when absent)."""
-    return F.schema_of_variant(F.variant_get(obj, f"$.{_json_key(field)}", "variant"))
 
 
-def _json_key(field: str) -> str:
-    return field if field.isidentifier() else "['" + field.replace("'", "\\'") + "']"
 
 
 def variant_string(obj: Column, path: str) -> Column:
@@ -215,10 +207,6 @@ def variant_string(obj: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
-def variant_bigint(obj: Column, path: str) -> Column:
-    """An integer field at ``path`` as BIGINT (null for other types)."""
-    node = F.variant_get(obj, path, "variant")
-    return F.when(F.schema_of_variant(node) == "BIGINT", F.variant_get(node, "$", "bigint"))
 
 
 def decode_app_event(obj: Column) -> Column:
