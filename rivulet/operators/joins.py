@@ -105,6 +105,7 @@ def asof_join(
     deleted_col: str | None = None,
     bucket_seconds: int | None = None,
     buckets: int | None = None,
+    time_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Left join each fact to the latest version of its key at or before its time.
 
@@ -127,7 +128,9 @@ def asof_join(
     facts and versions together (``buckets`` of them, default the shuffle
     partition count), so each holds about the same share of all rows and a
     hot key is spread over many; ``bucket_seconds`` picks fixed-width
-    buckets instead.
+    buckets instead.  ``time_sample`` (a DataFrame with a timestamp column
+    ``_t``, such as the raw log's record times) sets the bucket bounds
+    without computing the join's inputs twice.
     """
     from rivulet.operators.ordered import order_buckets
     order_cols = list(version_order)
@@ -161,6 +164,8 @@ def asof_join(
         "_tus",
         bucket_seconds * 1_000_000 if bucket_seconds else None,
         buckets,
+        F.unix_micros("_t") if time_sample is not None else None,
+        time_sample,
     ).drop("_tus")
     order = [F.col("_t"), F.col("_kind")] + [F.col(f"_o{i}") for i in range(len(order_cols))]
     w_in = Window.partitionBy("_k", "_b").orderBy(*order).rowsBetween(

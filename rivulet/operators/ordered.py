@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 
 def order_buckets(
-    df: DataFrame, keys: Sequence[str], order_col: str, bucket_width: int | None, partitions: int | None
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    bucket_width: int | None,
+    partitions: int | None,
+    bounds_from: Column | None = None,
+    bounds_source: DataFrame | None = None,
 ) -> DataFrame:
     """Tag rows with ``_b``: fixed-width order ranges, or quantile ranges of the order.
 
@@ -33,6 +39,11 @@ def order_buckets(
     all rows, so a (key, bucket) group is bounded by that share however hot
     the key is.  The bounds are computed once, so every branch of the plan
     sees the same buckets, and equal order values share a bucket.
+
+    The bounds only need to follow the order's distribution roughly, so a
+    caller whose input is expensive to compute may pass ``bounds_source``, a
+    cheap DataFrame (such as one column of the raw table), with
+    ``bounds_from``, the expression on it in the units of ``order_col``.
     """
     if bucket_width is not None:
         return df.withColumn("_b", F.floor(F.col(order_col) / bucket_width).cast("bigint"))
@@ -40,7 +51,10 @@ def order_buckets(
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probabilities = [i / n for i in range(1, n)]
-    bounds = df.approxQuantile(order_col, probabilities, 1.0 / (4 * n)) if n > 1 else []
+    sample = df.select(F.col(order_col).alias("_q"))
+    if bounds_source is not None:
+        sample = bounds_source.select(bounds_from.alias("_q"))
+    bounds = sample.approxQuantile("_q", probabilities, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
     as_double = df.withColumn("_od", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_od", outputCol="_bd", handleInvalid="keep").transform(as_double)

@@ -99,8 +99,17 @@ def order_versions(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
-def enrich_orders(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """Orders with the version in force at their broker time, and total_price."""
+def record_times(spark: SparkSession, root: str) -> DataFrame:
+    """Record times of both order topics: one pruned column, for bucket bounds."""
+    records = topic_records(spark, root, [ORDER_FLOW, ORDER_INFO], distinct=False, columns=["timestamp"])
+    return records.select(F.col("timestamp").alias("_t"))
+
+
+def enrich_orders(orders: DataFrame, versions: DataFrame, time_sample: DataFrame | None = None) -> DataFrame:
+    """Orders with the version in force at their broker time, and total_price.
+
+    ``time_sample`` (column ``_t``) sets the as-of join's time buckets.
+    """
     enriched = asof_join(
         orders,
         versions,
@@ -110,6 +119,7 @@ def enrich_orders(orders: DataFrame, versions: DataFrame) -> DataFrame:
         version_cols=["user_name", "order_source"],
         version_order=["partition", "offset"],
         deleted_col="deleted",
+        time_sample=time_sample,
     )
     return enriched.withColumn("total_price", F.col("product_count") * F.col("one_price"))
 
@@ -124,7 +134,7 @@ def order_flow_asof_enrich(spark: SparkSession, root: str) -> DataFrame:
     latest = keep_last(
         valid_orders(spark, root), ["id"], [F.col("timestamp"), F.col("partition"), F.col("offset")]
     )
-    return enrich_orders(latest, order_versions(spark, root)).select(
+    return enrich_orders(latest, order_versions(spark, root), record_times(spark, root)).select(
         "id", "user_name", "order_source", "product_count", "one_price", "total_price"
     )
 
@@ -132,7 +142,7 @@ def order_flow_asof_enrich(spark: SparkSession, root: str) -> DataFrame:
 def order_flow_daily_revenue_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Daily order count and revenue per order source in force at each order's time."""
     use_utc(spark)
-    enriched = enrich_orders(valid_orders(spark, root), order_versions(spark, root))
+    enriched = enrich_orders(valid_orders(spark, root), order_versions(spark, root), record_times(spark, root))
     return enriched.groupBy(F.to_date("timestamp").alias("day"), "order_source").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("revenue")
     )
