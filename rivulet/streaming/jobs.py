@@ -181,3 +181,41 @@ def hit_window_counts_stream(hits: DataFrame, delay: str = "5 seconds", size: st
     return timed.groupBy("user", w.alias("w")).agg(F.count(F.lit(1)).alias("clicks")).select(
         "user", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "clicks"
     )
+
+
+def decode_topic_stream(
+    records: DataFrame,
+    topic: str,
+    decode,
+    reject,
+    output: str,
+    checkpoint: str,
+    dedup_delay: str = "1 day",
+) -> StreamingQuery:
+    """Decode a topic as a stream: typed rows to ``<output>/rows``, the rest aside.
+
+    ``decode(batch)`` returns the typed rows and ``reject(batch)`` the
+    records that do not parse; each batch logs how many it set aside.
+    Copies of a record are dropped within ``dedup_delay``.  The checkpoint
+    makes a restart resume after the last written batch.
+    """
+    import logging
+
+    log = logging.getLogger("rivulet.streaming")
+    source = (
+        records.where(F.col("topic") == topic)
+        .withWatermark("timestamp", dedup_delay)
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        append_batch(decode(batch), f"{output}/rows", batch_id)
+        rejected = reject(batch)
+        append_batch(rejected, f"{output}/rejected", batch_id)
+        count = batch.sparkSession.read.parquet(f"{output}/rejected/batch_id={batch_id}").count()
+        if count:
+            log.warning("%s batch %d: %d records did not parse and were set aside", topic, batch_id, count)
+        batch.unpersist()
+
+    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()

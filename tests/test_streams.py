@@ -258,3 +258,18 @@ def test_order_asof_stream_equals_batch(spark, data_dir):
     q.processAllAvailable()
     q.stop()
     assert _rows(current(spark, f"{folder}/out", ["id"])) == _rows(order_flow_asof_enrich(spark, root))
+
+
+def test_decode_topic_stream_equals_batch_after_restart(spark, data_dir):
+    from rivulet.plans.app_events import app_events_decode, decode_app_events, rejected_app_events
+    from rivulet.streaming.jobs import decode_topic_stream
+
+    root = os.path.join(data_dir, "odd")
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream = _two_part_stream(spark, root, "topic_log", F.col("offset") % 2 == 0, folder)
+    for _ in range(2):
+        q = decode_topic_stream(stream, "app_events", decode_app_events, rejected_app_events, f"{folder}/out", f"{folder}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+    rows = spark.read.parquet(f"{folder}/out/rows").drop("batch_id")
+    assert _rows(rows) == _rows(app_events_decode(spark, root))
