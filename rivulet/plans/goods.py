@@ -147,10 +147,14 @@ def goods_cumulative_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def goods_union_cumulative_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Day-to-date per-minute totals over both goods topics merged."""
+    """Day-to-date per-minute totals over both goods topics merged.
+
+    The merge keeps every record of both topics (equal payloads in the two
+    topics both count); one scan of both topics gives exactly that, with one
+    de-duplication shuffle instead of one per topic.
+    """
     use_utc(spark)
-    facts = goods_facts(spark, root, [TOPIC_A]).unionByName(goods_facts(spark, root, [TOPIC_B]))
-    return goods_day_to_date(facts, current_goods(spark, root))
+    return goods_day_to_date(goods_facts(spark, root, [TOPIC_A, TOPIC_B]), current_goods(spark, root))
 
 
 _GOODS_FACTS_SQL = """
