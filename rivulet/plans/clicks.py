@@ -169,25 +169,23 @@ def user_hit_changelog(spark: SparkSession, root: str, chunk: int = CHANGELOG_CH
             F.col("url").isNotNull(), F.struct(F.col("ingest_time"), F.col("url").isNull())
         ).alias("_first_has_url"),
     ).select("user", F.col("_first_has_url").cast("bigint").alias("_f"), "_n")
-    inserts = per_user.select("user", F.lit("+I").alias("op"), F.col("_f").alias("cnt"))
     f, n = F.col("_f"), F.col("_n")
-    chunks = per_user.where(n > f).select(
-        "user", "_f", "_n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1 - f) / chunk))).alias("_c")
-    )
+    # Chunk -1 carries the +I message; chunks 0.. carry the -U/+U pairs.
+    last_chunk = F.when(n > f, F.floor((n - 1 - f) / chunk)).otherwise(F.lit(-1)).cast("bigint")
+    chunks = per_user.select("user", "_f", "_n", F.explode(F.sequence(F.lit(-1).cast("bigint"), last_chunk)).alias("_c"))
     first_k = f + F.col("_c") * chunk
-    counts = chunks.repartition("user", "_c").select(
-        "user", F.explode(F.sequence(first_k, F.least(first_k + (chunk - 1), n - 1))).alias("_k")
+    pairs = F.transform(
+        F.sequence(first_k, F.least(first_k + (chunk - 1), n - 1)),
+        lambda k: F.array(
+            F.struct(F.lit("-U").alias("op"), k.alias("cnt")),
+            F.struct(F.lit("+U").alias("op"), (k + 1).alias("cnt")),
+        ),
     )
-    updates = counts.select(
-        "user",
-        F.explode(
-            F.array(
-                F.struct(F.lit("-U").alias("op"), F.col("_k").alias("cnt")),
-                F.struct(F.lit("+U").alias("op"), (F.col("_k") + 1).alias("cnt")),
-            )
-        ).alias("_m"),
-    ).select("user", "_m.op", "_m.cnt")
-    return inserts.unionByName(updates)
+    messages = F.when(
+        F.col("_c") < 0, F.array(F.struct(F.lit("+I").alias("op"), f.alias("cnt")))
+    ).otherwise(F.flatten(pairs))
+    spread = chunks.repartition("user", "_c")
+    return spread.select("user", F.explode(messages).alias("_m")).select("user", "_m.op", "_m.cnt")
 
 
 HIT_TIME_EPOCH_CONVERT_SQL = """
