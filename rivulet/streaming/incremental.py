@@ -5,9 +5,12 @@ late row changes, the version in force at an order's time, a cumulative
 window series - and cannot be kept by Spark's built-in streaming operators.
 They are kept with three replay-safe steps per micro-batch:
 
-1. the batch's rows are appended to an input log under the batch id;
-2. the keys the batch touched are recomputed from the log (a semi-join on
-   the touched keys, so untouched keys are not read into the computation);
+1. the batch's rows are appended to an input log under the batch id,
+   partitioned by a column derived from the key (a day, a hash bucket);
+2. the keys the batch touched are recomputed from the log: only the log
+   partitions the batch touched are read (partition pruning; the list of
+   touched partition values is bounded by the partitioning, not the data),
+   then a semi-join keeps the touched keys;
 3. the recomputed rows are written to an upsert log under the batch id.
 
 A replayed batch overwrites its own folders, so nothing is written twice.
@@ -59,12 +62,15 @@ def incremental_stream(
     checkpoint: str,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
+    partition_col: str | None = None,
 ) -> StreamingQuery:
     """Keep ``recompute(rows of touched keys)`` current as ``stream`` arrives.
 
     ``prepare`` maps each micro-batch before it is logged (for example a
     dimension lookup); ``recompute`` must return rows carrying the ``keys``
-    columns.  Writes ``<output>/log`` and ``<output>/upserts``.
+    columns.  ``partition_col`` (a column of the prepared rows that is a
+    function of the key) partitions the log so a batch reads only the
+    partitions it touched.  Writes ``<output>/log`` and ``<output>/upserts``.
     """
     spark: SparkSession = stream.sparkSession
     log_path = f"{output}/log"
@@ -72,10 +78,16 @@ def incremental_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare is not None else batch
-        append_batch(rows, log_path, batch_id)
+        append_batch(rows, log_path, batch_id, [partition_col] if partition_col else ())
         log = spark.read.parquet(log_path)
         touched = log.where(F.col("batch_id") == batch_id).select(*keys).distinct()
         upto = log.where(F.col("batch_id") <= batch_id)
+        if partition_col:
+            parts = [
+                r[0]
+                for r in log.where(F.col("batch_id") == batch_id).select(partition_col).distinct().collect()
+            ]
+            upto = upto.where(F.col(partition_col).isin(parts))
         affected = upto.join(touched, _null_safe(upto, touched, keys), "left_semi").drop("batch_id")
         append_batch(recompute(affected), f"{output}/upserts", batch_id)
 

@@ -17,6 +17,10 @@ from rivulet.sources.topic import utf8_text
 from rivulet.streaming.incremental import CachedDimension, incremental_stream
 
 
+# Hash buckets of order ids partitioning the as-of stream's log.
+ID_BUCKETS = 256
+
+
 def _distinct_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
     return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
 
@@ -50,7 +54,8 @@ def goods_cumulative_stream(
         return day_to_date_totals(rows.drop("day")).withColumn("day", F.to_date("window_start"))
 
     return incremental_stream(
-        facts, ["id", "goods_id", "goods_name", "day"], recompute, output, checkpoint, prepare=prepare
+        facts, ["id", "goods_id", "goods_name", "day"], recompute, output, checkpoint, prepare=prepare,
+        partition_col="day",
     )
 
 
@@ -68,6 +73,7 @@ def payment_alerts_stream(payments: DataFrame, output: str, checkpoint: str) ->
         lambda rows: cumulative_alerts(rows.drop("day")).withColumn("day", F.to_date("window_start")),
         output,
         checkpoint,
+        partition_col="day",
     )
 
 
@@ -94,11 +100,12 @@ def order_asof_stream(records: DataFrame, output: str, checkpoint: str) -> Strea
             F.lit(None).cast("int").alias("product_count"), F.lit(None).cast("double").alias("one_price"),
             user_name.alias("user_name"), order_source.alias("order_source"), F.col("value").isNull().alias("deleted"),
         ).where(F.col("id").isNotNull())
-        return facts.unionByName(versions)
+        return facts.unionByName(versions).withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)))
 
     def recompute(rows: DataFrame) -> DataFrame:
         from rivulet.operators.ranking import keep_last
 
+        rows = rows.drop("id_bucket")
         facts = rows.where(F.col("kind") == "fact").select("id", "timestamp", "partition", "offset", "product_count", "one_price")
         latest = keep_last(facts, ["id"], [F.col("timestamp"), F.col("partition"), F.col("offset")])
         versions = rows.where(F.col("kind") == "version").select(
@@ -108,4 +115,4 @@ def order_asof_stream(records: DataFrame, output: str, checkpoint: str) -> Strea
             "id", "user_name", "order_source", "product_count", "one_price", "total_price"
         )
 
-    return incremental_stream(both, ["id"], recompute, output, checkpoint, prepare=prepare)
+    return incremental_stream(both, ["id"], recompute, output, checkpoint, prepare=prepare, partition_col="id_bucket")
