@@ -26,6 +26,8 @@ from rivulet.operators.ranking import top_n
 from rivulet.sinks.tables import append_batch
 
 DELTA_SCHEMA = "city STRING, state STRING, delta LONG"
+# Hash buckets of states partitioning the delta log.
+STATE_BUCKETS = 64
 PLACE_SCHEMA = "arrival_us LONG, city STRING, state STRING"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -87,7 +89,7 @@ def _sum_deltas(deltas: DataFrame) -> DataFrame:
 
 def populations(spark: SparkSession, deltas_path: str) -> DataFrame:
     """Current population per (city, state): the sum of all deltas, zeros dropped."""
-    return _sum_deltas(spark.read.parquet(deltas_path))
+    return _sum_deltas(spark.read.parquet(deltas_path).drop("state_bucket"))
 
 
 def top_cities(pops: DataFrame, n: int = 2) -> DataFrame:
@@ -107,11 +109,15 @@ def population_stream(moves: DataFrame, output: str, checkpoint: str) -> Streami
     deltas_path = f"{output}/deltas"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, deltas_path, batch_id)
+        bucketed = batch.withColumn("state_bucket", F.pmod(F.xxhash64("state"), F.lit(STATE_BUCKETS)))
+        append_batch(bucketed, deltas_path, batch_id, ["state_bucket"])
         # The batch's own deltas are told apart by batch id, so "before" and
         # "after" are different scans and a replayed batch sees the same split.
         log = spark.read.parquet(deltas_path)
-        touched = log.where(F.col("batch_id") == batch_id).where(F.col("state").isNotNull()).select("state").distinct()
+        current = log.where(F.col("batch_id") == batch_id)
+        buckets = [r[0] for r in current.select("state_bucket").distinct().collect()]
+        log = log.where(F.col("state_bucket").isin(buckets)).drop("state_bucket")
+        touched = current.where(F.col("state").isNotNull()).select("state").distinct()
         before = top_cities(_sum_deltas(log.where(F.col("batch_id") < batch_id))).join(touched, "state")
         after = top_cities(_sum_deltas(log.where(F.col("batch_id") <= batch_id))).join(touched, "state")
         changes = before.exceptAll(after).withColumn("op", F.lit("-")).unionByName(

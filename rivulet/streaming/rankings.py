@@ -2,8 +2,9 @@
 
 The counts per (user, url) run as a streaming aggregate in update mode, so
 each micro-batch carries the new totals of the groups it changed.  They are
-written to a count log under the batch id; the ranking before and after the
-batch is taken from the log for the users the batch touched, and the
+written to a count log under the batch id, partitioned by a hash bucket of
+the user; the ranking before and after the batch is taken from the touched
+buckets of the log for the users the batch touched, and the
 difference is emitted: ``op = '-'`` for rows that left or changed, ``'+'``
 for rows that entered - so a leader that falls out of the top two is
 retracted.
@@ -19,6 +20,10 @@ from rivulet.operators.ranking import top_n
 from rivulet.sinks.tables import append_batch
 
 
+# Hash buckets of users partitioning the count log.
+USER_BUCKETS = 256
+
+
 def _latest_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("user", "url").agg(F.max_by("times_cast", "batch_id").alias("times_cast"))
 
@@ -35,9 +40,14 @@ def url_rank_stream(hits: DataFrame, output: str, checkpoint: str, n: int = 2) -
     counts = hits.groupBy("user", "url").agg(F.count(F.lit(1)).alias("times_cast"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, counts_path, batch_id)
+        bucketed = batch.withColumn("user_bucket", F.pmod(F.xxhash64("user"), F.lit(USER_BUCKETS)))
+        append_batch(bucketed, counts_path, batch_id, ["user_bucket"])
         log = spark.read.parquet(counts_path)
-        touched = log.where(F.col("batch_id") == batch_id).select("user").distinct()
+        current = log.where(F.col("batch_id") == batch_id)
+        # Read only the buckets this batch touched (partition pruning).
+        buckets = [r[0] for r in current.select("user_bucket").distinct().collect()]
+        log = log.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
+        touched = current.select("user").distinct()
         before = rank_urls(_latest_counts(log.where(F.col("batch_id") < batch_id)), n).join(touched, "user")
         after = rank_urls(_latest_counts(log.where(F.col("batch_id") <= batch_id)), n).join(touched, "user")
         changes = before.exceptAll(after).withColumn("op", F.lit("-")).unionByName(
@@ -55,4 +65,4 @@ def url_rank_stream(hits: DataFrame, output: str, checkpoint: str, n: int = 2) -
 
 def current_top_urls(spark, output: str, n: int = 2) -> DataFrame:
     """The ranking as it stands after the batches written so far."""
-    return rank_urls(_latest_counts(spark.read.parquet(f"{output}/counts")), n)
+    return rank_urls(_latest_counts(spark.read.parquet(f"{output}/counts").drop("user_bucket")), n)
