@@ -146,7 +146,6 @@ def asof_join(
         F.lit(1).alias("_kind"),
         *[F.lit(None).cast("long").alias(f"_o{i}") for i in range(len(order_cols))],
         F.lit(None).cast(payload_type(versions, version_cols, deleted_col)).alias("_v"),
-        F.monotonically_increasing_id().alias("_fid"),
     )
     v = versions.select(
         F.col(key).alias("_k"),
@@ -157,7 +156,6 @@ def asof_join(
     )
     for c in fact_cols:
         v = v.withColumn(c, F.lit(None).cast(facts.schema[c].dataType))
-    v = v.withColumn("_fid", F.lit(None).cast("long"))
     both = order_buckets(
         f.unionByName(v).withColumn("_tus", F.unix_micros("_t")),
         ["_k"],

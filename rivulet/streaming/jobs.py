@@ -95,9 +95,10 @@ def orders_to_minute_partitions_stream(
     """Write valid order_flow rows partitioned by (minute, order_id) and commit them.
 
     A partition is committed once the watermark (largest broker time seen
-    minus ``delay``) passes its minute start plus one minute.  The running
-    maximum event time is kept by the stream's own watermark; each batch
-    records in the commit log every partition that has become ready.
+    minus ``delay``) passes its minute start plus one minute.  The largest
+    event time seen is kept in a progress log beside the commit log, so it
+    survives restarts; each batch records in the commit log every partition
+    that has become ready.
     """
     spark: SparkSession = records.sparkSession
     use_utc(spark)
@@ -109,19 +110,22 @@ def orders_to_minute_partitions_stream(
         )
         .where("valid")
     )
-    state = {"max_event": None}
+    progress_path = f"{commits_path}_progress"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = minute_partition_rows(batch)
         append_batch(rows, table_path, batch_id, ["minute", "order_id"])
-        batch_max = batch.agg(F.max("timestamp")).first()[0]
-        if batch_max is not None and (state["max_event"] is None or batch_max > state["max_event"]):
-            state["max_event"] = batch_max
-        written = spark.read.parquet(table_path).select("minute", "order_id").distinct()
-        watermark = F.lit(state["max_event"]).cast("timestamp") - F.expr(f"INTERVAL {delay}")
+        # The largest event time so far is kept in a progress log (one row per
+        # batch), so a restarted query resumes with it; a replayed batch
+        # rewrites its own row.
+        append_batch(batch.agg(F.max("timestamp").alias("max_event")), progress_path, batch_id)
+        max_event = (
+            spark.read.parquet(progress_path).where(F.col("batch_id") <= batch_id).agg(F.max("max_event")).first()[0]
+        )
+        written = spark.read.parquet(table_path).where(F.col("batch_id") <= batch_id).select("minute", "order_id").distinct()
         candidates = written.withColumn(
             "commit_at", F.to_timestamp("minute", "yyyy-MM-dd_HH:mm") + F.expr("INTERVAL 1 MINUTE")
-        ).withColumn("watermark", watermark)
+        ).withColumn("watermark", F.lit(max_event).cast("timestamp") - F.expr(f"INTERVAL {delay}"))
         commit_ready_partitions(spark, table_path, commits_path, batch_id, candidates, "watermark")
 
     return (
