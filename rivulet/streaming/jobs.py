@@ -97,8 +97,10 @@ def orders_to_minute_partitions_stream(
     A partition is committed once the watermark (largest broker time seen
     minus ``delay``) passes its minute start plus one minute.  The largest
     event time seen is kept in a progress log beside the commit log, so it
-    survives restarts; each batch records in the commit log every partition
-    that has become ready.
+    survives restarts.  Each batch commits its own partitions that are
+    already due (late rows) and the earlier pending partitions that came due
+    since the previous watermark; the pending log is partitioned by minute,
+    so only the minutes between the two watermarks are read.
     """
     spark: SparkSession = records.sparkSession
     use_utc(spark)
@@ -111,22 +113,43 @@ def orders_to_minute_partitions_stream(
         .where("valid")
     )
     progress_path = f"{commits_path}_progress"
+    pending_path = f"{commits_path}_pending"
+    commit_at = F.to_timestamp("minute", "yyyy-MM-dd_HH:mm") + F.expr("INTERVAL 1 MINUTE")
+
+    def watermark_through(last_batch: int):
+        value = (
+            spark.read.parquet(progress_path)
+            .where(F.col("batch_id") <= last_batch)
+            .agg(F.max("max_event"))
+            .first()[0]
+        )
+        return None if value is None else value - _interval(delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = minute_partition_rows(batch)
         append_batch(rows, table_path, batch_id, ["minute", "order_id"])
-        # The largest event time so far is kept in a progress log (one row per
+        append_batch(rows.select("minute", "order_id").distinct(), pending_path, batch_id, ["minute"])
+        # The largest event time so far lives in a progress log (one row per
         # batch), so a restarted query resumes with it; a replayed batch
-        # rewrites its own row.
+        # rewrites its own rows.
         append_batch(batch.agg(F.max("timestamp").alias("max_event")), progress_path, batch_id)
-        max_event = (
-            spark.read.parquet(progress_path).where(F.col("batch_id") <= batch_id).agg(F.max("max_event")).first()[0]
+        now = watermark_through(batch_id)
+        before = watermark_through(batch_id - 1) if batch_id > 0 else None
+        if now is None:
+            return
+        pending = spark.read.parquet(pending_path).where(F.col("batch_id") <= batch_id)
+        if before is not None:
+            # Minute labels sort like time: prune to minutes that can have come due.
+            pending = pending.where(
+                (F.col("batch_id") == batch_id) | (F.col("minute") >= F.date_format(F.lit(before), "yyyy-MM-dd_HH:mm"))
+            )
+        due = commit_at <= F.lit(now)
+        newly_due = F.lit(True) if before is None else (commit_at > F.lit(before))
+        ready = pending.where(due & ((F.col("batch_id") == batch_id) | newly_due))
+        ready = ready.select("minute", "order_id").distinct().withColumn("commit_at", commit_at)
+        commit_ready_partitions(
+            spark, table_path, commits_path, batch_id, ready.withColumn("watermark", F.lit(now)), "watermark"
         )
-        written = spark.read.parquet(table_path).where(F.col("batch_id") <= batch_id).select("minute", "order_id").distinct()
-        candidates = written.withColumn(
-            "commit_at", F.to_timestamp("minute", "yyyy-MM-dd_HH:mm") + F.expr("INTERVAL 1 MINUTE")
-        ).withColumn("watermark", F.lit(max_event).cast("timestamp") - F.expr(f"INTERVAL {delay}"))
-        commit_ready_partitions(spark, table_path, commits_path, batch_id, candidates, "watermark")
 
     return (
         valid.writeStream.option("checkpointLocation", checkpoint)
@@ -135,6 +158,15 @@ def orders_to_minute_partitions_stream(
     )
 
 
+def _interval(text: str):
+    """A Python timedelta for an interval text such as '1 minute' or '10 seconds'."""
+    import datetime as dt
+
+    amount, unit = text.split()
+    unit = unit.rstrip("s")
+    return dt.timedelta(**{f"{unit}s": float(amount)})
+
+
 def goods_lookup_stream(
     records: DataFrame,
     read_goods,

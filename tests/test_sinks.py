@@ -62,21 +62,28 @@ def test_overwrite_table_replaces_contents(spark):
 
 def test_minute_partition_stream_commits_ready_partitions(spark, data_dir):
     from rivulet.plans.order_flow import orders_topic_to_minute_partitions
-    from rivulet.sources.topic import stream_topic_records
     from rivulet.streaming.jobs import orders_to_minute_partitions_stream
 
     root = os.path.join(data_dir, "sf0.001")
     folder = tempfile.mkdtemp(prefix="run-")
+    # Two files streamed one per batch, so the second batch brings rows due and late (made-up split).
+    log = spark.read.parquet(os.path.join(root, "topic_log.parquet"))
+    log.where(F.col("offset") % 3 == 0).write.parquet(f"{folder}/in/a")
+    log.where(F.col("offset") % 3 != 0).write.parquet(f"{folder}/in/b")
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
     q = orders_to_minute_partitions_stream(
-        stream_topic_records(spark, root, ["order_flow"]), f"{folder}/t", f"{folder}/commits", f"{folder}/ckpt"
+        stream.where(F.col("topic") == "order_flow"), f"{folder}/t", f"{folder}/commits", f"{folder}/ckpt"
     )
     q.processAllAvailable()
     q.stop()
     table = spark.read.parquet(f"{folder}/t").select("product_count", "one_price", "minute", "order_id")
     expected = orders_topic_to_minute_partitions(spark, root)
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, expected.collect()))
-    commits = spark.read.parquet(f"{folder}/commits")
-    latest = expected.agg(F.max("minute")).first()[0]
-    committed = {r.minute for r in commits.select("minute").distinct().collect()}
-    # Every minute older than the last one (minus the delay) is committed.
-    assert committed and max(committed) < latest
+    commits = spark.read.parquet(f"{folder}/commits").select("minute", "order_id", "watermark")
+    # Each partition is committed once, and exactly those due at the final watermark are.
+    assert commits.count() == commits.select("minute", "order_id").distinct().count()
+    final_wm = commits.agg(F.max("watermark")).first()[0]
+    due = expected.select("minute", "order_id").distinct().where(
+        F.to_timestamp("minute", "yyyy-MM-dd_HH:mm") + F.expr("INTERVAL 1 MINUTE") <= F.lit(final_wm)
+    )
+    assert sorted(map(tuple, commits.select("minute", "order_id").collect())) == sorted(map(tuple, due.collect()))
