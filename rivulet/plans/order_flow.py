@@ -39,6 +39,16 @@ def rejected_orders(records: DataFrame) -> DataFrame:
     return parsed_orders(records).where(~F.col("valid")).select("topic", "partition", "offset", "value")
 
 
+def order_flow_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """order_flow records set aside by the order table job: ``partition, offset, value``.
+
+    With the valid rows they make up every distinct order_flow record.
+    """
+    use_utc(spark)
+    records = topic_records(spark, root, [ORDER_FLOW], columns=["value"])
+    return rejected_orders(records).select("partition", "offset", "value")
+
+
 def orders_topic_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Valid order_flow rows as appended to the order table."""
     use_utc(spark)
@@ -218,3 +228,9 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, order_source, count(*)
   sum(total_price) AS revenue
 FROM e GROUP BY ALL
 """
+
+ORDER_FLOW_REJECTS_SQL = f"""
+WITH r AS (SELECT DISTINCT "partition", "offset", value FROM topic_log WHERE topic = 'order_flow')
+SELECT r."partition", r."offset", r.value FROM r
+ANTI JOIN ({_VALID_ORDERS_SQL}) v ON v."partition" = r."partition" AND v."offset" = r."offset"
+"""

@@ -79,9 +79,13 @@ def symbol_window_collect(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dropped_late_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Ticks that arrived after their 6 s window had closed under a 5 s delay."""
+    """Ticks that arrived after their 6 s window had closed under a 5 s delay.
+
+    The side output of ``symbol_window_collect``: ``id, symbol, price,
+    rowtime, window_start, window_end``.
+    """
     audited = audit_window_lateness(ticks(spark, root), COLLECT_WINDOW, COLLECT_DELAY_SECONDS)
-    return audited.where("dropped").drop("dropped")
+    return audited.where("dropped").select("id", "symbol", "price", "rowtime", "window_start", "window_end")
 
 
 def _run_matches(spark: SparkSession, root: str, strategy: str) -> DataFrame:
@@ -174,3 +178,14 @@ SELECT symbol, make_timestamp(ws) AS window_start, make_timestamp(ws + 6000000)
   list(struct_pack(id := id, price := price, rowtime := timezone('UTC', rowtime)) ORDER BY rowtime, id) AS elements
 FROM a WHERE NOT coalesce(wm >= ws + 6000000 - 1000, false) GROUP BY ALL
 """
+
+DROPPED_LATE_TICKS_SQL = """
+WITH a AS (
+  SELECT *, (epoch_us(rowtime) // 6000000) * 6000000 AS ws,
+    max(epoch_us(rowtime)) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000000 AS wm
+  FROM ticks
+)
+SELECT id, symbol, price, timezone('UTC', rowtime) AS rowtime, make_timestamp(ws) AS window_start,
+  make_timestamp(ws + 6000000) AS window_end
+FROM a WHERE coalesce(wm >= ws + 6000000 - 1000, false)
+"""
