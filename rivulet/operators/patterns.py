@@ -9,9 +9,10 @@ for ``e1 e2* e3``.
 Because every match ends within ``within`` of its first row, the rows are
 cut into time buckets: each bucket is processed together with the rows of the
 preceding ``within`` (a halo), and a match is reported by the bucket that
-holds its last row.  Partitions are therefore ``(key, bucket)``, so a hot key
-is spread over many tasks, and the halo duplicates only ``within/bucket`` of
-the rows.
+holds its last row.  Partitions are therefore ``(key, bucket)``; buckets are
+cut at quantiles of time, so each holds about the same share of all rows and
+a hot key is spread over many tasks.  The halo adds the rows of ``within``
+before each bucket's start.
 
 The run-based strategies use two facts: after the rows are ordered, the
 count of non-``e1`` rows strictly before a row numbers the "run groups" -
@@ -31,17 +32,46 @@ SKIP_TO_LAST = "skip_to_last"
 
 
 def _with_buckets(
-    df: DataFrame, time_col: str, within_seconds: int, bucket_seconds: int
+    df: DataFrame,
+    time_col: str,
+    within_seconds: int,
+    bucket_seconds: int | None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Rows tagged with their home bucket plus halo copies for the next bucket."""
-    bucket_us = bucket_seconds * 1_000_000
+    """Rows tagged with their home bucket, plus halo copies for later buckets.
+
+    A row at time ``t`` is copied into every bucket from the one holding
+    ``t`` to the one holding ``t + within``, so each bucket also sees the
+    ``within`` before its start.  Buckets are fixed ``bucket_seconds`` ranges
+    or, by default, ranges cut at approximate quantiles of the time column
+    (``buckets`` of them, default the shuffle partition count), so each holds
+    about the same share of all rows and a hot key is spread over many.
+    """
     t = F.unix_micros(F.col(time_col))
-    home = F.floor(t / bucket_us).cast("bigint")
-    halo_next = F.floor((t + within_seconds * 1_000_000) / bucket_us).cast("bigint")
-    buckets = F.array_distinct(F.array(home, halo_next))
-    return df.withColumn("_home", home).withColumn("_bucket", F.explode(buckets)).withColumn(
+    reach = t + within_seconds * 1_000_000
+    if bucket_seconds is not None:
+        bucket_us = bucket_seconds * 1_000_000
+        home = F.floor(t / bucket_us).cast("bigint")
+        last = F.floor(reach / bucket_us).cast("bigint")
+        tagged = df.withColumn("_home", home).withColumn("_last", last)
+    else:
+        from pyspark.ml.feature import Bucketizer
+
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probabilities = [i / n for i in range(1, n)]
+        times = df.select(t.alias("_q"))
+        bounds = times.approxQuantile("_q", probabilities, 1.0 / (4 * n)) if n > 1 else []
+        splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+        timed = df.withColumn("_tq", t.cast("double")).withColumn("_rq", reach.cast("double"))
+        tagged = Bucketizer(
+            splitsArray=[splits, splits], inputCols=["_tq", "_rq"], outputCols=["_hq", "_lq"]
+        ).transform(timed)
+        tagged = tagged.withColumn("_home", F.col("_hq").cast("bigint")).withColumn(
+            "_last", F.col("_lq").cast("bigint")
+        ).drop("_tq", "_rq", "_hq", "_lq")
+    return tagged.withColumn("_bucket", F.explode(F.sequence("_home", "_last"))).withColumn(
         "_is_home", F.col("_bucket") == F.col("_home")
-    )
+    ).drop("_last")
 
 
 def match_run_pattern(
@@ -54,7 +84,8 @@ def match_run_pattern(
     id_col: str,
     strategy: str,
     within_seconds: int = 120,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Matches of ``e1+ e2`` (or ``e0 e1+ e2``) with ``e2 = not e1``.
 
@@ -71,7 +102,7 @@ def match_run_pattern(
       preceding row e0 exists and has ``e2 - e0 < within``.
     """
     within_us = within_seconds * 1_000_000
-    rows = _with_buckets(df.withColumn("_e1", is_e1), time_col, within_seconds, bucket_seconds)
+    rows = _with_buckets(df.withColumn("_e1", is_e1), time_col, within_seconds, bucket_seconds, buckets)
     part = [key, "_bucket"]
     ordered = Window.partitionBy(*part).orderBy(time_col, tiebreak)
     rows = rows.withColumn("_t", F.unix_micros(F.col(time_col))).withColumn(
@@ -137,7 +168,8 @@ def match_head_middle_tail(
     is_middle: Column,
     is_tail: Column,
     within_seconds: int = 120,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Matches of ``head middle* tail`` over consecutive rows.
 
@@ -151,6 +183,7 @@ def match_head_middle_tail(
         time_col,
         within_seconds,
         bucket_seconds,
+        buckets,
     ).where(~F.col("_mid"))
     ordered = Window.partitionBy(key, "_bucket").orderBy(time_col, tiebreak)
     nxt = F.lead(F.struct(F.col(time_col).alias("t"), F.col("_tail").alias("tail"), "_is_home")).over(

@@ -41,9 +41,9 @@ def _secs(t):
     return int((t - BASE).total_seconds())
 
 
-def run(df, strategy, bucket_seconds=3600):
+def run(df, strategy, bucket_seconds=3600, buckets=None):
     m = match_run_pattern(
-        df, "symbol", "rowtime", "id", F.col("price") < 19, "price", "id", strategy, 120, bucket_seconds
+        df, "symbol", "rowtime", "id", F.col("price") < 19, "price", "id", strategy, 120, bucket_seconds, buckets
     )
     return m
 
@@ -110,8 +110,8 @@ def _random_rows(seed, n=600):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_run_strategies_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,seconds,count", [(1, 300, None), (2, 300, None), (3, None, 40), (6, None, 9), (7, None, 400)])
+def test_run_strategies_equal_brute_force(spark, seed, seconds, count):
     rows = _random_rows(seed)
     df = _ticks(spark, rows)
     raw = [(s, i, p, (t - BASE).total_seconds()) for i, s, p, _, t in rows]
@@ -122,7 +122,7 @@ def test_run_strategies_equal_brute_force(spark, seed):
         (SKIP_PAST_LAST, brute.skip_runs(raw)),
         (SKIP_TO_LAST, brute.skip_runs(raw, to_last=True)),
     ]:
-        got = run(df, strategy, bucket_seconds=300).collect()
+        got = run(df, strategy, bucket_seconds=seconds, buckets=count).collect()
         if strategy in (SKIP_NEXT_ROW,):
             norm = sorted((r.symbol, r.first_id, round(r.avg_value, 6), _secs(r.start_time), _secs(r.end_time)) for r in got)
         elif strategy == SKIP_TO_FIRST:
@@ -133,13 +133,13 @@ def test_run_strategies_equal_brute_force(spark, seed):
         assert norm == exp, strategy
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_optional_middle_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,seconds,count", [(4, 300, None), (5, None, 40)])
+def test_optional_middle_equals_brute_force(spark, seed, seconds, count):
     rows = _random_rows(seed)
     price = F.col("price")
     m = match_head_middle_tail(
         _ticks(spark, rows), "symbol", "rowtime", "id",
-        price == 25, (price > 10) & (price < 19), price == 19, bucket_seconds=300,
+        price == 25, (price > 10) & (price < 19), price == 19, bucket_seconds=seconds, buckets=count,
     )
     got = sorted((r.symbol, r.id, r.price, _secs(r.rowtime), _secs(r.end_time)) for r in m.collect())
     raw = [(s, i, p, (t - BASE).total_seconds()) for i, s, p, _, t in rows]
