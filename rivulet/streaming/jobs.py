@@ -255,3 +255,24 @@ def decode_topic_stream(
         batch.unpersist()
 
     return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+
+
+def distinct_ips_stream(logs: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Exact distinct client addresses per arrival minute, emitted as each minute closes.
+
+    Streams have no distinct count, so two windowed aggregates are chained in
+    append mode: the first collapses each (minute, address) once, the second
+    counts addresses per minute, timed by ``window_time`` of the first.
+    State holds the addresses of open minutes only.
+    """
+    per_address = (
+        logs.withWatermark("arrival_time", delay)
+        .groupBy(F.window("arrival_time", "1 minute").alias("w"), "client_ip")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_minute = per_address.groupBy(F.window(F.window_time("w"), "1 minute").alias("m")).agg(
+        F.count(F.lit(1)).alias("ip_addresses")
+    )
+    return per_minute.select(
+        F.col("m.start").alias("window_start"), F.col("m.end").alias("window_end"), "ip_addresses"
+    )

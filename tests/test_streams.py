@@ -273,3 +273,22 @@ def test_decode_topic_stream_equals_batch_after_restart(spark, data_dir):
         q.stop()
     rows = spark.read.parquet(f"{folder}/out/rows").drop("batch_id")
     assert _rows(rows) == _rows(app_events_decode(spark, root))
+
+
+def test_distinct_ips_stream_equals_batch_for_closed_minutes(spark, data_dir):
+    from rivulet.plans.server_log import distinct_ips_per_minute
+    from rivulet.streaming.jobs import distinct_ips_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    q = (
+        distinct_ips_stream(stream_table(spark, root, "access_log"), delay="1 day")
+        .writeStream.format("memory").queryName("distinct_ips_test").outputMode("append").start()
+    )
+    q.processAllAvailable()
+    q.stop()
+    got = spark.table("distinct_ips_test")
+    batch = distinct_ips_per_minute(spark, root)
+    last = got.agg(F.max("window_end")).first()[0]
+    if last is not None:
+        batch = batch.where(batch.window_end <= last)
+    assert _rows(got) == _rows(batch)
