@@ -292,3 +292,24 @@ def test_distinct_ips_stream_equals_batch_for_closed_minutes(spark, data_dir):
     if last is not None:
         batch = batch.where(batch.window_end <= last)
     assert _rows(got) == _rows(batch)
+
+
+def test_top_bids_stream_equals_batch_for_closed_windows(spark, data_dir):
+    from rivulet.plans.bids import window_top_bids
+    from rivulet.streaming.order_timeout import ROCKSDB_PROVIDER
+    from rivulet.streaming.top_bids import top_bids_stream
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-")
+    q = (
+        top_bids_stream(stream_table(spark, root, "bids"), delay="1 day")
+        .writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ckpt")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(f"{folder}/out")
+    assert got.count() > 0
+    last = got.agg(F.max("window_end")).first()[0]
+    batch = window_top_bids(spark, root).where(F.col("window_end") <= last)
+    assert _rows(got) == _rows(batch)
