@@ -313,3 +313,16 @@ def test_top_bids_stream_equals_batch_for_closed_windows(spark, data_dir):
     last = got.agg(F.max("window_end")).first()[0]
     batch = window_top_bids(spark, root).where(F.col("window_end") <= last)
     assert _rows(got) == _rows(batch)
+
+
+def test_order_info_stream_equals_compacted_table(spark, data_dir):
+    from rivulet.plans.order_flow import order_info_compacted
+    from rivulet.streaming.keyed_jobs import current_order_info, order_info_stream
+
+    root = os.path.join(data_dir, "odd")
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream = _two_part_stream(spark, root, "topic_log", F.col("offset") % 2 == 0, folder)
+    q = order_info_stream(stream, f"{folder}/out", f"{folder}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    assert _rows(current_order_info(spark, f"{folder}/out")) == _rows(order_info_compacted(spark, root))
