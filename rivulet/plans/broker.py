@@ -31,6 +31,18 @@ def relay_route(records: DataFrame, prefix: str = RELAY_PREFIX, n: int = RELAY_P
     )
 
 
+def relay_messages(records: DataFrame, prefix: str = RELAY_PREFIX, n: int = RELAY_PARTITIONS) -> DataFrame:
+    """Records as broker-sink rows: ``topic`` (the output topic), ``partition``, ``key``, ``value``.
+
+    A broker writer (``format("kafka")``) routes each row to its topic and
+    partition; it works the same on a stream of several source topics.
+    """
+    routed = relay_route(records, prefix, n)
+    return routed.select(
+        F.col("out_topic").alias("topic"), F.col("out_partition").alias("partition"), "key", "value"
+    )
+
+
 def topic_relay_route(spark: SparkSession, root: str) -> DataFrame:
     """Relay app_events and order_info records to per-source topics, keyed partitions."""
     use_utc(spark)

@@ -326,3 +326,19 @@ def test_order_info_stream_equals_compacted_table(spark, data_dir):
     q.processAllAvailable()
     q.stop()
     assert _rows(current_order_info(spark, f"{folder}/out")) == _rows(order_info_compacted(spark, root))
+
+
+def test_relay_stream_routes_like_batch(spark, data_dir):
+    from rivulet.plans.broker import RELAY_TOPICS, relay_messages, topic_relay_route
+
+    root = os.path.join(data_dir, "sf0.001")
+    q = (
+        relay_messages(stream_topic_records(spark, root, RELAY_TOPICS).dropDuplicates(["topic", "partition", "offset"]))
+        .writeStream.format("memory").queryName("relay_test").outputMode("append").start()
+    )
+    q.processAllAvailable()
+    q.stop()
+    batch = topic_relay_route(spark, root).select(
+        F.col("out_topic").alias("topic"), F.col("out_partition").alias("partition"), "key", "value"
+    )
+    assert _rows(spark.table("relay_test")) == _rows(batch)
