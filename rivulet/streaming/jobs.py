@@ -276,3 +276,39 @@ def distinct_ips_stream(logs: DataFrame, delay: str = "1 minute") -> DataFrame:
     return per_minute.select(
         F.col("m.start").alias("window_start"), F.col("m.end").alias("window_end"), "ip_addresses"
     )
+
+
+def hit_access_window_join_stream(
+    hits: DataFrame, logs: DataFrame, how: str = "inner", delay: str = "10 seconds"
+) -> DataFrame:
+    """Stream-stream join of clicks and server-log lines by user and 10 s window.
+
+    Both sides carry event-time watermarks and the join condition includes
+    equality of their windows, so Spark keeps state only for open windows and
+    emits a window's pairs - and, for outer joins, its unmatched rows - once
+    the watermarks pass its end.
+    """
+    # Each side keeps one event-time column, its window; the watermark is set
+    # on a copy of the time so the output time columns stay plain.
+    left = (
+        hits.withColumn("_et", F.timestamp_millis("timestamp"))
+        .withWatermark("_et", delay)
+        .select("user", "url", F.col("timestamp").alias("hit_ms"), F.window("_et", "10 seconds").alias("lw"))
+    )
+    right = (
+        logs.withColumn("_et", F.col("log_time"))
+        .withWatermark("_et", delay)
+        .select("userid", "request_line", "log_time", F.window("_et", "10 seconds").alias("rw"))
+    )
+    joined = left.join(right, (left["user"] == right["userid"]) & (left["lw"] == right["rw"]), how)
+    window = F.coalesce(F.col("lw"), F.col("rw"))
+    return joined.select(
+        window["start"].alias("window_start"),
+        window["end"].alias("window_end"),
+        "user",
+        "url",
+        "hit_ms",
+        "userid",
+        "request_line",
+        "log_time",
+    )

@@ -342,3 +342,30 @@ def test_relay_stream_routes_like_batch(spark, data_dir):
         F.col("out_topic").alias("topic"), F.col("out_partition").alias("partition"), "key", "value"
     )
     assert _rows(spark.table("relay_test")) == _rows(batch)
+
+
+def test_window_join_streams_equal_batch_for_closed_windows(spark, data_dir):
+    from rivulet.plans.server_log import hit_access_window_join_full, hit_access_window_join_inner
+    from rivulet.streaming.jobs import hit_access_window_join_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    results = {}
+    for how in ("inner", "full"):
+        name = f"window_join_{how}_test"
+        q = (
+            hit_access_window_join_stream(stream_table(spark, root, "web_hits"), stream_table(spark, root, "access_log"),
+                                          how, delay="1 day")
+            .writeStream.format("memory").queryName(name).outputMode("append").start()
+        )
+        q.processAllAvailable()
+        q.stop()
+        results[how] = spark.table(name)
+    inner = results["inner"].drop("userid")
+    # Inner pairs are emitted as soon as both rows are seen.
+    assert _rows(inner) == _rows(hit_access_window_join_inner(spark, root))
+    last = results["full"].agg(F.max("window_end")).first()[0]
+    # Outer rows appear once their window has closed: compare the windows before the final watermark.
+    cutoff = spark.createDataFrame([(last,)], "t timestamp").first()[0]
+    full_batch = hit_access_window_join_full(spark, root)
+    closed = results["full"].where(F.col("window_end") <= F.lit(cutoff) - F.expr("INTERVAL 1 DAY"))
+    assert _rows(closed) == _rows(full_batch.where(F.col("window_end") <= F.lit(cutoff) - F.expr("INTERVAL 1 DAY")))
