@@ -312,3 +312,15 @@ def hit_access_window_join_stream(
         "request_line",
         "log_time",
     )
+
+
+def order_shipment_join_stream(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Every shipment with its order, as a stream-stream inner join with no time bound.
+
+    Without a time bound both sides stay in the join state for good (a
+    shipment may come any time after its order, or before it); the state
+    grows with the number of orders and shipments.
+    """
+    o = orders.select(F.col("id").alias("order_id"), "order_time")
+    s = shipments.select(F.col("id").alias("shipment_id"), F.col("order_id").alias("s_order_id"), "shipment_time")
+    return o.join(s, o["order_id"] == s["s_order_id"]).select("order_id", "shipment_id", "order_time", "shipment_time")

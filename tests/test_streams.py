@@ -369,3 +369,17 @@ def test_window_join_streams_equal_batch_for_closed_windows(spark, data_dir):
     full_batch = hit_access_window_join_full(spark, root)
     closed = results["full"].where(F.col("window_end") <= F.lit(cutoff) - F.expr("INTERVAL 1 DAY"))
     assert _rows(closed) == _rows(full_batch.where(F.col("window_end") <= F.lit(cutoff) - F.expr("INTERVAL 1 DAY")))
+
+
+def test_order_shipment_join_stream_equals_batch(spark, data_dir):
+    from rivulet.plans.orders import order_shipment_regular_join
+    from rivulet.streaming.jobs import order_shipment_join_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    q = (
+        order_shipment_join_stream(stream_table(spark, root, "shop_orders"), stream_table(spark, root, "shipments"))
+        .writeStream.format("memory").queryName("order_ship_test").outputMode("append").start()
+    )
+    q.processAllAvailable()
+    q.stop()
+    assert _rows(spark.table("order_ship_test")) == _rows(order_shipment_regular_join(spark, root))
