@@ -63,6 +63,7 @@ def incremental_stream(
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     trigger: dict | None = None,
     partition_col: str | None = None,
+    side_output: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Keep ``recompute(rows of touched keys)`` current as ``stream`` arrives.
 
@@ -70,7 +71,9 @@ def incremental_stream(
     dimension lookup); ``recompute`` must return rows carrying the ``keys``
     columns.  ``partition_col`` (a column of the prepared rows that is a
     function of the key) partitions the log so a batch reads only the
-    partitions it touched.  Writes ``<output>/log`` and ``<output>/upserts``.
+    partitions it touched.  ``side_output(rows, batch_id)`` receives each
+    batch's recomputed rows after they are written (for example to send
+    alerts).  Writes ``<output>/log`` and ``<output>/upserts``.
     """
     spark: SparkSession = stream.sparkSession
     log_path = f"{output}/log"
@@ -90,6 +93,9 @@ def incremental_stream(
             upto = upto.where(F.col(partition_col).isin(parts))
         affected = upto.join(touched, _null_safe(upto, touched, keys), "left_semi").drop("batch_id")
         append_batch(recompute(affected), f"{output}/upserts", batch_id)
+        if side_output is not None:
+            written = spark.read.parquet(f"{output}/upserts").where(F.col("batch_id") == batch_id).drop("batch_id")
+            side_output(written, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if trigger:

@@ -12,6 +12,7 @@ from rivulet.plans.goods import TOPIC_A, day_to_date_totals
 from rivulet.plans.order_flow import ORDER_FLOW, ORDER_INFO, enrich_orders, order_id_key, parsed_orders
 from rivulet.plans.payments import cumulative_alerts
 from rivulet.session import use_utc
+from rivulet.sinks.tables import append_batch
 from rivulet.sources.payloads import split_user_source, with_goods_fields
 from rivulet.sources.topic import utf8_text
 from rivulet.streaming.incremental import CachedDimension, incremental_stream
@@ -62,10 +63,14 @@ def goods_cumulative_stream(
 def payment_alerts_stream(payments: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Day-to-date payment windows, recomputed for the days each batch touches.
 
-    Rows are upserted per day; alert rows are the resolved rows with
-    ``alert`` set (``current(...).where("alert")``).
+    Rows are upserted per day; each batch also writes the alert rows it
+    recomputed (``alert`` set) to ``<output>/alerts`` under its batch id.
     """
     use_utc(payments.sparkSession)
+
+    def send_alerts(rows: DataFrame, batch_id: int) -> None:
+        append_batch(rows.where("alert"), f"{output}/alerts", batch_id)
+
     with_day = payments.withColumn("day", F.to_date("row_time"))
     return incremental_stream(
         with_day,
@@ -74,6 +79,7 @@ def payment_alerts_stream(payments: DataFrame, output: str, checkpoint: str) ->
         output,
         checkpoint,
         partition_col="day",
+        side_output=send_alerts,
     )
 
 

@@ -227,6 +227,12 @@ def test_payment_alerts_stream_equals_batch(spark, data_dir):
     q.stop()
     got = current(spark, f"{folder}/out", ["day"]).drop("day")
     assert _rows(got) == _rows(payment_cumulative_alerts(spark, root))
+    # Alerts are emitted per batch and revised by later batches; both batches
+    # touch every day here, so the last batch's alerts are the final ones.
+    alerts = spark.read.parquet(f"{folder}/out/alerts")
+    last = alerts.agg(F.max("batch_id")).first()[0]
+    final = alerts.where(F.col("batch_id") == last).drop("batch_id", "day")
+    assert _rows(final) == _rows(payment_cumulative_alerts(spark, root).where("alert"))
 
 
 def test_goods_cumulative_stream_equals_batch(spark, data_dir):
