@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import stored
 from rivulet.sources.tables import read_table
 
 #: What the text is cut into: runs of anything but ASCII white space.
@@ -158,7 +159,7 @@ def slots(spark: SparkSession, plan: pd.DataFrame, block_words: int, shard_slots
     return (
         ends.unionByName(closing)
         .where("first < last")
-        .repartition("shard")
+        .repartition(min(shards + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), "shard")
         .mapInPandas(take, "shard long, source_no int, pass int, block long, words long")
     )
 
@@ -198,7 +199,8 @@ def mix_sources(
     placed = word_positions(numbered)
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
-    taken = slots(spark, plan, block_words, shard_slots, seed)
+    # Slots grow with the data, and their size is unknown before they are made: never broadcast them.
+    taken = slots(spark, plan, block_words, shard_slots, seed).hint("merge")
     begin = F.col("block") * block_words - F.col("start")
     joined = pieces.join(taken, ["source_no", "block"], "left").withColumns(
         {"from_word": F.greatest(begin, F.lit(0)), "to_word": F.least(begin + F.col("words"), F.col("size"))}
@@ -211,7 +213,8 @@ def mix_sources(
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all documents by source weight takes from each document."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    mix = mix_sources(docs.withColumnRenamed("doc_id", "key"))
+    # Three narrow columns, kept so that the texts are counted once.
+    mix = mix_sources(stored(docs.withColumnRenamed("doc_id", "key"), "mix-sizes"))
     return (
         mix.groupBy("source_no", "start", "place", "key", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken"))
