@@ -73,3 +73,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, *keys: str, most: int | None = None) -> DataFrame:
+    """Repartition by ``keys`` into as many parts as the session shuffles into, at most ``most``.
+
+    Adaptive execution merges parts with few bytes.  Where a few bytes are a lot
+    of work, such as names of files to read, an explicit number keeps them apart.
+    """
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(1, min(count, most or count)), *keys)
