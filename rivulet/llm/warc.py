@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.session import scratch_path, stored
+from rivulet.session import scratch_path, spread, stored
 from rivulet.sources.tables import read_table
 
 PIECE = 1 << 20
@@ -211,7 +211,7 @@ def read_warc(archives: DataFrame, payload: bool = True) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = archives.select("archive").repartition("archive").mapInArrow(run, RECORD)
+    found = spread(archives.select("archive"), "archive").mapInArrow(run, RECORD)
     return found if payload else found.drop("payload")
 
 
