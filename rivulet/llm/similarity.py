@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import Forest, connected_components
 from rivulet.llm.hashing import scramble, shingles, word_hashes
-from rivulet.session import stored
+from rivulet.session import spread, stored
 from rivulet.sources.tables import read_table
 
 #: A block holds about this many documents and shingles at most.
@@ -222,7 +222,7 @@ def _search(cells: DataFrame, size: int, alike: Ratio) -> DataFrame:
             found = np.array(list(similar_in_block(sets, asked, alike)), int).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
 
-    return cells.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(run, "a long, b long")
+    return spread(cells, *keys).sortWithinPartitions(*keys, "id").mapInArrow(run, "a long, b long")
 
 
 def _every(count: str) -> Column:
