@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components
 from rivulet.llm.similarity import runs
-from rivulet.session import stored
+from rivulet.session import spread, stored
 from rivulet.sources.tables import read_table
 
 BLOCK_ROWS = 1024
@@ -172,7 +172,7 @@ def _compare(cells: DataFrame, keys: list[str], threshold: float) -> DataFrame:
             n = np.concatenate([np.zeros(len(joined)), counts[linked]]).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a), b, pa.array(n)], schema=out)
 
-    return cells.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(run, "a long, b long, n long")
+    return spread(cells, *keys).sortWithinPartitions(*keys, "id").mapInArrow(run, "a long, b long, n long")
 
 
 def near_vectors(
