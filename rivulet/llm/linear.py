@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,13 @@ def word_features(text: bytes | None) -> np.ndarray:
     return feature(word_hashes(text or b"", IS_LETTER))
 
 
+@functools.lru_cache(maxsize=100_000)
+def named_feature(name: str) -> np.ndarray:
+    return word_hashes(name.encode(), np.ones(256, bool))
+
+
 def named_features(names: list[str]) -> np.ndarray:
-    return feature(np.concatenate([word_hashes(n.encode(), np.ones(256, bool)) for n in names]))
+    return feature(np.concatenate([named_feature(n) for n in names]))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

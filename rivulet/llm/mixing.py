@@ -16,10 +16,12 @@ missing, so every source ends within one word of its target.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -220,3 +222,49 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.coalesce(F.sum(F.col("to_word") - F.col("from_word")), F.lit(0)).alias("taken"))
         .select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
     )
+
+
+def passages(text: str, size: int, pieces: list[dict[str, int]]) -> Iterator[str]:
+    """The passages of a text of ``size`` words that ``pieces`` take, adjoining ones together."""
+    spans: list[tuple[int, int]] = []
+    joined: list[list[int]] = []
+    for turn, begin, end in sorted((p["pass"], p["from_word"], p["to_word"]) for p in pieces):
+        if joined and joined[-1][0] == turn and joined[-1][2] == begin:
+            joined[-1][2] = end
+        else:
+            joined.append([turn, begin, end])
+    for _, begin, end in joined:
+        if end - begin == size:
+            yield text
+        else:
+            spans = spans or [m.span() for m in re.finditer(WORD, text)]
+            yield text[spans[begin][0] : spans[end - 1][1]]
+
+
+def mixed_texts(docs: DataFrame, text: str = "text", source: str = "source", **options) -> DataFrame:
+    """The mix as texts: documents cut down, left whole or repeated as the weight of their source asks.
+
+    Every passage taken becomes a row that keeps the document's other columns.
+    Blocks that adjoin in a document are one passage, and a document taken whole
+    keeps its text unchanged.  ``options`` go to ``mix_sources``.  Rows that are equal
+    in all columns count as one; documents without words are not taken.
+    """
+    columns = docs.columns
+    row = F.xxhash64(*(F.col(f"`{c}`") for c in columns))
+    sizes = docs.select(row.alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    mix = mix_sources(stored(sizes.dropDuplicates(["key"]), "mix-sizes"), **options).where("shard is not null")
+    # At most three times as many pieces as a text has blocks.
+    taken = mix.groupBy(F.col("key").alias("_row"), F.col("size").alias("_size")).agg(
+        F.collect_list(F.struct("pass", "from_word", "to_word")).alias("_pieces")
+    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            facts = zip(batch.column(text), batch.column("_size").to_pylist(), batch.column("_pieces").to_pylist(), strict=True)
+            found = [(i, t) for i, (value, size, pieces) in enumerate(facts) for t in passages(value.as_py(), size, pieces)]
+            rows = batch.take(pa.array([i for i, _ in found], pa.int64()))
+            texts = pa.array([t for _, t in found], batch.column(text).type)
+            yield pa.RecordBatch.from_arrays([texts if c == text else rows.column(c) for c in columns], names=columns)
+
+    chosen = docs.withColumn("_row", row).dropDuplicates(["_row"]).join(taken, "_row")
+    return chosen.mapInArrow(cut, docs.schema)
