@@ -42,6 +42,11 @@ HUBS = 8
 #: How much a merged list element costs beside a probe; sets how many lists count as long.
 MERGE_COST = 0.01
 
+#: Shingles are counted in this many slots by hash, however many there are.
+COUNT_SLOTS = 1 << 21
+#: The counts travel in parts of so many slots.
+COUNT_PART = 1 << 14
+
 Ratio = tuple[int, int]
 
 
@@ -49,6 +54,10 @@ def text_set(text: pa.Scalar, size: int) -> np.ndarray:
     return shingles(word_hashes(text.as_py() or b""), size)
 
 
+def slots_of(items: np.ndarray) -> np.ndarray:
+    return (items & np.uint64(COUNT_SLOTS - 1)).astype(np.int64)
+
+
 def signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -62,17 +71,19 @@ def size_bands(most: int) -> list[int]:
     return starts
 
 
-def segment_signatures(items: np.ndarray, alike: Ratio) -> np.ndarray:
+def segment_signatures(items: np.ndarray, alike: Ratio, frequent: np.ndarray) -> np.ndarray:
     """Hashes of which two sets share at least one if their Jaccard similarity reaches ``alike`` and they differ.
 
     A pair is matched in the size band of its larger set, so a set signs for every
-    band that a larger partner may lie in.  Segments that are empty say
-    nothing, so there are some to spare; a set with more empty ones than that
-    also signs with single shingles, of which similar sets share one
-    among the smallest.
+    band that a larger partner may lie in.  Frequent shingles (see ``frequent_slots``) form a
+    segment that does not sign, and other segments may be empty, so there are some to
+    spare.  A set with more silent segments than that also signs with single shingles:
+    rare ones first, similar sets share one of the first.
     """
     num, den = alike
     n, out = len(items), []
+    common = frequent[slots_of(items)]
+    rare = items[~common]
     bands = size_bands(1 << max(10, (2 * n * den // num).bit_length()))
     first, last = np.searchsorted(bands, [n, n * den // num], side="right") - 1 if n else (0, -1)
     for band in range(first, last + 1):
@@ -80,14 +91,15 @@ def segment_signatures(items: np.ndarray, alike: Ratio) -> np.ndarray:
         differ = 2 * high * (den - num) // (den + num)
         if not differ:
             continue
-        spare = math.ceil(1.5 * (differ + 1) * math.exp(-low / (differ + 1)))
+        spare = math.ceil(1.5 * (differ + 1) * math.exp(-0.9 * low / (differ + 1)))
         segments = differ + 1 + spare
-        segment = ((items >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+        segment = ((rare >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
-        label = np.uint64(band << 32) + segment[starts]
-        out.append(scramble(np.add.reduceat(scramble(items), starts) + scramble(label)))
+        if len(starts):
+            label = np.uint64(band << 32) + segment[starts]
+            out.append(scramble(np.add.reduceat(scramble(rare), starts) + scramble(label)))
         if segments - len(starts) > spare:
-            prefix = items[: n - -(-n * num // den) + 1]
+            prefix = np.concatenate([rare, items[common]])[: n - -(-n * num // den) + 1]
             out.append(scramble(prefix + scramble(np.uint64([(band << 32) + (1 << 31)]))))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
@@ -157,21 +169,56 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    """Of each document the number of its shingles and a 128-bit fingerprint of their set."""
+    """Of each document the number of its shingles and a 128-bit fingerprint of their set.
+
+    Rows with a ``part`` hold a task's ``counts`` of documents per shingle slot instead.
+    """
+    schema = pa.schema([*((c, pa.int64()) for c in ("id", "n", "p", "q", "part")), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_SLOTS, np.uint32)
         for batch in batches:
             sets = [text_set(t, size) for t in batch.column("text")]
             prints = [np.array([scramble(s + np.uint64(k)).sum(dtype=np.uint64) for s in sets], np.uint64) for k in (1, 2)]
-            counts = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), counts, *map(signed, prints)], names=["id", "n", "p", "q"])
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            for s in sets:
+                np.add.at(counts, slots_of(s), np.uint32(1))
+            empty = [pa.nulls(len(sets), kind) for kind in (pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sizes, *map(signed, prints), *empty], schema=schema)
+        parts = counts.reshape(-1, COUNT_PART)
+        used = np.flatnonzero(parts.any(axis=1))
+        empty = [pa.nulls(len(used), pa.int64())] * 4
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(used), pa.array([parts[i].tobytes() for i in used], pa.binary())], schema=schema)
+
+    return docs.mapInArrow(run, "id long, n long, p long, q long, part long, counts binary")
+
+
+def frequent_slots(counted: DataFrame) -> np.ndarray:
+    """Which slots hold a shingle that far more documents have than chance would put there.
+
+    ``counted`` has ``part`` and ``counts``.  The table has a fixed size, whatever the number of documents.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_pydict(
+            {"part": pa.array(list(sums), pa.int64()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())}
+        )
 
-    return docs.mapInArrow(run, "id long, n long, p long, q long")
+    totals = np.zeros((COUNT_SLOTS // COUNT_PART, COUNT_PART), np.int64)
+    for row in spread(counted, "part").mapInArrow(add, "part long, counts binary").toLocalIterator():
+        totals[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    mean = totals.mean()
+    return totals.ravel() > mean + 6 * math.sqrt(mean) + 8
 
 
-def _candidate_links(docs: DataFrame, size: int, alike: Ratio) -> DataFrame:
+def _candidate_links(docs: DataFrame, size: int, alike: Ratio, frequent: np.ndarray) -> DataFrame:
     """Links between documents that share a segment signature, one for each document and signature at most."""
     schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("hub", pa.int64())])
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def links(ids: np.ndarray, hubs: np.ndarray) -> pa.RecordBatch:
         pairs = np.unique(np.stack([ids, hubs], axis=1)[ids != hubs], axis=0)
@@ -179,7 +226,7 @@ def _candidate_links(docs: DataFrame, size: int, alike: Ratio) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [segment_signatures(text_set(t, size), alike) for t in batch.column("text")]
+            found = [segment_signatures(text_set(t, size), alike, shared.value) for t in batch.column("text")]
             keys = np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64)
             ids = np.repeat(batch.column("id").to_numpy(), [len(f) for f in found])
             order = np.lexsort((ids, keys))
@@ -275,11 +322,13 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     """
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     named = source.where("id is not null")
-    profiles = stored(_profiles(source, words), "shingle-profiles")
+    profiled = stored(_profiles(source, words), "shingle-profiles")
+    frequent = frequent_slots(profiled.where("part is not null").select("part", "counts"))
+    profiles = profiled.where("part is null").drop("part", "counts")
     full = profiles.where("n > 0 and id is not null")
     classes = full.groupBy("p", "q", "n").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     first = stored(classes.select("p", "q", "n", "first", (F.col("first") < F.col("last")).alias("many")), "shingle-classes")
-    groups = connected_components(_candidate_links(named, words, alike))
+    groups = connected_components(_candidate_links(named, words, alike, frequent))
     heads = first.groupBy(F.col("first").alias("id")).agg(F.sum("n").alias("n"))
     members = heads.join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id")
     sizes = members.groupBy("group").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).where("rows > 1")

@@ -60,17 +60,19 @@ def test_shingle_hashes():
 
 
 @pytest.mark.parametrize("alike", [(90, 100), (80, 100), (1, 2)])
-def test_similar_sets_share_a_signature(alike):
+@pytest.mark.parametrize("share", [0, 0.1, 0.9])
+def test_similar_sets_share_a_signature(alike, share):
     rnd = np.random.default_rng(3)
+    frequent = rnd.random(similarity.COUNT_SLOTS) < share
     checked = 0
     for _ in range(4000):
         n = int(rnd.integers(1, 90))
-        a = np.unique(rnd.integers(0, 1 << 63, n).astype(np.uint64) * np.uint64(2))
+        a = np.unique(rnd.integers(0, 1 << 63, n).astype(np.uint64))
         b = np.unique(np.concatenate([a[rnd.random(len(a)) > 0.07], rnd.integers(0, 1 << 63, int(n * rnd.random() * 0.2)).astype(np.uint64)]))
         common, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
         if common != union and alike[1] * common >= alike[0] * union:
             checked += 1
-            assert np.intersect1d(segment_signatures(a, alike), segment_signatures(b, alike)).size
+            assert np.intersect1d(segment_signatures(a, alike, frequent), segment_signatures(b, alike, frequent)).size
     assert checked > 100
 
 
