@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,15 @@ IS_LETTER = np.array([48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122 or c >= 1
 IS_SYMBOL = np.array([not IS_LETTER[c] and 32 < c < 127 for c in range(256)])
 
 
+def array_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The arrays of a list column, without copies of their values."""
+    return [
+        part
+        for chunk in column.chunks
+        for part in np.split(chunk.values.to_numpy(), chunk.offsets.to_numpy())[1:-1]
+    ]
+
+
 def feature(hashes: np.ndarray) -> np.ndarray:
     return np.unique(hashes & np.uint64(FEATURES - 1)).astype(np.int32)
 
@@ -63,8 +73,11 @@ def distinct_rows(rows: list[np.ndarray]) -> np.ndarray:
 
 def linked_features(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Features whose share of positive texts differs clearly from the share among all texts."""
-    counts = np.bincount(np.concatenate(rows), minlength=FEATURES)
-    positive = np.bincount(np.concatenate(rows), np.repeat(labels, [len(r) for r in rows]), FEATURES)
+    counts, positive = np.zeros(FEATURES), np.zeros(FEATURES)
+    for row, label in zip(rows, labels, strict=True):
+        # The features of a row are distinct.
+        counts[row] += 1
+        positive[row] += label
     share = labels.mean()
     deviation = np.sqrt(np.maximum(counts * share * (1 - share), 1e-9))
     return np.flatnonzero((counts >= LEAST_TEXTS) & (np.abs(positive - counts * share) >= LEAST_LINK * deviation))
@@ -90,11 +103,10 @@ def train(
         return Model(4.0 * (2 * float(labels[0]) - 1) if len(labels) else 0.0, weights)
     used = linked_features(rows, labels)
     share = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
-    place = np.full(FEATURES, -1)
+    place = np.full(FEATURES, -1, np.int32)
     place[used] = np.arange(len(used))
-    columns = place[np.concatenate(rows)]
-    owners = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[columns >= 0]
-    columns = columns[columns >= 0]
+    kept = [p[p >= 0] for p in (place[r] for r in rows)]
+    columns, owners = np.concatenate(kept), np.repeat(np.arange(len(rows)), [len(k) for k in kept])
     pairs = place[np.array(swaps or [], int).reshape(-1, 2)]
     # An unused feature has weight 0: the last, fixed place.
     pairs[pairs < 0] = len(used)

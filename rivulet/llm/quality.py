@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from rivulet.llm.linear import (
     IS_LETTER,
     IS_SYMBOL,
     Model,
+    array_rows,
     bounded_sample,
     distinct_rows,
     feature,
@@ -161,10 +161,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
             yield pa.RecordBatch.from_arrays([batch.column("label"), *views], names=["label", "content", "metadata"])
 
     sample = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(known.union(others)), "doc_id")
-    found: pd.DataFrame = sample.mapInArrow(run, "label double, content array<int>, metadata array<int>").toPandas()
-    content, metadata = ([np.asarray(r, np.int32) for r in found[view]] for view in ("content", "metadata"))
+    found = sample.mapInArrow(run, "label double, content array<int>, metadata array<int>").toArrow()
+    content, metadata = array_rows(found["content"]), array_rows(found["metadata"])
     kept = distinct_rows(content)
-    return co_train([content[i] for i in kept], [metadata[i] for i in kept], found["label"].to_numpy(float)[kept], rounds)
+    return co_train([content[i] for i in kept], [metadata[i] for i in kept], found["label"].to_numpy()[kept], rounds)
 
 
 def score_quality(docs: DataFrame, views: Views, keep_text: bool = True) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.linear import Model, bounded_sample, distinct_rows, named_features, sigmoid, train, word_features
+from rivulet.llm.linear import Model, array_rows, bounded_sample, distinct_rows, named_features, sigmoid, train, word_features
 from rivulet.sources.tables import read_table
 
 #: Names of groups of people; those of one line can stand in for each other in a sentence.
@@ -64,10 +64,10 @@ def fit_toxicity(
 
     The caller bounds the number of rows: their words, not their texts, are gathered on Spark's driver.
     """
-    known = features_of(labelled.where("label is not null"), text).toPandas()
-    rows = [np.asarray(r, np.int32) for r in known["features"]]
+    known = features_of(labelled.where("label is not null"), text).toArrow()
+    rows = array_rows(known["features"])
     kept = distinct_rows(rows)
-    rows, labels = [rows[i] for i in kept], known["label"].to_numpy(float)[kept]
+    rows, labels = [rows[i] for i in kept], known["label"].to_numpy()[kept]
     return train(rows, labels, identity_swaps(rows, terms), evenness)
 
 
