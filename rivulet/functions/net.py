@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PART = r"^-?[0-9]+$"
+_PART = r"^-?[0-9]+\z"
 
 
 def ip_to_long_unchecked(ip: Column) -> Column:
@@ -27,7 +27,7 @@ def ip_to_long_unchecked(ip: Column) -> Column:
     return F.when(all_numeric, folded)
 
 
-_IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
+_IPV4 = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
 
 
 def ipv4_number(ip: Column) -> Column:

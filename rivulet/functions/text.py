@@ -32,5 +32,5 @@ def register_text_functions(spark: SparkSession) -> None:
 def is_decimal_at_least(text: Column, threshold: int) -> Column:
     """True when ``text`` is a decimal integer >= ``threshold``; false otherwise."""
     return F.coalesce(
-        text.rlike(r"^[+-]?[0-9]+$") & (text.try_cast("double") >= threshold), F.lit(False)
+        text.rlike(r"^[+-]?[0-9]+\z") & (text.try_cast("double") >= threshold), F.lit(False)
     )

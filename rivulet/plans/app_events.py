@@ -52,7 +52,8 @@ def app_events_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def app_action_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events and distinct accounts per action and hour of event time (c_time)."""
-    events = app_events_decode(spark, root).where(F.col("c_time").isNotNull())
+    # Times outside the years 1 to 9999 are no timestamps.
+    events = app_events_decode(spark, root).where(F.col("c_time").between(-62_135_596_800, 253_402_300_799))
     hourly = events.withColumn("window_start", F.window(F.timestamp_seconds("c_time"), "1 hour").start)
     return hourly.groupBy("window_start", "action").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("account_id").alias("accounts")

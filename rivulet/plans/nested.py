@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import json_path
 from rivulet.session import use_utc
-from rivulet.sources.payloads import NESTED_EVENT_SCHEMA, json_object, parse_once
+from rivulet.sources.payloads import json_object, parse_once
 from rivulet.sources.topic import topic_records
 
 TOPIC = "nested_events"
@@ -21,24 +21,48 @@ PATHS = [
     ("arr_0", "arr.0", "string"),
 ]
 
+OBJ_FIELDS = [("time1", "string"), ("str", "string"), ("lg", "bigint")]
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
+
+
+def of_kind(node: Column, kind: str) -> Column:
+    """Whether a variant holds a JSON value of this kind."""
+    return F.schema_of_variant(node).startswith(kind)
+
 
 def decode_nested(records: DataFrame) -> DataFrame:
     """Typed rows with the fixed nested schema; non-objects are dropped.
 
-    A field that is missing, null or does not fit its type is null while the
-    rest of the row is kept (Spark's partial results for ``from_json``).
+    A field that is missing, null or of another JSON type is null while the rest
+    of the row is kept: a number is no text, and a time of day is no timestamp.
     """
-    objects = records.where(json_object(F.col("value")).isNotNull())
-    decoded = objects.select(
+    parsed = parse_once(records.select("partition", "offset", "value"), json_object(F.col("value")), "_j")
+    obj = F.col("_j")
+    day, instant = (json_path(obj, name, "string") for name in ("date", "timestamp"))
+    nested = F.struct(*(json_path(obj, f"obj.{name}", kind).alias(name) for name, kind in OBJ_FIELDS))
+    items = F.try_variant_get(obj, "$.arr", "array<variant>")
+    item = lambda v: F.when(
+        of_kind(v, "OBJECT"), F.struct(json_path(v, "f1", "string").alias("f1"), json_path(v, "f2", "int").alias("f2"))
+    )
+    numbers = lambda node, kind: F.transform_values(
+        F.try_variant_get(node, "$", "map<string,variant>"),
+        lambda _, v: F.when(of_kind(v, "BIGINT"), F.try_variant_get(v, "$", kind)),
+    )
+    outer = F.try_variant_get(obj, "$.mapinmap", "map<string,variant>")
+    return parsed.where(obj.isNotNull()).select(
         "partition",
         "offset",
-        F.from_json(
-            F.col("value").cast("string"),
-            NESTED_EVENT_SCHEMA,
-            {"dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE"},
-        ).alias("_n"),
+        json_path(obj, "id", "bigint").alias("id"),
+        json_path(obj, "name", "string").alias("name"),
+        F.when(day.rlike(ISO_DATE), day).try_cast("date").alias("date"),
+        F.when(of_kind(F.variant_get(obj, "$.obj", "variant"), "OBJECT"), nested).alias("obj"),
+        F.transform(items, item).alias("arr"),
+        json_path(obj, "time", "string").alias("time"),
+        F.when(instant.rlike(ISO_INSTANT), instant).try_cast("timestamp").alias("timestamp"),
+        numbers(F.variant_get(obj, "$.map", "variant"), "bigint").alias("map"),
+        F.transform_values(outer, lambda _, v: numbers(v, "int")).alias("mapinmap"),
     )
-    return decoded.select("partition", "offset", "_n.*")
 
 
 def nested_events_decode(spark: SparkSession, root: str) -> DataFrame:

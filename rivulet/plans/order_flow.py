@@ -74,7 +74,7 @@ def orders_topic_to_minute_partitions(spark: SparkSession, root: str) -> DataFra
 def order_id_key(key_col: str = "key"):
     """The record key as an order id: UTF-8 decimal text, else null."""
     text = utf8_text(key_col)
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text).try_cast("bigint")
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text).try_cast("bigint")
 
 
 def order_info_compacted(spark: SparkSession, root: str) -> DataFrame:

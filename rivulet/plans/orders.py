@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import whole_days_between
@@ -27,6 +27,16 @@ def parse_order_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_status(created: Column, paid: Column, timeout: int) -> Column:
+    """The outcome of an order created and paid at these times, either of which may be null."""
+    return (
+        F.when(paid < created + timeout, PAID)
+        .when(created.isNotNull() & paid.isNotNull(), PAID_LATE)
+        .when(paid.isNotNull(), PAID_WITHOUT_CREATE)
+        .otherwise(TIMEOUT)
+    )
+
+
 def classify_orders(events: DataFrame, timeout_seconds: int = PAY_TIMEOUT_SECONDS) -> DataFrame:
     """Outcome per order from its earliest create and earliest pay.
 
@@ -42,14 +52,7 @@ def classify_orders(events: DataFrame, timeout_seconds: int = PAY_TIMEOUT_SECOND
         F.min(F.when(F.col("event_type") == "create", F.col("time"))).alias("c"),
         F.min(F.when(F.col("event_type") == "pay", F.col("time"))).alias("p"),
     )
-    c, p = F.col("c"), F.col("p")
-    status = (
-        F.when(c.isNotNull() & p.isNotNull() & (p < c + timeout_seconds), PAID)
-        .when(c.isNotNull() & p.isNotNull(), PAID_LATE)
-        .when(p.isNotNull(), PAID_WITHOUT_CREATE)
-        .otherwise(TIMEOUT)
-    )
-    return per_order.select("order_id", status.alias("status"))
+    return per_order.select("order_id", order_status(F.col("c"), F.col("p"), timeout_seconds).alias("status"))
 
 
 def order_pay_timeout(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +66,7 @@ def order_pay_timeout_stream_timers(spark: SparkSession, root: str) -> DataFrame
     Runs the keyed-state stream over the order log (see
     ``rivulet.streaming.order_timeout``) to completion and returns what it
     emitted: ``order_id, status, emitted_at``.  A payment that arrives after
-    its order's timer fired yields ``timeout`` and then ``paid_late``.
+    its order was reported as ``timeout`` corrects it to ``paid_late``.
     """
     from rivulet.streaming.order_timeout import run_order_timeout_stream
 

@@ -9,23 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    IntegerType,
-    LongType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from rivulet.sources.topic import is_utf8
 
 # Number grammars of the space-separated order payloads.
 INTEGER_RE = r"[+-]?[0-9]+"
 DECIMAL_RE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+DOUBLE_RE = DECIMAL_RE + r"(?:[eE][+-]?[0-9]+)?"
 
 
 def _finite(c: Column) -> Column:
@@ -40,7 +30,7 @@ def parse_order_line(value: Column) -> Column:
     product_count a 32-bit integer and one_price a finite decimal number.
     """
     text = value.cast("string")
-    pattern = rf"^({INTEGER_RE}) ({INTEGER_RE}) ({DECIMAL_RE})$"
+    pattern = rf"^({INTEGER_RE}) ({INTEGER_RE}) ({DECIMAL_RE})\z"
     matched = is_utf8(value) & text.rlike(pattern)
     oid = F.when(matched, F.regexp_extract(text, pattern, 1)).try_cast("bigint")
     cnt = F.when(matched, F.regexp_extract(text, pattern, 2)).try_cast("int")
@@ -59,7 +49,7 @@ def parse_goods_line(value: Column) -> Column:
     finite decimal number.
     """
     text = value.cast("string")
-    pattern = rf"^({INTEGER_RE}) ({INTEGER_RE}) ({INTEGER_RE}) ({DECIMAL_RE})$"
+    pattern = rf"^({INTEGER_RE}) ({INTEGER_RE}) ({INTEGER_RE}) ({DOUBLE_RE})\z"
     matched = is_utf8(value) & text.rlike(pattern)
     oid = F.when(matched, F.regexp_extract(text, pattern, 1)).try_cast("bigint")
     gid = F.when(matched, F.regexp_extract(text, pattern, 2)).try_cast("int")
@@ -116,8 +106,8 @@ def parse_order_event_line(line: Column) -> Column:
     oid_text = java_trim(F.get(parts, 0))
     time_text = java_trim(F.get(parts, 3))
     four = F.size(parts) == 4
-    oid = F.when(four & oid_text.rlike(f"^{INTEGER_RE}$"), oid_text).try_cast("bigint")
-    ts = F.when(four & time_text.rlike(f"^{INTEGER_RE}$"), time_text).try_cast("bigint")
+    oid = F.when(four & oid_text.rlike(rf"^{INTEGER_RE}\z"), oid_text).try_cast("bigint")
+    ts = F.when(four & time_text.rlike(rf"^{INTEGER_RE}\z"), time_text).try_cast("bigint")
     valid = F.coalesce(four & oid.isNotNull() & ts.isNotNull(), F.lit(False))
     return F.struct(
         valid.alias("valid"),
@@ -142,8 +132,6 @@ def delimited_lines(lines: DataFrame, schema: str, sep: str = ",", line_col: str
     return lines.select(csv_fields(F.col(line_col), schema, sep).alias("_r")).select("_r.*")
 
 
-
-
 def split_drop_trailing_empty(text: Column) -> Column:
     """Split on commas and drop trailing empty fields, as Java's ``split``.
 
@@ -172,6 +160,9 @@ APP_EVENT_STRING_FIELDS = [
 ]
 
 
+END_MARK = "end of value"
+
+
 def json_object(value: Column) -> Column:
     """The value parsed as a variant when it is valid UTF-8 holding one JSON object.
 
@@ -179,10 +170,13 @@ def json_object(value: Column) -> Column:
     a JSON document that is not an object.
     """
     text = value.cast("string")
-    parsed = F.try_parse_json(text)
+    # The parser stops after the first value.  In a list with an end mark behind
+    # the text, the mark is the second element only if the text is one whole value.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    parsed = F.variant_get(listed, "$[0]", "variant")
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    complete = F.rtrim(F.regexp_replace(text, r"[\t\n\r ]+$", "")).endswith("}")
-    return F.when(is_utf8(value) & is_object & complete, parsed)
+    whole = F.try_variant_get(listed, "$[1]", "string") == END_MARK
+    return F.when(is_utf8(value) & is_object & whole, parsed)
 
 
 def parse_once(df: DataFrame, expr: Column, alias: str) -> DataFrame:
@@ -197,18 +191,12 @@ def parse_once(df: DataFrame, expr: Column, alias: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(alias))
 
 
-
-
-
-
 def variant_string(obj: Column, path: str) -> Column:
     """A string-typed field at ``path``; other JSON types and nulls give null."""
     node = F.variant_get(obj, path, "variant")
     return F.when(F.schema_of_variant(node) == "STRING", F.variant_get(node, "$", "string"))
 
 
-
-
 def decode_app_event(obj: Column) -> Column:
     """Decode a parsed flat app-event object (see ``json_object``) into a typed struct.
 
@@ -222,34 +210,7 @@ def decode_app_event(obj: Column) -> Column:
     c_text = F.when(c_type == "STRING", F.variant_get(c_node, "$", "string"))
     c_time = (
         F.when(c_type == "BIGINT", F.variant_get(c_node, "$", "bigint"))
-        .when(c_text.rlike("^[0-9]+$"), c_text.try_cast("bigint"))
+        .when(c_text.rlike(r"^[0-9]+\z"), c_text.try_cast("bigint"))
     )
     fields = [variant_string(obj, f"$.{f}").alias(f) for f in APP_EVENT_STRING_FIELDS]
     return F.when(obj.isNotNull(), F.struct(*fields, c_time.alias("c_time")))
-
-
-NESTED_EVENT_SCHEMA = StructType(
-    [
-        StructField("id", LongType()),
-        StructField("name", StringType()),
-        StructField("date", DateType()),
-        StructField(
-            "obj",
-            StructType(
-                [
-                    StructField("time1", StringType()),
-                    StructField("str", StringType()),
-                    StructField("lg", LongType()),
-                ]
-            ),
-        ),
-        StructField(
-            "arr",
-            ArrayType(StructType([StructField("f1", StringType()), StructField("f2", IntegerType())])),
-        ),
-        StructField("time", StringType()),
-        StructField("timestamp", TimestampType()),
-        StructField("map", MapType(StringType(), LongType())),
-        StructField("mapinmap", MapType(StringType(), MapType(StringType(), IntegerType()))),
-    ]
-)

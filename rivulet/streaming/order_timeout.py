@@ -1,12 +1,10 @@
 """Order pay timeout on a stream, with event-time timers.
 
-Each order's outcome is emitted when it is decided: a payment that arrives
-before its create's 15-minute timer fires gives ``paid`` (or ``paid_late``
-when it is at or past the timer), and a timer that fires first gives
-``timeout`` (create without pay) or ``paid_without_create`` (pay without
-create).  Every outcome clears the order's state, so state is bounded by the
-orders still open.  A timer fires when the watermark (largest event time
-minus the allowed delay) passes it, not at the end of input.
+State holds two times per order: its earliest create and its earliest payment.
+Once event time is past the payment deadline, the order is reported, and the
+rule of the batch job turns the two times into its status.  The order in which
+events arrive therefore makes no difference.  A time that first becomes known
+after the report corrects it.  Reported orders are forgotten a day later.
 """
 
 from __future__ import annotations
@@ -20,81 +18,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from rivulet.plans.orders import (
-    PAID,
-    PAID_LATE,
-    PAID_WITHOUT_CREATE,
-    PAY_TIMEOUT_SECONDS,
-    TIMEOUT,
-    parse_order_events,
-)
+from rivulet.plans.orders import PAY_TIMEOUT_SECONDS, order_status, parse_order_events
 from rivulet.session import scratch_path, use_utc
 from rivulet.sources.tables import stream_table
 
-OUTPUT_SCHEMA = "order_id LONG, status STRING, emitted_ms LONG"
-STATE_SCHEMA = "create_ms LONG, pay_ms LONG, timer_ms LONG"
+REPORT_SCHEMA = "order_id LONG, created LONG, paid LONG, emitted_ms LONG"
+STATE_SCHEMA = "created LONG, paid LONG, reported BOOLEAN"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TIMEOUT_MS = PAY_TIMEOUT_SECONDS * 1000
+FORGET_MS = 24 * 3600 * 1000
 
 
-class OrderTimeoutProcessor(StatefulProcessor):
-    """Keyed by order id; input rows carry ``event_type`` and ``time_ms``."""
+def earliest(*times: float | None) -> int | None:
+    return min((int(t) for t in times if t is not None and not pd.isna(t)), default=None)
 
-    def __init__(self, timeout_ms: int = PAY_TIMEOUT_SECONDS * 1000) -> None:
-        self.timeout_ms = timeout_ms
+
+class OrderTimes(StatefulProcessor):
+    """Keyed by order id; input rows carry ``created`` or ``paid``, in milliseconds."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.order = handle.getValueState("order", STATE_SCHEMA)
-
-    def _emit(self, order_id: int, outcomes: list[tuple[str, int]]) -> Iterator[pd.DataFrame]:
-        if outcomes:
-            yield pd.DataFrame(
-                {
-                    "order_id": [order_id] * len(outcomes),
-                    "status": [s for s, _ in outcomes],
-                    "emitted_ms": [t for _, t in outcomes],
-                }
-            )
+        self.times = handle.getValueState("times", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
-        # Arrow chunks arrive in no particular order: sort the whole batch.
-        events = pd.concat(list(rows)).sort_values(["time_ms", "event_type"], kind="stable")
-        create = pay = timer = None
-        if self.order.exists():
-            create, pay, timer = self.order.get()
-        outcomes: list[tuple[str, int]] = []
-        for t, kind in zip(events["time_ms"].tolist(), events["event_type"].tolist()):
-            if kind == "create" and create is None:
-                if pay is not None:
-                    outcomes.append((PAID, t))
-                    self.handle.deleteTimer(timer)
-                    create = pay = timer = None
-                else:
-                    create, timer = t, t + self.timeout_ms
-                    self.handle.registerTimer(timer)
-            elif kind == "pay" and pay is None:
-                if create is not None:
-                    outcomes.append((PAID if t < timer else PAID_LATE, t))
-                    self.handle.deleteTimer(timer)
-                    create = pay = timer = None
-                else:
-                    pay, timer = t, t
-                    self.handle.registerTimer(timer)
-        if create is None and pay is None:
-            self.order.clear()
+        old = tuple(self.times.get()) if self.times.exists() else (None, None, False)
+        created, paid, reported = old
+        for batch in rows:
+            created, paid = earliest(created, batch["created"].min()), earliest(paid, batch["paid"].min())
+        if (created, paid) == old[:2]:
+            return
+        self.times.update((created, paid, reported))
+        if reported:
+            yield self.report(key, created, paid, timerValues.getCurrentWatermarkInMs())
         else:
-            self.order.update((create, pay, timer))
-        yield from self._emit(order_id, outcomes)
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer((paid if created is None else created) + TIMEOUT_MS)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        order_id = int(key[0])
-        if not self.order.exists():
+        created, paid, reported = self.times.get()
+        if reported:
+            self.times.clear()
             return
-        create, pay, timer = self.order.get()
-        self.order.clear()
-        status = TIMEOUT if create is not None else PAID_WITHOUT_CREATE
-        yield from self._emit(order_id, [(status, expiredTimerInfo.getExpiryTimeInMs())])
+        at = expiredTimerInfo.getExpiryTimeInMs()
+        self.times.update((created, paid, True))
+        self.handle.registerTimer(at + FORGET_MS)
+        yield self.report(key, created, paid, at)
+
+    def report(self, key, created: int | None, paid: int | None, at: int) -> pd.DataFrame:
+        times = {"created": pd.array([created], "Int64"), "paid": pd.array([paid], "Int64")}
+        return pd.DataFrame({"order_id": [int(key[0])], **times, "emitted_ms": [at]})
 
     def close(self) -> None:
         pass
@@ -108,20 +81,20 @@ def order_timeout_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
         F.col("valid") & F.col("event_type").isin("create", "pay")
     ).select(
         "order_id",
-        "event_type",
-        (F.col("time") * 1000).alias("time_ms"),
+        F.when(F.col("event_type") == "create", F.col("time") * 1000).alias("created"),
+        F.when(F.col("event_type") == "pay", F.col("time") * 1000).alias("paid"),
         F.timestamp_seconds("time").alias("event_time"),
     )
     return (
         events.withWatermark("event_time", delay)
         .groupBy("order_id")
         .transformWithStateInPandas(
-            statefulProcessor=OrderTimeoutProcessor(),
-            outputStructType=OUTPUT_SCHEMA,
+            statefulProcessor=OrderTimes(),
+            outputStructType=REPORT_SCHEMA,
             outputMode="Append",
             timeMode="EventTime",
         )
-        .select("order_id", "status", F.timestamp_millis("emitted_ms").alias("emitted_at"))
+        .select("order_id", order_status(F.col("created"), F.col("paid"), TIMEOUT_MS).alias("status"), F.timestamp_millis("emitted_ms").alias("emitted_at"))
     )
 
 

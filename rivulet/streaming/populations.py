@@ -34,7 +34,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def _rank_key(arrival_us: int, city: str, state: str | None) -> tuple:
     # Larger is better: latest arrival, then smallest city, then smallest state with nulls last.
-    return (arrival_us, tuple(-ord(c) for c in city), state is not None, tuple(-ord(c) for c in state or ""))
+    # The closing 1 puts a name before those that extend it.
+    return (arrival_us, (*(-ord(c) for c in city), 1), state is not None, (*(-ord(c) for c in state or ""), 1))
 
 
 class LatestPlaceProcessor(StatefulProcessor):

@@ -61,14 +61,34 @@ def test_order_timeout_stream_outcomes(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     streamed = run_order_timeout_stream(spark, root)
     batch = {r.order_id: r.status for r in order_pay_timeout(spark, root).collect()}
-    emitted = {}
-    for r in streamed.collect():
-        emitted.setdefault(r.order_id, []).append(r.status)
-    # Every emitted outcome is for an order the batch job knows, and an order
-    # decided once in the stream agrees with the batch classification.
-    assert emitted and set(emitted) <= set(batch)
-    agree = sum(1 for k, v in emitted.items() if len(v) == 1 and v[0] == batch[k])
-    assert agree >= 0.9 * len(emitted)
+    last = {r.order_id: r.status for r in streamed.orderBy("emitted_at").collect()}
+    # Orders whose deadline the log's end has not passed are still open.
+    assert len(last) > 0.5 * len(batch)
+    assert all(batch[order] == status for order, status in last.items())
+
+
+def test_order_timeout_stream_ignores_arrival_order(spark, tmp_path):
+    from rivulet.streaming.order_timeout import order_timeout_stream
+
+    # Made-up lines; each list arrives as a batch of its own.
+    batches = [
+        ["1,pay,t,5000", "2,create,,1000", "3,pay,t,1500", "4,pay,t,1000"],
+        ["1,create,,1000", "2,pay,t,1100", "3,create,,1000", "5,create,,2000"],
+        ["9,create,,9000"],
+        ["5,pay,t,8999", "9,pay,t,9001"],
+        ["8,create,,99000"],
+    ]
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    lines, out = tmp_path / "lines", str(tmp_path / "out")
+    lines.mkdir()
+    for i, batch in enumerate(batches):
+        (lines / f"{i}.txt").write_text("\n".join(batch))
+        stream = spark.readStream.text(str(lines)).withColumnRenamed("value", "line")
+        query = order_timeout_stream(stream, delay="4500 seconds").writeStream.option("checkpointLocation", str(tmp_path / "c"))
+        query.format("parquet").option("path", out).trigger(availableNow=True).start().awaitTermination()
+    got = {r.order_id: r.status for r in spark.read.parquet(out).orderBy("emitted_at").collect()}
+    want = {1: "paid_late", 2: "paid", 3: "paid", 4: "paid_without_create", 5: "paid_late", 9: "paid"}
+    assert got == want
 
 
 def test_goods_lookup_stream_equals_batch_and_rereads_dimension(spark, data_dir):
