@@ -3,25 +3,33 @@
 ``--input`` is a folder of tables (``<name>.parquet``); ``--output`` is the
 folder (or, for ``url-lists``, the catalog table) the job writes.  Batch jobs
 replace their output; stream jobs keep a checkpoint under ``--checkpoint``
-(default: a folder under ``spark.checkpoint.dir``) and resume from it.
+(default: a folder under ``spark.checkpoint.dir`` named for the job and its
+output) and resume from it.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import functions as F
 
 from rivulet.plans.bids import window_top_suppliers
 from rivulet.plans.clicks import hit_url_lists_overwrite
 from rivulet.plans.orders import PAID, order_pay_timeout
-from rivulet.session import build_session, scratch_path
+from rivulet.session import build_session, checkpoint_root
 from rivulet.sinks.tables import overwrite_table
 from rivulet.sources.tables import stream_table
 from rivulet.sources.topic import stream_topic_records
 from rivulet.streaming.jobs import orders_topic_to_table_stream, window_top_suppliers_stream
 
 
+def default_checkpoint(spark, args) -> str:
+    """The same folder whenever the same job writes the same output, so a restart resumes."""
+    output = hashlib.sha256(f"{args.topic}\n{args.output}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{args.job}-{output}"
+
+
 def run_order_timeout(spark, args) -> None:
     """Paid orders to ``<output>/main``, every other outcome to ``<output>/side``."""
     outcomes = order_pay_timeout(spark, args.input).persist()
@@ -32,7 +40,7 @@ def run_order_timeout(spark, args) -> None:
 
 def run_window_top_suppliers(spark, args) -> None:
     if args.stream:
-        checkpoint = args.checkpoint or scratch_path(spark, "top-suppliers")
+        checkpoint = args.checkpoint or default_checkpoint(spark, args)
         query = window_top_suppliers_stream(stream_table(spark, args.input, "bids"), args.output, checkpoint)
         query.awaitTermination()
     else:
@@ -40,9 +48,9 @@ def run_window_top_suppliers(spark, args) -> None:
 
 
 def run_orders_topic_to_table(spark, args) -> None:
-    checkpoint = args.checkpoint or scratch_path(spark, "orders-to-table")
+    checkpoint = args.checkpoint or default_checkpoint(spark, args)
     records = stream_topic_records(spark, args.input, [args.topic])
-    query = orders_topic_to_table_stream(records, args.output, f"{args.output}_rejected", checkpoint)
+    query = orders_topic_to_table_stream(records, args.output, f"{args.output}_rejected", checkpoint, topic=args.topic)
     query.awaitTermination()
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -32,6 +33,15 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
+def batch_log(rows: DataFrame, path: str) -> DataFrame:
+    """All batches of rows like ``rows`` written below ``path``, with their ``batch_id``.
+
+    The schema is given, not read: a log of empty batches only has no files to read it from.
+    """
+    schema = StructType([*rows.schema.fields, StructField("batch_id", IntegerType())])
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
 def commit_ready_partitions(
     spark: SparkSession,
     data_path: str,

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.sinks.tables import append_batch
+from rivulet.sinks.tables import append_batch, batch_log
 
 
 class CachedDimension:
@@ -75,14 +75,13 @@ def incremental_stream(
     batch's recomputed rows after they are written (for example to send
     alerts).  Writes ``<output>/log`` and ``<output>/upserts``.
     """
-    spark: SparkSession = stream.sparkSession
     log_path = f"{output}/log"
     keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare is not None else batch
         append_batch(rows, log_path, batch_id, [partition_col] if partition_col else ())
-        log = spark.read.parquet(log_path)
+        log = batch_log(rows, log_path)
         touched = log.where(F.col("batch_id") == batch_id).select(*keys).distinct()
         upto = log.where(F.col("batch_id") <= batch_id)
         if partition_col:
@@ -92,9 +91,10 @@ def incremental_stream(
             ]
             upto = upto.where(F.col(partition_col).isin(parts))
         affected = upto.join(touched, _null_safe(upto, touched, keys), "left_semi").drop("batch_id")
-        append_batch(recompute(affected), f"{output}/upserts", batch_id)
+        fresh = recompute(affected)
+        append_batch(fresh, f"{output}/upserts", batch_id)
         if side_output is not None:
-            written = spark.read.parquet(f"{output}/upserts").where(F.col("batch_id") == batch_id).drop("batch_id")
+            written = batch_log(fresh, f"{output}/upserts").where(F.col("batch_id") == batch_id).drop("batch_id")
             side_output(written, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

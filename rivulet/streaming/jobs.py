@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.bids import rank_suppliers, supplier_window_sums, timed_bids
 from rivulet.plans.order_flow import minute_partition_rows, parsed_orders
-from rivulet.sinks.tables import append_batch, commit_ready_partitions
+from rivulet.sinks.tables import append_batch, batch_log, commit_ready_partitions
 from rivulet.session import use_utc
+from rivulet.sources.topic import RECORD_ID
 
 ORDER_FLOW = "order_flow"
 
@@ -48,20 +49,20 @@ def orders_topic_to_table_stream(
     table_path: str,
     rejects_path: str,
     checkpoint: str,
-    dedup_delay: str = "1 day",
     roll_every: str = "10 seconds",
+    topic: str = ORDER_FLOW,
 ) -> StreamingQuery:
-    """Append valid order_flow records to a table; rejected ones go aside.
+    """Append the valid order records of a topic to a table; rejected ones go aside.
 
-    Re-delivered copies are dropped with ``dropDuplicatesWithinWatermark`` on
-    the record id, so state holds ids for ``dedup_delay`` only.  The sink is
+    Re-delivered copies are dropped by record id however late they come, and no
+    record is dropped for being late.  State holds the ids, so a large topic
+    wants the RocksDB state store.  The sink is
     a file sink keyed by the checkpoint: after a restart no batch is written
     twice.  Files roll with the trigger interval.
     """
     parsed = parsed_orders(
-        records.where(F.col("topic") == ORDER_FLOW)
-        .withWatermark("timestamp", dedup_delay)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        records.where(F.col("topic") == topic)
+        .dropDuplicates(RECORD_ID)
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +91,6 @@ def orders_to_minute_partitions_stream(
     commits_path: str,
     checkpoint: str,
     delay: str = "1 minute",
-    dedup_delay: str = "1 day",
 ) -> StreamingQuery:
     """Write valid order_flow rows partitioned by (minute, order_id) and commit them.
 
@@ -107,8 +107,7 @@ def orders_to_minute_partitions_stream(
     valid = (
         parsed_orders(
             records.where(F.col("topic") == ORDER_FLOW)
-            .withWatermark("timestamp", dedup_delay)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+            .dropDuplicates(RECORD_ID)
         )
         .where("valid")
     )
@@ -137,7 +136,7 @@ def orders_to_minute_partitions_stream(
         before = watermark_through(batch_id - 1) if batch_id > 0 else None
         if now is None:
             return
-        pending = spark.read.parquet(pending_path).where(F.col("batch_id") <= batch_id)
+        pending = batch_log(rows.select("minute", "order_id"), pending_path).where(F.col("batch_id") <= batch_id)
         if before is not None:
             # Minute labels sort like time: prune to minutes that can have come due.
             pending = pending.where(
@@ -187,8 +186,7 @@ def goods_lookup_stream(
 
     facts = with_goods_fields(
         records.where(F.col("topic") == TOPIC_A)
-        .withWatermark("timestamp", "1 day")
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .dropDuplicates(RECORD_ID)
     ).where("valid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -226,13 +224,12 @@ def decode_topic_stream(
     reject,
     output: str,
     checkpoint: str,
-    dedup_delay: str = "1 day",
 ) -> StreamingQuery:
     """Decode a topic as a stream: typed rows to ``<output>/rows``, the rest aside.
 
     ``decode(batch)`` returns the typed rows and ``reject(batch)`` the
     records that do not parse; each batch logs how many it set aside.
-    Copies of a record are dropped within ``dedup_delay``.  The checkpoint
+    Copies of a record are dropped however late they come.  The checkpoint
     makes a restart resume after the last written batch.
     """
     import logging
@@ -240,8 +237,7 @@ def decode_topic_stream(
     log = logging.getLogger("rivulet.streaming")
     source = (
         records.where(F.col("topic") == topic)
-        .withWatermark("timestamp", dedup_delay)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+        .dropDuplicates(RECORD_ID)
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

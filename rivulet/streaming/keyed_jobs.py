@@ -14,7 +14,7 @@ from rivulet.plans.payments import cumulative_alerts
 from rivulet.session import use_utc
 from rivulet.sinks.tables import append_batch
 from rivulet.sources.payloads import split_user_source, with_goods_fields
-from rivulet.sources.topic import utf8_text
+from rivulet.sources.topic import RECORD_ID, utf8_text
 from rivulet.streaming.incremental import CachedDimension, incremental_stream
 
 
@@ -22,8 +22,8 @@ from rivulet.streaming.incremental import CachedDimension, incremental_stream
 ID_BUCKETS = 256
 
 
-def _distinct_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+def _distinct_records(records: DataFrame) -> DataFrame:
+    return records.dropDuplicates(RECORD_ID)
 
 
 def goods_cumulative_stream(

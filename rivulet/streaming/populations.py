@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from rivulet.operators.ranking import top_n
-from rivulet.sinks.tables import append_batch
+from rivulet.sinks.tables import append_batch, batch_log
 
 DELTA_SCHEMA = "city STRING, state STRING, delta LONG"
 # Hash buckets of states partitioning the delta log.
@@ -114,7 +114,7 @@ def population_stream(moves: DataFrame, output: str, checkpoint: str) -> Streami
         append_batch(bucketed, deltas_path, batch_id, ["state_bucket"])
         # The batch's own deltas are told apart by batch id, so "before" and
         # "after" are different scans and a replayed batch sees the same split.
-        log = spark.read.parquet(deltas_path)
+        log = batch_log(bucketed, deltas_path)
         current = log.where(F.col("batch_id") == batch_id)
         buckets = [r[0] for r in current.select("state_bucket").distinct().collect()]
         log = log.where(F.col("state_bucket").isin(buckets)).drop("state_bucket")

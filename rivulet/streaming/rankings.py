@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.ranking import top_n
-from rivulet.sinks.tables import append_batch
+from rivulet.sinks.tables import append_batch, batch_log
 
 
 # Hash buckets of users partitioning the count log.
@@ -42,7 +42,7 @@ def url_rank_stream(hits: DataFrame, output: str, checkpoint: str, n: int = 2) -
     def write(batch: DataFrame, batch_id: int) -> None:
         bucketed = batch.withColumn("user_bucket", F.pmod(F.xxhash64("user"), F.lit(USER_BUCKETS)))
         append_batch(bucketed, counts_path, batch_id, ["user_bucket"])
-        log = spark.read.parquet(counts_path)
+        log = batch_log(bucketed, counts_path)
         current = log.where(F.col("batch_id") == batch_id)
         # Read only the buckets this batch touched (partition pruning).
         buckets = [r[0] for r in current.select("user_bucket").distinct().collect()]

@@ -409,3 +409,56 @@ def test_order_shipment_join_stream_equals_batch(spark, data_dir):
     q.processAllAvailable()
     q.stop()
     assert _rows(spark.table("order_ship_test")) == _rows(order_shipment_regular_join(spark, root))
+
+
+RECORD_SCHEMA = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestamp_type int"
+
+
+def _record_batches(spark, folder, batches):
+    """A stream of made-up broker records: one file, and so one batch, at a time."""
+    import datetime
+
+    for i, batch in enumerate(batches):
+        rows = [
+            (topic, 0, offset, None, bytearray(value.encode()), datetime.datetime(2024, 3, day), 0)
+            for topic, offset, value, day in batch
+        ]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        yield i, spark.readStream.schema(RECORD_SCHEMA).parquet(folder)
+
+
+def test_order_table_keeps_late_records_and_drops_late_copies(spark, tmp_path):
+    batches = [
+        [("orders", 1, "1 2 3.5", 9), ("order_flow", 7, "7 7 7", 9)],
+        [("orders", 2, "2 2 3.5", 6), ("orders", 3, "bad", 6)],
+        [("orders", 4, "4 2 3.5", 14), ("orders", 1, "1 2 3.5", 9)],
+        [("orders", 2, "2 2 3.5", 6)],
+    ]
+    table, rejected = str(tmp_path / "table"), str(tmp_path / "rejected")
+    for _, records in _record_batches(spark, str(tmp_path / "in"), batches):
+        query = orders_topic_to_table_stream(records, table, rejected, str(tmp_path / "checkpoint"), "0 seconds", "orders")
+        query.processAllAvailable()
+        query.stop()
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [1, 2, 4]
+    assert [r.offset for r in spark.read.parquet(rejected).collect()] == [3]
+
+
+def test_keyed_stream_starts_with_a_batch_of_other_topics(spark, tmp_path):
+    from rivulet.streaming.incremental import current
+    from rivulet.streaming.keyed_jobs import goods_cumulative_stream
+
+    goods = spark.createDataFrame([(5, "tea", 1)], "goods_id int, goods_name string, dt int")
+    batches = [[("order_flow", 1, "1 2 3.5", 5)], [("goods_orders_a", 1, "1 5 2 3.5", 5)]]
+    out = str(tmp_path / "out")
+    for _, records in _record_batches(spark, str(tmp_path / "in"), batches):
+        query = goods_cumulative_stream(records, lambda: goods, out, str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+    assert {r.goods_name for r in current(spark, out, ["id", "goods_id", "goods_name", "day"]).collect()} == {"tea"}
+
+
+def test_a_name_ranks_before_names_that_extend_it():
+    from rivulet.streaming.populations import _rank_key
+
+    assert _rank_key(1, "York", "A") > _rank_key(1, "Yorkton", "A")
+    assert _rank_key(1, "York", "A") > _rank_key(1, "York", "AB") > _rank_key(1, "York", None)
