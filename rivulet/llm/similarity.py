@@ -34,9 +34,12 @@ from rivulet.llm.hashing import scramble, shingles, word_hashes
 from rivulet.session import spread, stored
 from rivulet.sources.tables import read_table
 
-#: A block holds about this many documents and shingles at most.
-BLOCK_ROWS = 256
-BLOCK_SHINGLES = 2_000_000
+#: Groups of up to so many documents and shingles are searched at once.
+GROUP_ROWS = 256
+GROUP_SHINGLES = 2_000_000
+#: Blocks of larger groups. Each block is sent out once for every block it is compared with, so fewer are better.
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 4_000_000
 #: Members of a large group that are compared with all others first.
 HUBS = 8
 #: How much a merged list element costs beside a probe; sets how many lists count as long.
@@ -277,7 +280,7 @@ def _every(count: str) -> Column:
 
 
 def _search_large(texts: DataFrame, size: int, alike: Ratio) -> DataFrame:
-    """Links that connect the similar members of groups with several blocks ``x``.
+    """Links that connect the similar members of large groups, which lie in blocks ``x``.
 
     Every block is first searched for a few hubs.  Then only members outside their
     group's largest component are open questions; packed by ``y``, they are searched for
@@ -333,13 +336,14 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     members = heads.join(groups.select(F.col("node").alias("id"), F.col("component").alias("group")), "id")
     sizes = members.groupBy("group").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).where("rows > 1")
     blocks = F.ceil(F.greatest(F.col("rows") / BLOCK_ROWS, F.col("n") / BLOCK_SHINGLES)).cast("int")
-    placed = members.drop("n").join(sizes.select("group", blocks.alias("blocks")), "group")
+    large = (F.col("rows") > GROUP_ROWS) | (F.col("n") > GROUP_SHINGLES)
+    placed = members.drop("n").join(sizes.select("group", blocks.alias("blocks"), large.alias("large")), "group")
     texts = stored(placed.join(named, "id").withColumn("x", F.pmod(F.xxhash64("id"), "blocks").cast("int")), "similar-candidates")
-    small = texts.where("blocks = 1").withColumns({"y": F.lit(0), "query": F.lit(True)})
+    small = texts.where("not large").withColumns({"y": F.lit(0), "query": F.lit(True)})
     links = stored(_search(small, words, alike), "similar-links")
-    large = texts.where("blocks > 1")
-    if not large.isEmpty():
-        links = links.union(_search_large(large, words, alike))
+    rest = texts.where("large")
+    if not rest.isEmpty():
+        links = links.union(_search_large(rest, words, alike))
     copies = full.join(first.where("many"), ["p", "q", "n"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     components = connected_components(links.union(copies))
     return (

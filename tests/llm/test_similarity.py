@@ -84,8 +84,9 @@ def test_block_search_connects_all_similar_sets(alike):
     assert got == {i: c for i, (_, c) in plain_components(texts, 3, alike).items()}
 
 
-@pytest.mark.parametrize("block_rows", [256, 4])
-def test_equals_comparing_all_pairs(spark, monkeypatch, block_rows):
+@pytest.mark.parametrize(("group_rows", "block_rows"), [(256, 1024), (2, 1024), (4, 4)])
+def test_equals_comparing_all_pairs(spark, monkeypatch, group_rows, block_rows):
+    monkeypatch.setattr(similarity, "GROUP_ROWS", group_rows)
     monkeypatch.setattr(similarity, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(similarity, "HUBS", 2)
     texts = copies(random.Random(2), 300, 80, 0.01)
