@@ -30,6 +30,18 @@ SKIP_PAST_LAST = "skip_past_last"
 SKIP_TO_FIRST = "skip_to_first"
 SKIP_TO_LAST = "skip_to_last"
 
+#: Buckets span at least so many match limits, so few rows lie in a halo however many buckets are asked for.
+MIN_BUCKET_LIMITS = 8
+
+
+def spaced(bounds: list[float], gap: float) -> list[float]:
+    """The bounds in order, without those closer than ``gap`` to the one kept before."""
+    kept: list[float] = []
+    for bound in sorted(bounds):
+        if not kept or bound - kept[-1] >= gap:
+            kept.append(bound)
+    return kept
+
 
 def _with_buckets(
     df: DataFrame,
@@ -44,8 +56,8 @@ def _with_buckets(
     ``t`` to the one holding ``t + within``, so each bucket also sees the
     ``within`` before its start.  Buckets are fixed ``bucket_seconds`` ranges
     or, by default, ranges cut at approximate quantiles of the time column
-    (``buckets`` of them, default the shuffle partition count), so each holds
-    about the same share of all rows and a hot key is spread over many.
+    (``buckets`` of them at most, default the shuffle partition count), so each
+    holds about the same share of all rows and a hot key is spread over many.
     """
     t = F.unix_micros(F.col(time_col))
     reach = t + within_seconds * 1_000_000
@@ -61,7 +73,7 @@ def _with_buckets(
         probabilities = [i / n for i in range(1, n)]
         times = df.select(t.alias("_q"))
         bounds = times.approxQuantile("_q", probabilities, 1.0 / (4 * n)) if n > 1 else []
-        splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+        splits = [float("-inf"), *spaced(bounds, MIN_BUCKET_LIMITS * within_seconds * 1e6), float("inf")]
         timed = df.withColumn("_tq", t.cast("double")).withColumn("_rq", reach.cast("double"))
         tagged = Bucketizer(
             splitsArray=[splits, splits], inputCols=["_tq", "_rq"], outputCols=["_hq", "_lq"]

@@ -157,3 +157,10 @@ def test_tick_jobs_equal_brute_force_on_table(spark, data_dir):
                  for r in ticks.price_match_skip_past_last(spark, root).collect())
     exp = sorted((s, i, round(a, 6), st, l, e) for s, i, a, st, l, e in brute.skip_runs(raw))
     assert got == exp
+
+
+def test_many_buckets_copy_few_rows(spark):
+    from rivulet.operators.patterns import _with_buckets
+
+    rows = [(i, "A", 11, None, BASE + dt.timedelta(seconds=30 * i)) for i in range(4000)]
+    assert _with_buckets(_ticks(spark, rows), "rowtime", 120, None, 2000).count() < 1.3 * len(rows)
