@@ -13,28 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when a row count proves it small.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "inner",
-    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join facts to a dimension, broadcasting it only behind a size check.
-
-    The dimension is counted first (a scan of the small side only).  Under the
-    limit it is broadcast, so the large side is never shuffled and a hot fact
-    key costs nothing extra; over the limit the join is left to the planner,
-    where adaptive execution splits skewed partitions.
-    """
-    if dimension.count() <= broadcast_row_limit:
-        dimension = F.broadcast(dimension)
-    return facts.join(dimension, on, how)
-
 
 def window_join(
     left: DataFrame,
@@ -119,12 +97,12 @@ def asof_join(
     1. Facts and versions are unioned and windowed by ``(key, time bucket)``;
        within a bucket each fact takes the last version seen so far, carried
        as one struct so a null field never inherits an older value.
-    2. For facts whose bucket holds no earlier version, the last version of
-       each earlier bucket is found from a per-``(key, bucket)`` summary -
-       at most one row per key and bucket - and joined back.
+    2. Facts whose bucket holds no earlier version take the last version of an
+       earlier bucket.  These are gathered from the versions alone, as one
+       list per key with at most one entry per bucket, and joined by key.
 
-    Both windows see bounded partitions: rows of one key in one bucket, and
-    buckets of one key.  By default buckets are quantile ranges of time over
+    So the facts are computed once, and a task sees the rows of one key in one
+    bucket, or the buckets of one key.  By default buckets are quantile ranges of time over
     facts and versions together (``buckets`` of them, default the shuffle
     partition count), so each holds about the same share of all rows and a
     hot key is spread over many; ``bucket_seconds`` picks fixed-width
@@ -169,20 +147,14 @@ def asof_join(
     w_in = Window.partitionBy("_k", "_b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    w_all = Window.partitionBy("_k", "_b")
-    within = both.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in)).withColumn(
-        "_bucket_last", F.last("_v", ignorenulls=True).over(
-            w_all.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        )
-    )
-    summary = within.groupBy("_k", "_b").agg(F.first("_bucket_last").alias("_bucket_last"))
-    w_prev = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(
-        "_k", "_b", F.last("_bucket_last", ignorenulls=True).over(w_prev).alias("_prev")
+    fact_rows = both.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
+    bucket_last = (
+        both.where(F.col("_kind") == 0).groupBy("_k", "_b").agg(F.max_by("_v", F.struct(*order)).alias("_v"))
     )
-    fact_rows = within.where(F.col("_kind") == 1)
-    joined = fact_rows.join(carried, ["_k", "_b"], "left")
-    chosen = F.coalesce(F.col("_in"), F.col("_prev"))
+    history = bucket_last.groupBy("_k").agg(F.collect_list(F.struct("_b", "_v")).alias("_history"))
+    joined = fact_rows.join(history, "_k", "left")
+    earlier = F.array_max(F.filter("_history", lambda past: past["_b"] < F.col("_b")))
+    chosen = F.coalesce(F.col("_in"), earlier["_v"])
     live = chosen.isNotNull() & ~chosen["_deleted"]
     return joined.select(
         *[F.col(c) for c in fact_cols],
@@ -212,7 +184,7 @@ def range_lookup(
     filtered with ``between``: no nested-loop join.  For 32-bit points and
     16-bit buckets the exploded table has at most ``65,536 + ranges`` rows
     (disjoint ranges share at most their edge buckets), a bound independent
-    of the facts, so it is broadcast behind ``join_dimension``'s size check.
+    of the facts; Spark broadcasts it when its bytes allow.
     """
     shift = bucket_bits
     exploded = ranges.select(
@@ -227,5 +199,4 @@ def range_lookup(
     cond = (probe["_bucket"] == exploded["_bucket"]) & probe["_pt"].between(
         exploded["_rs"], exploded["_re"]
     )
-    joined = join_dimension(probe, exploded, cond, "left")
-    return joined.drop("_pt", "_bucket", "_rs", "_re")
+    return probe.join(exploded, cond, "left").drop("_pt", "_bucket", "_rs", "_re")

@@ -9,7 +9,7 @@ from rivulet.functions.hashing import java_string_hash, partition_for_hash
 from rivulet.functions.json import top_level_keys
 from rivulet.session import use_utc
 from rivulet.sources.payloads import decode_app_event, json_object, parse_once
-from rivulet.sources.topic import topic_records
+from rivulet.sources.topic import distinct_records, topic_records
 
 TOPIC = "app_events"
 OUTPUT_PARTITIONS = 6
@@ -51,9 +51,15 @@ def app_events_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_action_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Events and distinct accounts per action and hour of event time (c_time)."""
+    """Events and distinct accounts per action and hour of event time (c_time).
+
+    Copies of a record are collapsed after decoding, when only the counted fields are left to shuffle.
+    """
+    use_utc(spark)
+    decoded = decode_app_events(topic_records(spark, root, [TOPIC], distinct=False, columns=["value"]))
     # Times outside the years 1 to 9999 are no timestamps.
-    events = app_events_decode(spark, root).where(F.col("c_time").between(-62_135_596_800, 253_402_300_799))
+    timed = decoded.where(F.col("c_time").between(-62_135_596_800, 253_402_300_799))
+    events = distinct_records(timed.select("partition", "offset", "action", "account_id", "c_time"))
     hourly = events.withColumn("window_start", F.window(F.timestamp_seconds("c_time"), "1 hour").start)
     return hourly.groupBy("window_start", "action").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("account_id").alias("accounts")

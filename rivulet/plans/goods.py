@@ -2,8 +2,8 @@
 
 ``goods_orders_a`` and ``goods_orders_b`` carry ``id goods_id goods_count
 price_total`` text.  The goods dimension has one row per ``(goods_id, dt)``
-snapshot, ``dt = 1`` being current; it is small and of fixed size, so joins
-to it broadcast it behind a row-count check.
+snapshot, ``dt = 1`` being current; Spark broadcasts it as long as its bytes
+stay below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import join_dimension
 from rivulet.operators.ranking import top_n
 from rivulet.operators.windows import cumulative_windows
 from rivulet.plans.common import table
 from rivulet.session import use_utc
 from rivulet.sources.payloads import with_goods_fields
-from rivulet.sources.topic import topic_records
+from rivulet.sources.topic import distinct_records, topic_records
 
 TOPIC_A = "goods_orders_a"
 TOPIC_B = "goods_orders_b"
@@ -26,9 +25,13 @@ GOODS_COLUMNS = ["id", "goods_id", "goods_count", "price_total"]
 
 
 def goods_facts(spark: SparkSession, root: str, topics: list[str]) -> DataFrame:
-    """Distinct, valid goods-order records of ``topics``."""
-    records = topic_records(spark, root, topics, columns=["timestamp", "value"])
-    return with_goods_fields(records).where("valid").drop("valid", "value")
+    """Distinct, valid goods-order records of ``topics``.
+
+    Copies are collapsed after parsing, so only parsed fields are shuffled and
+    filters on them run before the shuffle.
+    """
+    records = topic_records(spark, root, topics, distinct=False, columns=["timestamp", "value"])
+    return distinct_records(with_goods_fields(records).where("valid").drop("valid", "value"))
 
 
 def current_goods(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +59,7 @@ def large_goods_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_with_goods(facts: DataFrame, goods: DataFrame) -> DataFrame:
     """Inner join on goods_id: one row per (fact, goods row), facts without a match dropped."""
-    return join_dimension(facts, goods, ["goods_id"], "inner")
+    return facts.join(goods, "goods_id")
 
 
 def goods_orders_snapshot_join(spark: SparkSession, root: str) -> DataFrame:

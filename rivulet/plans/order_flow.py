@@ -15,7 +15,7 @@ from rivulet.operators.joins import asof_join
 from rivulet.operators.ranking import keep_last
 from rivulet.session import use_utc
 from rivulet.sources.payloads import split_user_source, with_order_fields
-from rivulet.sources.topic import compact_upsert_log, topic_records, utf8_text
+from rivulet.sources.topic import compact_upsert_log, distinct_records, topic_records, utf8_text
 
 ORDER_FLOW = "order_flow"
 ORDER_INFO = "order_info"
@@ -27,11 +27,13 @@ def parsed_orders(records: DataFrame) -> DataFrame:
 
 
 def valid_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct, valid order_flow records with their broker time."""
-    records = topic_records(spark, root, [ORDER_FLOW], columns=["timestamp", "value"])
-    return parsed_orders(records).where("valid").select(
-        "partition", "offset", "timestamp", "id", "product_count", "one_price"
-    )
+    """Distinct, valid order_flow records with their broker time.
+
+    Copies are collapsed after parsing, so only parsed fields are shuffled.
+    """
+    records = topic_records(spark, root, [ORDER_FLOW], distinct=False, columns=["timestamp", "value"])
+    valid = parsed_orders(records).where("valid")
+    return distinct_records(valid.select("partition", "offset", "timestamp", "id", "product_count", "one_price"))
 
 
 def rejected_orders(records: DataFrame) -> DataFrame:
