@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from rivulet.plans.bids import window_top_suppliers
 from rivulet.plans.clicks import hit_url_lists_overwrite
-from rivulet.plans.orders import PAID, order_pay_timeout
+from rivulet.plans.orders import PAID, order_pay_timeout, rejected_order_lines
 from rivulet.session import build_session, checkpoint_root
 from rivulet.sinks.tables import overwrite_table
-from rivulet.sources.tables import stream_table
+from rivulet.sources.tables import read_table, stream_table
 from rivulet.sources.topic import stream_topic_records
 from rivulet.streaming.jobs import orders_topic_to_table_stream, window_top_suppliers_stream
+from rivulet.streaming.order_timeout import order_timeout_outputs_stream
 
 
 def default_checkpoint(spark, args) -> str:
@@ -31,11 +32,17 @@ def default_checkpoint(spark, args) -> str:
 
 
 def run_order_timeout(spark, args) -> None:
-    """Paid orders to ``<output>/main``, every other outcome to ``<output>/side``."""
+    """Paid orders to ``<output>/main``, other outcomes to ``<output>/side``, malformed lines to ``<output>/rejected``."""
+    if args.stream:
+        checkpoint = args.checkpoint or default_checkpoint(spark, args)
+        for query in order_timeout_outputs_stream(stream_table(spark, args.input, "order_log"), args.output, checkpoint):
+            query.awaitTermination()
+        return
     outcomes = order_pay_timeout(spark, args.input).persist()
     outcomes.where(F.col("status") == PAID).write.mode("overwrite").parquet(f"{args.output}/main")
     outcomes.where(F.col("status") != PAID).write.mode("overwrite").parquet(f"{args.output}/side")
     outcomes.unpersist()
+    rejected_order_lines(read_table(spark, args.input, "order_log")).write.mode("overwrite").parquet(f"{args.output}/rejected")
 
 
 def run_window_top_suppliers(spark, args) -> None:

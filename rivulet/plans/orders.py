@@ -27,6 +27,11 @@ def parse_order_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejected_order_lines(lines: DataFrame) -> DataFrame:
+    """Order log lines that do not parse: column ``line``."""
+    return parse_order_events(lines).where(~F.col("valid")).select("line")
+
+
 def order_status(created: Column, paid: Column, timeout: int) -> Column:
     """The outcome of an order created and paid at these times, either of which may be null."""
     return (

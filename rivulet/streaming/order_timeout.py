@@ -16,10 +16,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from rivulet.plans.orders import PAY_TIMEOUT_SECONDS, order_status, parse_order_events
+from rivulet.plans.orders import PAID, PAY_TIMEOUT_SECONDS, order_status, parse_order_events, rejected_order_lines
 from rivulet.session import scratch_path, use_utc
+from rivulet.sinks.tables import append_batch
 from rivulet.sources.tables import stream_table
 
 REPORT_SCHEMA = "order_id LONG, created LONG, paid LONG, emitted_ms LONG"
@@ -98,6 +100,26 @@ def order_timeout_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
     )
 
 
+def order_timeout_outputs_stream(lines: DataFrame, output: str, checkpoint: str) -> list[StreamingQuery]:
+    """Two queries that sort the order log into ``<output>/main``, ``side`` and ``rejected``.
+
+    Paid orders go to ``main`` and other outcomes to ``side``; lines that do not
+    parse go to ``rejected``.  Both resume from their folder below ``checkpoint``.
+    """
+    spark = use_utc(lines.sparkSession)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        append_batch(batch.where(F.col("status") == PAID), f"{output}/main", batch_id)
+        append_batch(batch.where(F.col("status") != PAID), f"{output}/side", batch_id)
+        batch.unpersist()
+
+    outcomes = order_timeout_stream(lines).writeStream.option("checkpointLocation", f"{checkpoint}/outcomes")
+    rejected = rejected_order_lines(lines).writeStream.option("checkpointLocation", f"{checkpoint}/rejected")
+    return [outcomes.foreachBatch(write).start(), rejected.format("parquet").option("path", f"{output}/rejected").start()]
+
+
 def run_order_timeout_stream(
     spark: SparkSession, root: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,9 @@ by price (descending, nulls last), then supplier, item and bid-time text.  An
 event-time timer at the window's end emits the window's ranking once the
 watermark passes it and clears the state, so state is ``n`` rows per open
 window whatever the bid volume.
+
+Bids are cut down to the best of each window where they are read, so the task
+that keeps a busy window receives a few bids from each of the others.
 """
 
 from __future__ import annotations
@@ -27,11 +30,21 @@ OUTPUT_SCHEMA = (
 )
 STATE_SCHEMA = "best STRING, window_end_ms LONG"
 WINDOW_MS = 10 * 60 * 1000
+BID_COLUMNS = ["window_start_ms", "bid_time_us", "price", "item", "supplier_id", "bidtime"]
+
+
+def best_bids(bids: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` best bids of each window, best first."""
+    named = bids.sort_values(["supplier_id", "item", "bidtime"], na_position="first")
+    ranked = named.sort_values("price", ascending=False, na_position="last", kind="stable")
+    return ranked.groupby("window_start_ms").head(n)
 
 
-def _order_key(bid: dict) -> tuple:
-    price = bid["price"]
-    return (price is None, -(price or 0.0), bid["supplier_id"], bid["item"], bid["bidtime"])
+def contenders(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
+    """The bids of each batch that can still win, and its newest one, which carries the watermark."""
+    for bids in batches:
+        if len(bids):
+            yield bids.loc[best_bids(bids, n).index.union([bids["bid_time_us"].idxmax()])]
 
 
 class TopBidsProcessor(StatefulProcessor):
@@ -44,25 +57,15 @@ class TopBidsProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         window_start = int(key[0])
-        best, window_end = ([], None)
+        held, window_end = [], None
         if self.state.exists():
             stored, window_end = self.state.get()
-            best = json.loads(stored)
-        for batch in rows:
-            for rec in batch.to_dict("records"):
-                price = rec["price"]
-                best.append({
-                    "bid_time_us": int(rec["bid_time_us"]),
-                    "price": None if pd.isna(price) else float(price),
-                    "item": rec["item"],
-                    "supplier_id": rec["supplier_id"],
-                    "bidtime": rec["bidtime"],
-                })
-            best = sorted(best, key=_order_key)[: self.n]
+            held = [pd.DataFrame(json.loads(stored))]
+        best = best_bids(pd.concat([*held, *(batch[BID_COLUMNS] for batch in rows)]), self.n)
         if window_end is None:
             window_end = window_start + WINDOW_MS
             self.handle.registerTimer(window_end)
-        self.state.update((json.dumps(best), window_end))
+        self.state.update((json.dumps(best.to_dict("records")), window_end))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -94,8 +97,7 @@ def top_bids_stream(bids: DataFrame, delay: str = "1 minute", n: int = 2) -> Dat
     CSV topic with ``rivulet.sources.payloads.csv_fields``).
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    timed = timed_bids(bids).withWatermark("bid_time", delay)
-    keyed = timed.select(
+    keyed = timed_bids(bids).select(
         F.unix_millis(F.window("bid_time", WINDOW).start).alias("window_start_ms"),
         F.unix_micros("bid_time").alias("bid_time_us"),
         "bid_time",
@@ -104,7 +106,8 @@ def top_bids_stream(bids: DataFrame, delay: str = "1 minute", n: int = 2) -> Dat
         "supplier_id",
         "bidtime",
     )
-    ranked = keyed.groupBy("window_start_ms").transformWithStateInPandas(
+    few = keyed.mapInPandas(lambda batches: contenders(batches, n), keyed.schema).withWatermark("bid_time", delay)
+    ranked = few.groupBy("window_start_ms").transformWithStateInPandas(
         statefulProcessor=TopBidsProcessor(n),
         outputStructType=OUTPUT_SCHEMA,
         outputMode="Append",

@@ -462,3 +462,36 @@ def test_a_name_ranks_before_names_that_extend_it():
 
     assert _rank_key(1, "York", "A") > _rank_key(1, "Yorkton", "A")
     assert _rank_key(1, "York", "A") > _rank_key(1, "York", "AB") > _rank_key(1, "York", None)
+
+
+def test_best_bids_order_ties_and_nulls():
+    import pandas as pd
+
+    from rivulet.streaming.top_bids import BID_COLUMNS, best_bids, contenders
+
+    bids = pd.DataFrame(
+        [(0, 1, 5.0, "b", "s2", "t"), (0, 2, 5.0, "a", "s2", "t"), (0, 3, 5.0, "z", None, "t"), (0, 9, None, "a", "s1", "t"), (7, 4, None, "a", "s1", "t")],
+        columns=BID_COLUMNS,
+    )
+    assert best_bids(bids, 2)["bid_time_us"].tolist() == [3, 2, 4]
+    (kept,) = contenders(iter([bids]), 2)
+    assert sorted(kept["bid_time_us"]) == [2, 3, 4, 9]
+
+
+def test_order_timeout_outputs_resume(spark, tmp_path):
+    from rivulet.streaming.order_timeout import order_timeout_outputs_stream
+
+    # Made-up lines; each list arrives in a run of its own.
+    batches = [["1,create,,1000", "1,pay,t,1100", "2,create,,1000", "not an order"], ["3,create,,99000"], ["also not"]]
+    lines, out = tmp_path / "lines", str(tmp_path / "out")
+    lines.mkdir()
+    for i, batch in enumerate(batches):
+        (lines / f"{i}.txt").write_text("\n".join(batch))
+        stream = spark.readStream.text(str(lines)).withColumnRenamed("value", "line")
+        for query in order_timeout_outputs_stream(stream, out, str(tmp_path / "checkpoint")):
+            query.processAllAvailable()
+            query.stop()
+    found = {name: spark.read.parquet(f"{out}/{name}").collect() for name in ("main", "side", "rejected")}
+    assert [r.order_id for r in found["main"]] == [1]
+    assert [(r.order_id, r.status) for r in found["side"]] == [(2, "timeout")]
+    assert sorted(r.line for r in found["rejected"]) == ["also not", "not an order"]
