@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-SUCCESS_MARKER = "_SUCCESS"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def overwrite_table(df: DataFrame, table_name: str) -> None:
@@ -55,8 +55,7 @@ def commit_ready_partitions(
     ``partitions`` has the partition columns, ``commit_at`` (when a partition
     is complete) and the current watermark.  Ready partitions are appended
     to the commit log (one row per partition and batch, written in parallel by
-    the executors) - the catalog entry and success marker of a partitioned
-    table.  Readers take a partition as published once it is in the log.
+    the executors).
     """
     ready = partitions.where(F.col("commit_at") <= F.col(watermark_col))
     ready.withColumn("committed_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -64,4 +63,21 @@ def commit_ready_partitions(
     )
 
 
+def publish_partitions(rows: DataFrame, table_name: str, partition_by: Sequence[str]) -> None:
+    """Put whole partitions into a catalog table, replacing those of the same values.
 
+    ``rows`` ends with the partition columns.  Other partitions stay as they are, so a
+    repeated call changes nothing.  Spark adds the catalog entries, and the
+    table's success file once all are written.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table_name):
+        rows.write.partitionBy(*partition_by).saveAsTable(table_name)
+        return
+    # Inserting into a catalog table takes the mode from the session only.
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        rows.write.insertInto(table_name, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.bids import rank_suppliers, supplier_window_sums, timed_bids
 from rivulet.plans.order_flow import minute_partition_rows, parsed_orders
-from rivulet.sinks.tables import append_batch, batch_log, commit_ready_partitions
+from rivulet.sinks.tables import append_batch, batch_log, commit_ready_partitions, publish_partitions
 from rivulet.session import use_utc
 from rivulet.sources.topic import RECORD_ID
 
@@ -91,9 +91,14 @@ def orders_to_minute_partitions_stream(
     commits_path: str,
     checkpoint: str,
     delay: str = "1 minute",
+    published: str | None = None,
 ) -> StreamingQuery:
     """Write valid order_flow rows partitioned by (minute, order_id) and commit them.
 
+    Committed partitions also go to the catalog table ``published``, if one is
+    named, which therefore holds finished partitions only.  A late row
+    publishes its partition again, with all rows so far.
+
     A partition is committed once the watermark (largest broker time seen
     minus ``delay``) passes its minute start plus one minute.  The largest
     event time seen is kept in a progress log beside the commit log, so it
@@ -149,6 +154,10 @@ def orders_to_minute_partitions_stream(
         commit_ready_partitions(
             spark, table_path, commits_path, batch_id, ready.withColumn("watermark", F.lit(now)), "watermark"
         )
+        if published:
+            so_far = batch_log(rows, table_path).where(F.col("batch_id") <= batch_id)
+            finished = so_far.join(ready, ["minute", "order_id"], "left_semi").select(rows.columns)
+            publish_partitions(finished, published, ["minute", "order_id"])
 
     return (
         valid.writeStream.option("checkpointLocation", checkpoint)

@@ -72,7 +72,7 @@ def test_minute_partition_stream_commits_ready_partitions(spark, data_dir):
     log.where(F.col("offset") % 3 != 0).write.parquet(f"{folder}/in/b")
     stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
     q = orders_to_minute_partitions_stream(
-        stream.where(F.col("topic") == "order_flow"), f"{folder}/t", f"{folder}/commits", f"{folder}/ckpt"
+        stream.where(F.col("topic") == "order_flow"), f"{folder}/t", f"{folder}/commits", f"{folder}/ckpt", published="finished_orders"
     )
     q.processAllAvailable()
     q.stop()
@@ -87,3 +87,8 @@ def test_minute_partition_stream_commits_ready_partitions(spark, data_dir):
         F.to_timestamp("minute", "yyyy-MM-dd_HH:mm") + F.expr("INTERVAL 1 MINUTE") <= F.lit(final_wm)
     )
     assert sorted(map(tuple, commits.select("minute", "order_id").collect())) == sorted(map(tuple, due.collect()))
+    # The catalog lists exactly the finished partitions, each with all its rows.
+    assert spark.sql("SHOW PARTITIONS finished_orders").count() == commits.count()
+    finished = expected.join(due, ["minute", "order_id"]).select(expected.columns)
+    assert sorted(map(tuple, spark.table("finished_orders").collect())) == sorted(map(tuple, finished.collect()))
+    spark.sql("DROP TABLE finished_orders")

@@ -114,18 +114,19 @@ def test_goods_lookup_stream_equals_batch_and_rereads_dimension(spark, data_dir)
     assert messages.count() == got.count()
 
 
-def test_hit_window_counts_stream_runs(spark, data_dir):
+def test_hit_window_counts_stream_counts_closed_windows(spark, tmp_path):
     from rivulet.streaming.jobs import hit_window_counts_stream
 
-    root = os.path.join(data_dir, "sf0.001")
+    hits = [("A", 1000), ("A", 9999), ("A", 10000), ("B", 2000), ("B", 60000)]
+    spark.createDataFrame(hits, "user string, timestamp long").write.parquet(str(tmp_path / "in"))
     q = (
-        hit_window_counts_stream(stream_table(spark, root, "web_hits"))
+        hit_window_counts_stream(spark.readStream.schema("user string, timestamp long").parquet(str(tmp_path / "in")))
         .writeStream.format("memory").queryName("hit_counts_test").outputMode("append").start()
     )
     q.processAllAvailable()
     q.stop()
-    rows = spark.table("hit_counts_test").collect()
-    assert all(r.clicks > 0 for r in rows)
+    got = {(r.user, r.window_start.second, r.clicks) for r in spark.table("hit_counts_test").collect()}
+    assert got == {("A", 0, 2), ("A", 10, 1), ("B", 0, 1)}
 
 
 def test_running_total_stream_keeps_totals_across_batches(spark):
