@@ -4,9 +4,12 @@ Instead of every suffix of every text, only those that start near a minimiser ar
 kept: of each run of neighbouring word sequences, the one whose hash is smallest.
 The choice depends on the words alone, so two copies of a passage keep the same
 suffixes wherever they stand.  The suffixes are sorted by their first words, and
-neighbours that agree there mark a repeat.  A suffix may start at the minimiser or a little
-before it, so a match reaches to both sides, and overlapping matches in a document join
-to the whole passage.
+neighbours that agree there mark a repeat.
+
+Such a match is then extended to the left and to the right.  Every run of words that is as long
+as a passage must be and holds a matching suffix is hashed whole, and these hashes are sorted and
+compared in the same way.  The runs that another document has too join to passages
+that end at the very word where the documents part.
 
 Sorting happens twice: within each batch of documents, and then across all of them.  A
 batch sends on only one suffix of each kind, so a passage that a third of all documents share
@@ -15,7 +18,7 @@ is not gathered in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -29,6 +32,8 @@ from rivulet.sources.tables import read_table
 
 #: Every shared passage of so many words is found.
 LEAST_WORDS = 50
+#: About so many word sequences are sorted at a time within a batch of documents.
+SORTED_ROWS = 1 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -87,71 +92,124 @@ def shared_by_neighbours(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
     return np.repeat(differs, np.diff(starts, append=len(keys))), starts
 
 
-def merged(starts: np.ndarray, size: int) -> list[dict[str, int]]:
-    """Word ranges covered by runs of ``size`` words at sorted ``starts``."""
-    breaks = np.flatnonzero(np.diff(starts) > size)
-    begins, ends = starts[np.r_[0, breaks + 1]], starts[np.r_[breaks, -1]] + size
-    return [{"begin": int(b), "end": int(e)} for b, e in zip(begins, ends, strict=True)]
+def neighbour_runs(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Id, first and last start of each run of neighbouring starts in a document."""
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
+    breaks = np.flatnonzero((ids[1:] != ids[:-1]) | (starts[1:] - starts[:-1] > 1)) + 1
+    first, last = np.append(0, breaks)[: len(ids)], np.append(breaks, len(ids))[: len(ids)] - 1
+    return ids[first], starts[first], starts[last]
 
 
-def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Word ranges of each document that another document repeats: ``id`` and ``spans``.
+def around(first: np.ndarray, last: np.ndarray, before: int, count: int) -> np.ndarray:
+    """Numbers below ``count`` that lie in a range from ``first - before`` to ``last``."""
+    edges = np.zeros(count + 1, int)
+    np.add.at(edges, np.clip(first - before, 0, count), 1)
+    np.add.at(edges, np.clip(last + 1, 0, count), -1)
+    return np.flatnonzero(np.cumsum(edges[:-1]))
 
-    Every passage of at least ``least_words`` words that occurs in two documents is
-    found in both, whatever surrounds it; nothing shorter than four fifths of that is reported.
-    A passage's ends may be cut by up to a fifth of ``least_words``.  Words are separated by white space, and
-    A-Z equal a-z.  Documents without repeats, with null or short texts or a null id are
-    left out; rows with the same integer id count as one document.
+
+def merged(first: np.ndarray, last: np.ndarray, size: int) -> list[dict[str, int]]:
+    """Word ranges covered by runs of ``size`` words that start from ``first`` to ``last``."""
+    order = np.argsort(first, kind="stable")
+    begins, ends = first[order], np.maximum.accumulate(last[order] + size)
+    breaks = np.flatnonzero(begins[1:] > ends[:-1]) + 1
+    return [{"begin": int(b), "end": int(e)} for b, e in zip(begins[np.r_[0, breaks]], ends[np.r_[breaks, len(ends)] - 1], strict=True)]
+
+
+def gathered(found: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, ids and starts of several documents together, from each one's id, starts and keys."""
+    held, count = [], 0
+    for item in chain(found, [None]):
+        if item is not None:
+            held.append(item)
+            count += len(item[1])
+        if count and (item is None or count >= SORTED_ROWS):
+            ids, starts, keys = zip(*held, strict=True)
+            yield np.concatenate(keys).view(np.int64), np.repeat(np.array(ids, np.int64), [len(s) for s in starts]), np.concatenate(starts)
+            held, count = [], 0
+
+
+def repeated_starts(docs: DataFrame, pick: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Where documents have a word sequence that another one has too: ``id`` and ``runs`` of neighbouring starts.
+
+    ``pick`` gives the id of each document in a batch with starts and hashes of its sequences.
     """
-    size = matched_words(least_words)
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("shared", pa.bool_())])
-    ddl = "key long, id long, start long, shared boolean"
+    # ``last`` is negative for a sequence that is still to be compared.
+    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("start", pa.int64()), ("last", pa.int64())])
+    ddl = "key long, id long, start long, last long"
+
+    def open_rows(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*map(pa.array, (keys, ids, starts, np.full(len(keys), -1)))], schema=schema)
 
-    def table(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, shared: bool) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*map(pa.array, (keys, ids, starts, np.full(len(keys), shared)))], schema=schema)
+    def shared_rows(ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        ids, first, last = neighbour_runs(ids, starts)
+        return pa.RecordBatch.from_arrays([*map(pa.array, (scramble(ids.view(np.uint64)).view(np.int64), ids, first, last))], schema=schema)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [suffix_starts(word_hashes(t.as_py() or b""), least_words) for t in batch.column("text")]
-            counts = [len(starts) for starts, _ in kept]
-            if not sum(counts):
-                continue
-            starts, keys = (np.concatenate(c) for c in zip(*kept, strict=True))
-            ids, keys = np.repeat(batch.column("id").to_numpy(), counts), keys.view(np.int64)
-            order = np.lexsort((ids, keys))
-            keys, ids, starts = keys[order], ids[order], starts[order]
-            shared, first = shared_by_neighbours(keys, ids)
-            yield table(scramble(ids[shared].view(np.uint64)).view(np.int64), ids[shared], starts[shared], True)
-            # One of each kind goes on; all suffixes of a document that is alone with its kind do.
-            go = ~shared
-            go[first] = True
-            yield table(keys[go], ids[go], starts[go], False)
+            for keys, ids, starts in gathered(pick(batch)):
+                order = np.lexsort((ids, keys))
+                keys, ids, starts = keys[order], ids[order], starts[order]
+                shared, first = shared_by_neighbours(keys, ids)
+                yield shared_rows(ids[shared], starts[shared])
+                # One of each kind goes on; all sequences of a document that is alone with its kind do.
+                go = ~shared
+                go[first] = True
+                yield open_rows(keys[go], ids[go], starts[go])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * 3
         for batch in chain(batches, [None]):
             if batch is not None:
-                ready = batch.filter(batch.column("shared"))
-                yield ready
-                fresh = batch.filter(pc.invert(batch.column("shared")))
+                known = pc.greater_equal(batch.column("last"), 0)
+                yield batch.filter(known)
+                fresh = batch.filter(pc.invert(known))
                 held = [np.concatenate([h, fresh.column(c).to_numpy()]) for h, c in zip(held, ("key", "id", "start"), strict=True)]
             keys, ids, starts = held
             # The last key may go on in the next batch.
             whole = len(keys) if batch is None else int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             if whole:
                 shared = shared_by_neighbours(keys[:whole], ids[:whole])[0]
-                yield table(keys[:whole][shared], ids[:whole][shared], starts[:whole][shared], True)
+                yield shared_rows(ids[:whole][shared], starts[:whole][shared])
                 held = [h[whole:] for h in held]
 
+    found = docs.mapInArrow(select, ddl).repartition("key").sortWithinPartitions("key", "id").mapInArrow(compare, ddl)
+    return found.groupBy("id").agg(F.collect_list(F.struct("start", "last")).alias("runs"))
+
+
+def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Word ranges of each document that another document repeats: ``id`` and ``spans``.
+
+    The spans cover exactly the words that lie in a passage of at least ``least_words`` words
+    that another document has too.  Words are separated by white space, and
+    A-Z equal a-z.  Documents without repeats, with null or short texts or a null id are
+    left out; rows with the same integer id count as one document.
+    """
+    before = least_words - matched_words(least_words)
+
+    def suffixes(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for i, t in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
+            yield i, *suffix_starts(word_hashes(t.as_py() or b""), least_words)
+
+    def extended(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for i, t, r in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("runs"), strict=True):
+            keys = window_hashes(word_hashes(t.as_py() or b""), least_words)
+            starts = around(*ends_of(r), before, len(keys))
+            yield i, starts, keys[starts]
+
+    def ends_of(runs: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        return runs.values.field("start").to_numpy(), runs.values.field("last").to_numpy()
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            spans = [merged(np.unique(s.values.to_numpy()), size) for s in batch.column("starts")]
+            spans = [merged(*ends_of(r), least_words) for r in batch.column("runs")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, kind)], names=["id", "spans"])
 
     named = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id is not null")
-    suffixes = named.mapInArrow(select, ddl).repartition("key").sortWithinPartitions("key", "id")
-    found = suffixes.mapInArrow(compare, ddl).groupBy("id").agg(F.collect_list("start").alias("starts"))
+    matches = repeated_starts(named, suffixes)
+    found = repeated_starts(named.join(matches, "id"), extended)
     return found.mapInArrow(join, "id long, spans array<struct<begin: long, end: long>>").withColumnRenamed("id", id)
 
 

@@ -66,6 +66,17 @@ def test_finds_all_long_passages_and_nothing_short(spark, least):
     assert all(len(w - got.get(i, set())) <= 2 * -(-least // 5) * (1 + len(w) // least) for i, w in long.items())
 
 
+@pytest.mark.parametrize("least", [20, 50])
+def test_passages_reach_to_the_word_where_texts_part(spark, least):
+    rnd = random.Random(3)
+    texts = made_up(rnd, 300, least)
+    # Overlapping parts of one text, so that a document shares different words with different others.
+    long = [str(rnd.randint(0, 10**6)) for _ in range(6 * least)]
+    texts |= {1000 + i: " ".join(["x"] * (i % 3) + long[i * 3 : i * 3 + least + i]) for i in range(40)}
+    df = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(5)
+    assert spans_of(repeated_passages(df, least_words=least)) == {i: w for i, w in repeated_words(texts, least).items() if w}
+
+
 def test_odd_tables(spark):
     text = " ".join(map(str, range(80)))
     df = spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id long, text string")
