@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rivulet.sources.tables import read_table
 
-#: Known sentences of licences and licence notices by identifier; ``*`` stands for any words.
+#: Known sentences of licences and licence notices by identifier; ``*`` stands for any words, and
+#: words in square brackets may be missing.
 SENTENCES = {
     "mit-name": "* under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy * subject to the following conditions",
@@ -35,6 +36,8 @@ SENTENCES = {
     "bsd-3-name": "* under the BSD 3-Clause License",
     "gpl-2-name": "* under the GNU General Public License, version 2",
     "gpl-3-name": "* under the GNU General Public License, version 3",
+    "gpl-2-name-later": "* under the GNU General Public License, version 2 [0] or [at your option] [any] later",
+    "gpl-3-name-later": "* under the GNU General Public License, version 3 [0] or [at your option] [any] later",
     "gpl-2-later": "* under the terms of the GNU General Public License * version 2 of the License, or (at your option) any later version",
     "gpl-3-later": "* under the terms of the GNU General Public License * version 3 of the License, or (at your option) any later version",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -58,6 +61,8 @@ RULES = (
     ("BSD", ("bsd-name",)),
     ("GPL-2.0-only", ("gpl-2-name",)),
     ("GPL-3.0-only", ("gpl-3-name",)),
+    ("GPL-2.0-or-later", ("gpl-2-name-later",)),
+    ("GPL-3.0-or-later", ("gpl-3-name-later",)),
     ("GPL-2.0-or-later", ("gpl-2-later",)),
     ("GPL-3.0-or-later", ("gpl-3-later",)),
     ("MPL-2.0", ("mpl-2",)),
@@ -67,43 +72,61 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
 )
 
-#: A sentence ends at a mark before white space, at an empty line, or where a list item starts.
-SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n|\n\s*(?=[-*•]\s|\d+[.)]\s)")
+#: A sentence ends at a mark before white space, at an empty line, or where a list item starts, but not within "v. 2".
+SENTENCE_END = re.compile(r"(?!(?<=\b[vV])\.\s+\d)[.!?:;]+(?=\s|$)|\n\s*\n|\n\s*(?=[-*•]\s|\d+[.)]\s)")
 WORD = re.compile(r"[a-z0-9]+")
 #: Words that start every known sentence that has no fixed first word; other sentences are passed over quickly.
-HINT = re.compile("licen[cs]|under cc|copyright|permission|redistribution|as is|permitted|promote products", re.IGNORECASE)
+HINT = re.compile(r"licen[cs]|under\s+cc|copyright|permission|redistribution|as\s+is|permitted|promote\s+products", re.IGNORECASE)
 
 
 def normalised(sentence: str) -> str:
     return " ".join(WORD.findall(sentence.lower()))
 
 
+def as_pattern(sentence: str) -> str:
+    """A pattern for a known sentence within normalised words that have a space on both sides.
+
+    Words that ``*`` stands for do not reach into another sentence that starts in the same way.
+    """
+    parts = []
+    for fixed in filter(str.strip, sentence.split("*")):
+        # Every second piece was in brackets.
+        pieces = [" ".join(["", *normalised(piece).split()]) for piece in re.split(r"[\[\]]", fixed)]
+        parts.append("".join(f"(?:{piece})?" if i % 2 else piece for i, piece in enumerate(pieces)))
+    return f"(?:(?!{parts[0]} ).)*?".join(parts) + "(?= )"
+
+
 @functools.cache
 def known_patterns() -> list[tuple[str, re.Pattern[str]]]:
     """Patterns over normalised sentences, the most specific first."""
     ranked = sorted(SENTENCES.items(), key=lambda x: (-len(normalised(x[1])), x[0]))
-    return [
-        (name, re.compile("(?:.* )?".join(re.escape(normalised(part)) + " " * bool(normalised(part)) for part in text.split("*"))))
-        for name, text in ranked
-    ]
+    return [(name, re.compile(as_pattern(text))) for name, text in ranked]
+
+
+def identify_all(sentence: str) -> list[str]:
+    """Identifiers of all known sentences within a piece of text, in order of position.
+
+    Where several start at one word, the most specific counts.  What is said not to be under a licence has none.
+    """
+    words = f" {normalised(sentence)} "
+    found: dict[int, str] = {}
+    for name, pattern in known_patterns():
+        for match in pattern.finditer(words):
+            if not (words.startswith(" under ", match.start()) and words.endswith(" not", 0, match.start())):
+                found.setdefault(match.start(), name)
+    return [found[at] for at in sorted(found)]
 
 
 def identify(sentence: str) -> str | None:
-    """The identifier of a known sentence."""
-    words = normalised(sentence) + " "
-    return next((name for name, pattern in known_patterns() if pattern.fullmatch(words)), None)
+    """The identifier of the first known sentence."""
+    return next(iter(identify_all(sentence)), None)
 
 
 def sentence_ids(text: str) -> list[str]:
     """Identifiers of the known sentences of a text, in order."""
-    found = []
-    if HINT.search(text):
-        for sentence in SENTENCE_END.split(text):
-            if HINT.search(sentence):
-                # A notice may follow other lines that end without a mark.
-                name = identify(sentence) or next(filter(None, map(identify, sentence.split("\n"))), None)
-                found += [name] if name else []
-    return found
+    if not HINT.search(text):
+        return []
+    return [name for sentence in SENTENCE_END.split(text) if HINT.search(sentence) for name in identify_all(sentence)]
 
 
 def apply_rules(ids: list[str]) -> list[str]:

@@ -25,6 +25,12 @@ modification, are permitted provided that the following conditions are met:
 """
 ENDORSE = "3. Neither the name of the author nor the names of others may be used to endorse or promote products derived from it."
 
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+GPL = """Shared under the terms of the GNU General Public License as published by
+its authors, either version {} of the License, or (at your option) any later version"""
+
 
 @pytest.mark.parametrize(
     ("text", "licences"),
@@ -38,6 +44,15 @@ ENDORSE = "3. Neither the name of the author nor the names of others may be used
         (BSD, ["BSD-2-Clause"]),
         (BSD + ENDORSE, ["BSD-3-Clause"]),
         (f"{MIT}\n{BSD}", ["MIT", "BSD-2-Clause"]),
+        ("Parser under the MIT License\nLexer under the BSD License", ["MIT", "BSD"]),
+        ("Lexer under the BSD License, parser under the MIT License", ["BSD", "MIT"]),
+        ("Released under the MIT License (see LICENSE).", ["MIT"]),
+        ("Released under the MIT License and may be shared.", ["MIT"]),
+        ("Released under the GNU General Public License, version 2 or later.", ["GPL-2.0-or-later"]),
+        ("Released under the GNU General Public License, version 3.0 or (at your option) any later version.", ["GPL-3.0-or-later"]),
+        (f"{GPL.format(3)}\n{GPL.format(2)}", ["GPL-3.0-or-later", "GPL-2.0-or-later"]),
+        (MPL, ["MPL-2.0"]),
+        ("Shared\nunder\nCC BY 4.0", ["CC-BY-4.0"]),
         ("A driving license was under review. Permission denied.", []),
         ("", []),
     ],
