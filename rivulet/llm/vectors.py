@@ -7,10 +7,8 @@ gives an unbiased estimate of the cosine, and the spread of its error is known.
 Bit counts over all pairs of a block thus give an upper confidence bound for each
 cosine, and only pairs whose bound reaches the threshold are computed exactly.
 
-Only vectors with equal labels meet.  Very large labels are divided by hash tables of
-random hyperplanes.  Two vectors at the threshold agree on one hyperplane with known
-probability, so the number of tables follows from the share of pairs to be
-found.  Whatever shares a bucket is compared in blocks of bounded size.
+Only vectors with equal labels meet.  A label of any size is dealt into blocks of bounded
+size, and every block is compared with every other one of its label.
 """
 
 from __future__ import annotations
@@ -30,22 +28,12 @@ from rivulet.session import spread, stored
 from rivulet.sources.tables import read_table
 
 BLOCK_ROWS = 1024
-#: Buckets hold about this many vectors before more hyperplanes divide them.
-BUCKET_ROWS = 8192
 #: Standard deviations between the estimate and the confidence bound.
 CONFIDENCE = 5.0
 #: Bits per dimension to which a query is rounded.
 QUERY_BITS = 6
 
 
-def tables_for(rows: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Hyperplanes per table and number of tables that find ``recall`` of the pairs at the threshold."""
-    planes = max(0, math.ceil(math.log2(max(1, rows) / BUCKET_ROWS)))
-    together = (1 - math.acos(threshold) / math.pi) ** planes
-    tables = 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
-    return (planes, tables) if tables < 2**planes else (0, 1)
-
-
 @functools.lru_cache(maxsize=4)
 def rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
@@ -117,9 +105,9 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         low = lower
 
 
-def _encoded(rows: DataFrame, planes: int, tables: int) -> DataFrame:
-    """Code, correction factor and bucket in each hash table of every vector."""
-    ddl = "id long, weight long, label string, size int, vector array<double>, code binary, factor double, buckets array<long>"
+def _encoded(rows: DataFrame) -> DataFrame:
+    """Code and correction factor of every vector."""
+    ddl = "id long, weight long, label string, size int, vector array<double>, code binary, factor double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,15 +116,11 @@ def _encoded(rows: DataFrame, planes: int, tables: int) -> DataFrame:
                 part = batch.filter(pa.array(sizes == size))
                 units = unit(part.column("vector").flatten().to_numpy().reshape(-1, size))
                 codes, factors = encode(units)
-                normals = np.random.default_rng([size, 1]).standard_normal((size, planes * tables))
-                sides = (units @ normals > 0).reshape(len(part), tables, planes)
-                buckets = sides @ (1 << np.arange(planes, dtype=np.int64))
                 columns = {
                     **{c: part.column(c) for c in ("id", "weight", "label", "size")},
                     "vector": pa.array(list(units)),
                     "code": pa.array([c.tobytes() for c in codes]),
                     "factor": pa.array(factors),
-                    "buckets": pa.array(list(buckets.astype(np.int64))),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -152,17 +136,13 @@ def _compare(cells: DataFrame, keys: list[str], threshold: float) -> DataFrame:
             if len(cell) < 2:
                 continue
             ids, weight = cell.column("id").to_numpy(), cell.column("weight").to_numpy()
-            own, table = cell.column("own").to_numpy(), cell.column("at")[0].as_py()
+            own = cell.column("own").to_numpy()
             size = cell.column("size")[0].as_py()
             units = cell.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size)
             codes = np.frombuffer(b"".join(cell.column("code").to_pylist()), np.uint64).reshape(len(ids), -1)
             i, j = similar_pairs(units, codes, cell.column("factor").to_numpy(), threshold)
             # Pairs of one block belong to the cell of that block alone.
             new = (own[i] != own[j]) | (cell.column("x")[0] == cell.column("y")[0])
-            if table:
-                # A pair that met in an earlier table was counted there.
-                buckets = np.stack(cell.column("buckets").to_pylist())[:, :table]
-                new &= (buckets[i] != buckets[j]).all(axis=1)
             i, j = i[new], j[new]
             counts = np.bincount(i, weight[j], len(ids)) + np.bincount(j, weight[i], len(ids))
             low = lowest_reachable(i, j, len(ids))
@@ -176,7 +156,7 @@ def _compare(cells: DataFrame, keys: list[str], threshold: float) -> DataFrame:
 
 
 def near_vectors(
-    rows: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", threshold: float = 0.93, recall: float = 0.999
+    rows: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", threshold: float = 0.93
 ) -> DataFrame:
     """Vectors with equal labels linked by a cosine of at least ``threshold``.
 
@@ -185,9 +165,7 @@ def near_vectors(
     ids are unique integers.  Equal vectors with equal labels are compared once and
     counted as often as they occur.  Rows whose label or vector is null, whose
     vector is empty or zero, or holds a null or non-finite component, link with
-    nothing, and neither do vectors of different lengths.  ``recall`` is the
-    expected share of pairs right at the threshold that are found where a label is
-    large enough to need hash tables; below that size every pair is found.
+    nothing, and neither do vectors of different lengths.
     """
     value = F.col(vector).cast("array<double>")
     fit = F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(value, lambda x: x != 0)
@@ -199,18 +177,16 @@ def near_vectors(
     classes = stored(
         usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("weight")), "vector-classes"
     )
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    planes, tables = tables_for(largest, threshold, recall)
     coded = classes.select(F.col("first").alias("id"), "weight", "label", F.size("vector").alias("size"), "vector")
-    codes = stored(_encoded(coded, planes, tables), "vector-codes")
+    codes = stored(_encoded(coded), "vector-codes")
 
-    placed = codes.select("*", F.posexplode("buckets").alias("at", "bucket")).withColumn("place", F.xxhash64("label", "size", "at", "bucket"))
-    place = ["place", "label", "size", "at", "bucket"]
+    placed = codes.withColumn("place", F.xxhash64("label", "size"))
+    place = ["place", "label", "size"]
     blocks = placed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     dealt = placed.join(blocks, place).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = dealt.withColumn("other", other).withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
-    found = stored(_compare(cells.drop("other", "blocks", "label", "bucket"), ["place", "x", "y"], threshold), "vector-links")
+    found = stored(_compare(cells.drop("other", "blocks", "label"), ["place", "x", "y"], threshold), "vector-links")
 
     counts = found.where("b is null").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
     components = connected_components(found.where("b is not null").select("a", "b"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from rivulet.llm import vectors
-from rivulet.llm.vectors import duplicate_embeddings, encode, estimate, lowest_reachable, near_vectors, similar_pairs, tables_for, unit
+from rivulet.llm.vectors import duplicate_embeddings, encode, estimate, lowest_reachable, near_vectors, similar_pairs, unit
 
 
 def made_up(rows, size, labels, seed=1):
@@ -45,22 +45,25 @@ def test_block_equals_all_pairs(size):
     assert set(map(tuple, got)) == set(map(tuple, near))
 
 
-@pytest.mark.parametrize(("block_rows", "bucket_rows"), [(1024, 8192), (50, 8192), (64, 8)])
-def test_equals_all_pairs(spark, monkeypatch, block_rows, bucket_rows):
+@pytest.mark.parametrize("block_rows", [1024, 64, 50])
+def test_equals_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(vectors, "BUCKET_ROWS", bucket_rows)
     x, labels = made_up(900, 16, 2)
     rows = [(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(x, labels, strict=True))]
-    got = result(near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), recall=0.9999))
+    got = result(near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")))
     want = plain(np.arange(900), x, labels)
-    links = sum(n for n, _ in want.values())
-    assert links > 500
-    assert (tables_for(450, 0.93, 0.9999)[1] > 1) == (bucket_rows == 8)
-    if bucket_rows == 8:
-        assert all(got[i][0] <= want[i][0] for i in want)
-        assert sum(n for n, _ in got.values()) > 0.998 * links
-    else:
-        assert got == want
+    assert sum(n for n, _ in want.values()) > 500
+    assert got == want
+
+
+def test_large_label_loses_no_link(spark):
+    """Each vector has one partner right at the threshold, in a label of many blocks."""
+    rnd = np.random.default_rng(5)
+    x, other = unit(rnd.standard_normal((17_000, 64))), rnd.standard_normal((17_000, 64))
+    across = unit(other - (other * x).sum(axis=1, keepdims=True) * x)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([x, 0.9301 * x + np.sqrt(1 - 0.9301**2) * across]))]
+    got = result(near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")))
+    assert got == {i: (1, i % 17_000) for i in range(34_000)}
 
 
 def test_odd_rows(spark):
