@@ -65,9 +65,13 @@ class Model:
         return np.array([self.logit(r) for r in rows])
 
 
-def distinct_rows(rows: list[np.ndarray]) -> np.ndarray:
-    """Numbers of the rows left when of near copies, told by their smallest feature hashes, one is kept."""
-    marks = [tuple(np.sort(scramble(r.astype(np.uint64)))[:3].tolist()) for r in rows]
+def distinct_rows(rows: list[np.ndarray], labels: np.ndarray | None = None) -> np.ndarray:
+    """Numbers of the rows left when of near copies, told by their smallest feature hashes, one is kept.
+
+    With ``labels``, one of each label is kept.
+    """
+    given = [None] * len(rows) if labels is None else labels.tolist()
+    marks = [(label, *np.sort(scramble(r.astype(np.uint64)))[:3].tolist()) for r, label in zip(rows, given, strict=True)]
     return np.array(sorted({mark: i for i, mark in reversed(list(enumerate(marks)))}.values()), int)
 
 

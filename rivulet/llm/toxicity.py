@@ -65,9 +65,9 @@ def fit_toxicity(
     The caller bounds the number of rows: their words, not their texts, are gathered on Spark's driver.
     """
     known = features_of(labelled.where("label is not null"), text).toArrow()
-    rows = array_rows(known["features"])
-    kept = distinct_rows(rows)
-    rows, labels = [rows[i] for i in kept], known["label"].to_numpy()[kept]
+    rows, labels = array_rows(known["features"]), known["label"].to_numpy()
+    kept = distinct_rows(rows, labels)
+    rows, labels = [rows[i] for i in kept], labels[kept]
     return train(rows, labels, identity_swaps(rows, terms), evenness)
 
 

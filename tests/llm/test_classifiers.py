@@ -40,6 +40,14 @@ def test_a_group_name_alone_is_not_toxic(spark):
     assert even[3] == even[4] == even[5] < 0.5
 
 
+def test_texts_that_differ_in_one_word_and_the_label_both_teach(spark):
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.sample(WORDS, 12)) for _ in range(200)]
+    rows = [(t + extra, label) for t in texts for extra, label in (("", 0.0), (" filth", 1.0))]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, label double").coalesce(1))
+    assert model.logit(word_features(b"word1 filth")) > 0 > model.logit(word_features(b"word1"))
+
+
 def test_training_without_examples():
     row = word_features(b"a b")
     assert train([], np.empty(0)).logit(row) == 0
