@@ -56,6 +56,8 @@ def order_buckets(
         sample = bounds_source.select(bounds_from.alias("_q"))
     bounds = sample.approxQuantile("_q", probabilities, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+    if len(splits) < 3:  # an empty table, or one bucket
+        return df.withColumn("_b", F.lit(0).cast("bigint"))
     as_double = df.withColumn("_od", F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_od", outputCol="_bd", handleInvalid="keep").transform(as_double)
     return bucketed.withColumn("_b", F.col("_bd").cast("bigint")).drop("_od", "_bd")
