@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.llm.linear import auc, distinct_rows, train, word_features
-from rivulet.llm.quality import co_train, document_quality, fit_quality, quality_labels, score_quality, share_steps
+from rivulet.llm.quality import co_train, content_features, document_quality, fit_quality, quality_labels, score_quality, share_steps
 from rivulet.llm.toxicity import fit_toxicity, score_texts, toxicity_scores
 
 WORDS = [f"word{i}" for i in range(300)]
@@ -65,19 +65,45 @@ def test_toxicity_on_held_out_labels(spark, data_dir):
     assert rows.loc[rows["predicted"] == 1, "toxic"].mean() > 0.9
 
 
-def test_views_teach_each_other():
+def test_views_teach_each_other(spark):
     rnd = np.random.default_rng(0)
     good = rnd.random(2000) < 0.5
     content = [np.unique(np.r_[rnd.integers(0, 900, 5), rnd.integers(1000, 1040) + 100 * g]).astype(np.int32) for g in good]
     metadata = [np.array([2000 + int(g != (rnd.random() < 0.02))], np.int32) for g in good]
-    labels = np.where(np.arange(2000) < 100, good.astype(float), np.nan)
-    alone, taught = (co_train(content, metadata, labels, rounds) for rounds in (0, 3))
+    others = [(i, c.tolist(), m.tolist()) for i, (c, m) in enumerate(zip(content[100:], metadata[100:]))]
+    table = spark.createDataFrame(others, "mark int, content array<int>, metadata array<int>")
+    alone, taught = (co_train(content[:100], metadata[:100], good[:100].astype(float), table, rounds) for rounds in (0, 3))
     right = lambda views: (views.content.logits(content) > 0)[100:] == good[100:]
     assert right(taught).mean() > right(alone).mean() + 0.05
     assert (taught.scores(content, metadata)[100:].round() == good[100:]).mean() > 0.95
     assert share_steps("x", 0, 0) != share_steps("x", 0, 5) != share_steps("x", 5, 5)
 
 
+def test_rare_junk_without_labels_is_learned(spark):
+    """Forty junk pages among 30,000 others, none of them labelled, from a source known to be bad."""
+    rnd = random.Random(8)
+    junk = [f"zq{i}" for i in range(30)]
+    rows = [(i, " ".join(rnd.sample(WORDS, 12)), "en", "spam" if i % 10 == 0 else "news") for i in range(30_000)]
+    rows += [(100_000 + i, " ".join(rnd.sample(junk, 12)), "en", "spam") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, float(i % 10 != 0)) for i in range(1000)], "doc_id long, label double")
+    asked = [content_features(" ".join(words[:12]).encode()) for words in (junk, WORDS)]
+    from_labels = fit_quality(docs, labels, rounds=0).content.logits(asked)
+    assert abs(from_labels[0] - from_labels[1]) < 0.1
+    junk_score, other_score = fit_quality(docs, labels).content.logits(asked)
+    assert junk_score < -1 < -0.5 < other_score
+
+
+def test_labelled_documents_count_next_to_copies_without_labels(spark):
+    rnd = random.Random(9)
+    texts = [" ".join(rnd.sample(WORDS, 12)) + (" filler" if i % 2 else "") for i in range(400)]
+    rows = [(1000 * copy + i, t, None, None) for copy in range(3) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(1)
+    labels = spark.createDataFrame([(2000 + i, float(i % 2 == 0)) for i in range(400)], "doc_id long, label double")
+    content = fit_quality(docs, labels).content
+    assert content.logits([content_features(b"word1 filler")])[0] < 0 < content.logits([content_features(b"word1")])[0]
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{root}/documents.parquet")
