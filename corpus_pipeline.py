@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.decontamination import find_passages
+from rivulet.llm.decontamination import WINDOW, find_passages, words_hit
 from rivulet.llm.mixing import mixed_texts
 from rivulet.llm.quality import fit_quality, quality_labels, score_quality
 from rivulet.llm.sharding import assign_shards
@@ -39,9 +39,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten words in a row, or all words, of a benchmark item."""
+    """Drop documents that repeat ten words of benchmark items, or consist of them by half.
+
+    Items of less than ten words are found as a whole.  One of a few common words occurs
+    in many documents, so it alone drops only those that say little else.
+    """
     found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("spans") == 0).select(docs.columns)
+    clean = (words_hit() < WINDOW) & (2 * words_hit() < F.greatest("n_words", F.lit(1)))
+    return found.where(clean).select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
