@@ -45,6 +45,16 @@ def test_stages(spark, data_dir):
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_short_benchmark_items_need_more_evidence(spark, tmp_path):
+    items = [("1", "the answer"), ("2", "one two three four five six seven eight nine ten eleven"), ("3", "short but whole item")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["we sought the answer for many years", "The answer", "the answer it is", "a b one two three four five six seven eight nine ten c"]
+    texts += ["it is a short but whole item", "a page about other things that cites a short but whole item once", "", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 5, 6, 7]
+
+
 def test_odd_documents_pass_every_stage(spark, data_dir):
     rows = [(1, None, None, None, None), (1, None, None, None, None), (None, "", "en", "a", 0), (3, "good words " * 50_000, "en", "a", 5), (4, "x", "", "", -1)]
     docs = spark.createDataFrame(rows, spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").schema)
