@@ -15,6 +15,7 @@ import functools
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +34,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 LONG_TEXT = 500_000
 #: Documents share the counts that they look up with others, up to so many links between different ids.
 BLOCK_LINKS = 1_000_000
+#: A task remembers at most about so many windows.
+KNOWN_WINDOWS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -66,10 +69,10 @@ class ByteTokenizer:
         found.encode_special_tokens = True
         return found
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         if len(text) < LONG_TEXT:
-            return np.array(self.encoding.encode_ordinary(text), np.int32)
-        return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.int32)
+            return self.encoding.encode_ordinary(text)
+        return self.slow.encode(text, add_special_tokens=False).ids
 
 
 class PieceTokenizer:
@@ -84,17 +87,50 @@ class PieceTokenizer:
             for i, piece in enumerate(self.model.id_to_piece(list(range(self.model.get_piece_size()))))
         ]
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text), np.int32)
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode(text)
 
 
-@dataclass
-class Window:
-    """Links as numbers of id pairs, one for each overlap, and the groups as text."""
+class Windows(dict):
+    """Numbers of windows by their ids, those of B inverted, as bytes; a new window is aligned when first asked for.
+
+    Linked ids are numbered too.  ``links`` holds their numbers, one for each overlap, window after
+    window; ``ends`` says where each window's links end.
+    """
+
+    def __init__(self, lengths_a: list[int], lengths_b: list[int]) -> None:
+        self.lengths_a, self.lengths_b = lengths_a, lengths_b
+        self.pairs: dict[tuple[int, int], int] = {}
+        self.links, self.ends, self.groups, self.texts = array("i"), array("q", [0]), array("i"), []
 
-    links: np.ndarray
-    groups: int
-    text: str
+    def __missing__(self, key: bytes) -> int:
+        ids = np.frombuffer(key, np.int32).tolist()
+        rest_a, rest_b = iter([i for i in ids if i >= 0]), iter([~i for i in ids if i < 0])
+        groups, end_a, end_b = [], 0, 0
+        while True:
+            # The side that is behind goes on; where both end together, both do.
+            both, behind = end_a == end_b, end_a < end_b
+            if both:
+                a, b = next(rest_a, None), next(rest_b, None)
+                if a is None:
+                    break
+                groups.append([f"{a}", f"{b}"])
+                end_a += self.lengths_a[a]
+                end_b += self.lengths_b[b]
+            elif behind:
+                a = next(rest_a)
+                groups[-1][0] += f",{a}"
+                end_a += self.lengths_a[a]
+            else:
+                b = next(rest_b)
+                groups[-1][1] += f",{b}"
+                end_b += self.lengths_b[b]
+            self.links.append(self.pairs.setdefault((a, b), len(self.pairs)))
+        self.ends.append(len(self.links))
+        self.groups.append(len(groups))
+        self.texts.append(";".join(["|".join(g) for g in groups]))
+        self[key] = len(self.groups) - 1
+        return self[key]
 
 
 @dataclass
@@ -109,7 +145,7 @@ class Aligned:
 
 
 class Aligner:
-    """Aligns texts, remembering windows and numbering the pairs of linked ids until ``forget``."""
+    """Aligns texts, remembering their windows until ``forget``."""
 
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer) -> None:
         self.a, self.b = a, b
@@ -118,51 +154,36 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.windows: dict[tuple[bytes, bytes], Window] = {}
-        self.pairs: dict[tuple[int, int], int] = {}
-
-    def window(self, a: list[int], b: list[int]) -> Window:
-        links, groups = [], [([], [])]
-        i = j = end_a = end_b = 0
-        while i < len(a) or j < len(b):
-            both, first = end_a == end_b, end_a < end_b
-            if both and i:
-                groups.append(([], []))
-            # The side that is behind goes on; where both end together, both do.
-            if both or first:
-                groups[-1][0].append(a[i])
-                end_a += len(self.a.bytes[a[i]])
-                i += 1
-            if not first:
-                groups[-1][1].append(b[j])
-                end_b += len(self.b.bytes[b[j]])
-                j += 1
-            links.append(self.pairs.setdefault((a[i - 1], b[j - 1]), len(self.pairs)))
-        text = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        return Window(np.array(links, np.int32), len(groups), text)
+        self.windows = Windows(*(x.tolist() for x in self.lengths))
 
     def align(self, text: str | None) -> Aligned:
         """Texts without tokens, or whose tokens do not spell a space and the text, count as having none."""
-        if not text:
-            return Aligned()
-        a, b, raw = self.a.encode(" " + text), self.b.encode(text), b" " + text.encode()
-        if any(b"".join(map(x.bytes.__getitem__, ids.tolist())) != raw for x, ids in ((self.a, a), (self.b, b))):
+        raw = b" " + (text or "").encode()
+        b = self.b.encode(text or "")
+        # The tokens of a byte-level BPE always spell the text.
+        if not text or b"".join(map(self.b.bytes.__getitem__, b)) != raw:
             return Aligned()
+        a, b = np.array(self.a.encode(" " + text), np.int32), np.array(b, np.int32)
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        _, i, j = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        i, j = i + 1, j + 1
-        cut = np.ones(len(i), bool)
-        cut[:-1] = self.spaced[0][a[i[:-1]]] & self.spaced[1][b[j[:-1]]]
-        found, ids_a, ids_b, begin_a, begin_b = [], a.tobytes(), b.tobytes(), 0, 0
-        for end_a, end_b in zip((4 * i[cut]).tolist(), (4 * j[cut]).tolist(), strict=True):
-            key = ids_a[begin_a:end_a], ids_b[begin_b:end_b]
-            window = self.windows.get(key)
-            if window is None:
-                window = self.windows[key] = self.window(*(np.frombuffer(k, np.int32).tolist() for k in key))
-            found.append(window)
-            begin_a, begin_b = end_a, end_b
-        mark = hashlib.sha256(";".join([w.text for w in found]).encode()).hexdigest()
-        return Aligned(len(a), len(b), sum([w.groups for w in found]), mark, np.concatenate([w.links for w in found]))
+        shared = np.zeros(len(raw) + 1, bool)
+        shared[ends_a] = True
+        j = np.flatnonzero(shared[ends_b])
+        i = np.searchsorted(ends_a, ends_b[j])
+        cut = np.append(self.spaced[0][a[i[:-1] + 1]] & self.spaced[1][b[j[:-1] + 1]], True)
+        i, j = i[cut] + 1, j[cut] + 1
+        # Each window's ids of A, then those of B.
+        ends, ids = i + j, np.empty(len(a) + len(b), np.int32)
+        ids[np.arange(len(a)) + np.repeat(np.append(0, j[:-1]), np.diff(i, prepend=0))] = a
+        ids[np.arange(len(b)) + np.repeat(i, np.diff(j, prepend=0))] = ~b
+        packed, edges = ids.tobytes(), (4 * ends).tolist()
+        windows = self.windows
+        found = [windows[packed[begin:end]] for begin, end in zip([0, *edges], edges, strict=False)]
+        mark = hashlib.sha256(";".join([windows.texts[w] for w in found]).encode()).hexdigest()
+        edges, groups, links = (np.frombuffer(x, x.typecode) for x in (windows.ends, windows.groups, windows.links))
+        found = np.array(found)
+        sizes = edges[found + 1] - edges[found]
+        place = np.repeat(edges[found + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        return Aligned(len(a), len(b), int(groups[found].sum()), mark, links[place])
 
 
 @functools.lru_cache(maxsize=2)
@@ -197,16 +218,16 @@ def _align_all(texts: DataFrame, a: str, b: str) -> DataFrame:
         docs = np.zeros(0, np.int32)
 
         def counted() -> pa.RecordBatch:
-            ids_a, ids_b = np.array(list(worker.pairs), np.int32).reshape(-1, 2).T
-            size = len(ids_a)
-            return _rows(block=np.full(size, block), link=np.arange(size), a=ids_a, b=ids_b, docs=docs[:size])
+            link = np.flatnonzero(docs)
+            ids_a, ids_b = np.array(list(worker.windows.pairs), np.int32).reshape(-1, 2)[link].T
+            return _rows(block=np.full(len(link), block), link=link, a=ids_a, b=ids_b, docs=docs[link])
 
         for batch in batches:
             for begin in range(0, len(batch), 256):
                 part = batch.slice(begin, 256)
                 found = [worker.align(t.as_py()) for t in part.column("text")]
                 distinct = [np.unique(f.links, return_counts=True) for f in found]
-                docs = np.concatenate([docs, np.zeros(max(0, 2 * len(worker.pairs) - len(docs)), np.int32)])
+                docs = np.concatenate([docs, np.zeros(len(worker.windows.pairs) - len(docs), np.int32)])
                 for links, _ in distinct:
                     docs[links] += 1
                 yield _rows(
@@ -217,10 +238,12 @@ def _align_all(texts: DataFrame, a: str, b: str) -> DataFrame:
                     times=[times for _, times in distinct],
                 )
                 held += sum(len(links) for links, _ in distinct)
-                if held >= BLOCK_LINKS:
+                full = len(worker.windows) >= KNOWN_WINDOWS
+                if held >= BLOCK_LINKS or full:
                     yield counted()
-                    worker.forget()
-                    block, held, docs = block + 1, 0, docs[:0]
+                    block, held, docs = block + 1, 0, np.zeros(0, np.int32)
+                    if full:
+                        worker.forget()
         yield counted()
 
     # Field types in Spark's notation are those of FOUND.
@@ -233,8 +256,8 @@ def _align_all(texts: DataFrame, a: str, b: str) -> DataFrame:
 
 def _weigh(docs: pa.Table, known: pa.Table) -> pa.Table:
     """Of one block's documents, links whose count is their A id's highest, and the sum of all counts."""
-    counts, best = (np.zeros(len(known), np.int64) for _ in range(2))
     place = known.column("link").to_numpy()
+    counts, best = (np.zeros(place.max(initial=-1) + 1, np.int64) for _ in range(2))
     counts[place], best[place] = known.column("count").to_numpy(), known.column("best").to_numpy(zero_copy_only=False)
     links, times = (docs.column(c).combine_chunks() for c in ("links", "times"))
     ends = links.offsets.to_numpy() - links.offsets[0].as_py()

@@ -73,9 +73,10 @@ def plain_alignments(rows):
     )
 
 
-@pytest.mark.parametrize("block_links", [1, 10**6])
-def test_odd_and_stored_texts(spark, data_dir, monkeypatch, block_links):
+@pytest.mark.parametrize("block_links,windows", [(1, 10**6), (1, 1), (10**6, 10**6)])
+def test_odd_and_stored_texts(spark, data_dir, monkeypatch, block_links, windows):
     monkeypatch.setattr(alignment, "BLOCK_LINKS", block_links)
+    monkeypatch.setattr(alignment, "KNOWN_WINDOWS", windows)
     stored = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("length(text) < 3000").limit(40)
     rows = [*enumerate([*ODD, None, "", "x"]), *[(100 + i, r["text"]) for i, r in enumerate(stored.collect())], (3, "twice")]
     table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "2 as block", "3 as links").repartition(3)
@@ -87,7 +88,7 @@ def test_odd_and_stored_texts(spark, data_dir, monkeypatch, block_links):
 def test_very_long_texts_have_the_same_tokens():
     fast = ByteTokenizer(PATHS[0])
     for text in ODD:
-        assert fast.encode(text).tolist() == fast.slow.encode(text, add_special_tokens=False).ids
+        assert fast.encode(text) == fast.slow.encode(text, add_special_tokens=False).ids
     assert len(fast.encode(" " * 1_500_000)) == 1_500_000
 
 
