@@ -137,7 +137,7 @@ def split_drop_trailing_empty(text: Column) -> Column:
 
     An empty text gives one empty field, a text of only commas gives none.
     """
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.regexp_replace(text, r",+\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -171,11 +171,12 @@ def json_object(value: Column) -> Column:
     """
     text = value.cast("string")
     # The parser stops after the first value.  In a list with an end mark behind
-    # the text, the mark is the second element only if the text is one whole value.
+    # the text, the mark is the second and last element only if the text is one whole value.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     parsed = F.variant_get(listed, "$[0]", "variant")
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    whole = F.try_variant_get(listed, "$[1]", "string") == END_MARK
+    last = F.try_variant_get(listed, "$[2]", "variant").isNull()
+    whole = last & (F.try_variant_get(listed, "$[1]", "string") == END_MARK)
     return F.when(is_utf8(value) & is_object & whole, parsed)
 
 

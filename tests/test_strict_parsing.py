@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.net import ip_to_long_unchecked, ipv4_number
 from rivulet.functions.text import is_decimal_at_least
 from rivulet.plans.nested import decode_nested
-from rivulet.sources.payloads import json_object, parse_goods_line, parse_order_line
+from rivulet.sources.payloads import json_object, parse_goods_line, parse_order_line, split_drop_trailing_empty
 
 
 def each(spark, column, values):
@@ -22,6 +22,11 @@ def test_order_and_goods_lines(spark):
     assert each(spark, bytes_of(parse_goods_line), ["1 2 3 1.5E2", "1 2 3 4\n", "1 2 3 1E999"]) == [True, False, False]
 
 
+def test_only_empty_fields_at_the_very_end_are_dropped(spark):
+    values = ["a,b,", "a,b,\n", "c,,\n", ",,", "", "a"]
+    assert each(spark, split_drop_trailing_empty, values) == [["a", "b"], ["a", "b", "\n"], ["c", "", "\n"], [], [""], ["a"]]
+
+
 def test_addresses_and_numbers(spark):
     assert each(spark, ipv4_number, ["1.2.3.4", "1.2.3.4\n"]) == [16909060, None]
     assert each(spark, ip_to_long_unchecked, ["0.1.0", "0.1.0\n"]) == [256, None]
@@ -37,6 +42,7 @@ def test_addresses_and_numbers(spark):
         ('{"a":1} {"b":2}', False),
         ('{"a":1},{"b":2}', False),
         ('{"a":1}}', False),
+        ('{"a":1},"end of value"', False),
         ('{"a":1', False),
         ("[{}]", False),
         ("", False),
