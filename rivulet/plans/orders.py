@@ -33,9 +33,13 @@ def rejected_order_lines(lines: DataFrame) -> DataFrame:
 
 
 def order_status(created: Column, paid: Column, timeout: int) -> Column:
-    """The outcome of an order created and paid at these times, either of which may be null."""
+    """The outcome of an order created and paid at these times, either of which may be null.
+
+    Times may be any 64-bit integers, so they are compared with room to spare.
+    """
+    deadline = created.cast("decimal(20,0)") + timeout
     return (
-        F.when(paid < created + timeout, PAID)
+        F.when(paid.cast("decimal(20,0)") < deadline, PAID)
         .when(created.isNotNull() & paid.isNotNull(), PAID_LATE)
         .when(paid.isNotNull(), PAID_WITHOUT_CREATE)
         .otherwise(TIMEOUT)

@@ -4,7 +4,10 @@ State holds two times per order: its earliest create and its earliest payment.
 Once event time is past the payment deadline, the order is reported, and the
 rule of the batch job turns the two times into its status.  The order in which
 events arrive therefore makes no difference.  A time that first becomes known
-after the report corrects it.  Reported orders are forgotten a day later.
+after the report corrects it, however late: both times stay in the state store for good.
+
+Times outside the years 1970 to 9999, such as milliseconds taken for seconds, neither move event
+time nor wait for it: such orders are reported at once.
 """
 
 from __future__ import annotations
@@ -26,17 +29,12 @@ from rivulet.sources.tables import stream_table
 
 REPORT_SCHEMA = "order_id LONG, created LONG, paid LONG, emitted_ms LONG"
 STATE_SCHEMA = "created LONG, paid LONG, reported BOOLEAN"
+LAST_TIME = 253_402_300_799
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-TIMEOUT_MS = PAY_TIMEOUT_SECONDS * 1000
-FORGET_MS = 24 * 3600 * 1000
-
-
-def earliest(*times: float | None) -> int | None:
-    return min((int(t) for t in times if t is not None and not pd.isna(t)), default=None)
 
 
 class OrderTimes(StatefulProcessor):
-    """Keyed by order id; input rows carry ``created`` or ``paid``, in milliseconds."""
+    """Keyed by order id; input rows carry a ``time`` in seconds, and whether it is one of payment."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -46,26 +44,26 @@ class OrderTimes(StatefulProcessor):
         old = tuple(self.times.get()) if self.times.exists() else (None, None, False)
         created, paid, reported = old
         for batch in rows:
-            created, paid = earliest(created, batch["created"].min()), earliest(paid, batch["paid"].min())
+            for is_payment, time in zip(batch["is_payment"], batch["time"], strict=True):
+                if is_payment:
+                    paid = int(time) if paid is None else min(paid, int(time))
+                else:
+                    created = int(time) if created is None else min(created, int(time))
         if (created, paid) == old[:2]:
             return
         self.times.update((created, paid, reported))
         if reported:
             yield self.report(key, created, paid, timerValues.getCurrentWatermarkInMs())
-        else:
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer((paid if created is None else created) + TIMEOUT_MS)
+            return
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        start = paid if created is None else created
+        self.handle.registerTimer((start + PAY_TIMEOUT_SECONDS) * 1000 if 0 <= start <= LAST_TIME else 1)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        created, paid, reported = self.times.get()
-        if reported:
-            self.times.clear()
-            return
-        at = expiredTimerInfo.getExpiryTimeInMs()
+        created, paid, _ = self.times.get()
         self.times.update((created, paid, True))
-        self.handle.registerTimer(at + FORGET_MS)
-        yield self.report(key, created, paid, at)
+        yield self.report(key, created, paid, expiredTimerInfo.getExpiryTimeInMs())
 
     def report(self, key, created: int | None, paid: int | None, at: int) -> pd.DataFrame:
         times = {"created": pd.array([created], "Int64"), "paid": pd.array([paid], "Int64")}
@@ -79,16 +77,13 @@ def order_timeout_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Streaming outcomes from a stream of order-log lines (column ``line``)."""
     # Ship the handler by value so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    events = parse_order_events(lines).where(
-        F.col("valid") & F.col("event_type").isin("create", "pay")
-    ).select(
-        "order_id",
-        F.when(F.col("event_type") == "create", F.col("time") * 1000).alias("created"),
-        F.when(F.col("event_type") == "pay", F.col("time") * 1000).alias("paid"),
-        F.timestamp_seconds("time").alias("event_time"),
-    )
+    events = parse_order_events(lines).where(F.col("valid") & F.col("event_type").isin("create", "pay"))
+    clock = F.when(F.col("time").between(0, LAST_TIME), F.col("time")).otherwise(0)
     return (
-        events.withWatermark("event_time", delay)
+        # The watermark sets the timers only: without its column, no late event is thrown away.
+        events.withColumn("event_time", F.timestamp_seconds(clock))
+        .withWatermark("event_time", delay)
+        .select("order_id", (F.col("event_type") == "pay").alias("is_payment"), "time")
         .groupBy("order_id")
         .transformWithStateInPandas(
             statefulProcessor=OrderTimes(),
@@ -96,7 +91,7 @@ def order_timeout_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
             outputMode="Append",
             timeMode="EventTime",
         )
-        .select("order_id", order_status(F.col("created"), F.col("paid"), TIMEOUT_MS).alias("status"), F.timestamp_millis("emitted_ms").alias("emitted_at"))
+        .select("order_id", order_status(F.col("created"), F.col("paid"), PAY_TIMEOUT_SECONDS).alias("status"), F.timestamp_millis("emitted_ms").alias("emitted_at"))
     )
 
 
