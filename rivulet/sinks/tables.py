@@ -42,6 +42,14 @@ def batch_log(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
+def latest_batches(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of ``keys`` the rows of the last batch that has it, without their ``batch_id``."""
+    latest = log.groupBy(*keys).agg(F.max("batch_id").alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_latest")
+    cond = [log[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys]
+    return log.join(latest, cond).where(F.col("batch_id") == F.col("_latest")).drop("batch_id", "_latest", *[f"_k_{k}" for k in keys])
+
+
 def commit_ready_partitions(
     spark: SparkSession,
     data_path: str,

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.sinks.tables import append_batch, batch_log
+from rivulet.sinks.tables import append_batch, batch_log, latest_batches
 
 
 class CachedDimension:
@@ -105,15 +105,7 @@ def incremental_stream(
 
 def current(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
     """Resolved upserts: for each key, the rows from the latest batch that wrote it."""
-    upserts = spark.read.parquet(f"{output}/upserts")
-    latest = upserts.groupBy(*keys).agg(F.max("batch_id").alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_latest")
-    cond = [upserts[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys]
-    return (
-        upserts.join(latest, cond)
-        .where(F.col("batch_id") == F.col("_latest"))
-        .drop("batch_id", "_latest", *[f"_k_{k}" for k in keys])
-    )
+    return latest_batches(spark.read.parquet(f"{output}/upserts"), keys)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]):

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.plans.bids import rank_suppliers, supplier_window_sums, timed_bids
 from rivulet.plans.order_flow import minute_partition_rows, parsed_orders
 from rivulet.sinks.tables import append_batch, batch_log, commit_ready_partitions, publish_partitions
 from rivulet.session import use_utc
 from rivulet.sources.topic import RECORD_ID
+from rivulet.streaming.revised_windows import top_suppliers_stream, write_rankings
 
 ORDER_FLOW = "order_flow"
 
@@ -24,24 +24,11 @@ ORDER_FLOW = "order_flow"
 def window_top_suppliers_stream(
     bids_stream: DataFrame, output: str, checkpoint: str, delay: str = "1 minute", n: int = 3
 ) -> StreamingQuery:
-    """Rank suppliers per 10-minute window as each window closes.
+    """Rank suppliers per 10-minute window as each window closes, and again when late bids change it.
 
-    The windowed sums run in append mode behind an event-time watermark, so
-    each window's sums are emitted once, in one micro-batch, when the window
-    closes; that batch is ranked and written under its batch id.
+    Each ranking is written under its batch id; ``latest_rankings`` gives the last one of each window.
     """
-    use_utc(bids_stream.sparkSession)
-    sums = supplier_window_sums(timed_bids(bids_stream).withWatermark("bid_time", delay))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(rank_suppliers(batch, n), output, batch_id)
-
-    return (
-        sums.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .start()
-    )
+    return write_rankings(top_suppliers_stream(bids_stream, delay, n), output, checkpoint)
 
 
 def orders_topic_to_table_stream(

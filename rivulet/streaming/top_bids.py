@@ -3,8 +3,8 @@
 Keyed by window start, the state holds at most ``n`` bids - the best so far
 by price (descending, nulls last), then supplier, item and bid-time text.  An
 event-time timer at the window's end emits the window's ranking once the
-watermark passes it and clears the state, so state is ``n`` rows per open
-window whatever the bid volume.
+watermark passes it.  The state stays, ``n`` rows per window whatever the bid
+volume, so a late bid that belongs among the best has the whole ranking emitted again.
 
 Bids are cut down to the best of each window where they are read, so the task
 that keeps a busy window receives a few bids from each of the others.
@@ -28,7 +28,7 @@ OUTPUT_SCHEMA = (
     "window_start_ms LONG, window_end_ms LONG, bid_time_us LONG, price DOUBLE, item STRING, "
     "supplier_id STRING, bidtime STRING, rn LONG"
 )
-STATE_SCHEMA = "best STRING, window_end_ms LONG"
+STATE_SCHEMA = "best STRING"
 WINDOW_MS = 10 * 60 * 1000
 BID_COLUMNS = ["window_start_ms", "bid_time_us", "price", "item", "supplier_id", "bidtime"]
 
@@ -41,10 +41,9 @@ def best_bids(bids: pd.DataFrame, n: int) -> pd.DataFrame:
 
 
 def contenders(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
-    """The bids of each batch that can still win, and its newest one, which carries the watermark."""
+    """The bids of each batch that can still win."""
     for bids in batches:
-        if len(bids):
-            yield bids.loc[best_bids(bids, n).index.union([bids["bid_time_us"].idxmax()])]
+        yield best_bids(bids, n)
 
 
 class TopBidsProcessor(StatefulProcessor):
@@ -56,28 +55,21 @@ class TopBidsProcessor(StatefulProcessor):
         self.state = handle.getValueState("top", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        window_start = int(key[0])
-        held, window_end = [], None
-        if self.state.exists():
-            stored, window_end = self.state.get()
-            held = [pd.DataFrame(json.loads(stored))]
-        best = best_bids(pd.concat([*held, *(batch[BID_COLUMNS] for batch in rows)]), self.n)
-        if window_end is None:
-            window_end = window_start + WINDOW_MS
-            self.handle.registerTimer(window_end)
-        self.state.update((json.dumps(best.to_dict("records")), window_end))
+        old = self.state.get()[0] if self.state.exists() else None
+        held = [pd.DataFrame(json.loads(old))] if old else []
+        best = json.dumps(best_bids(pd.concat([*held, *(batch[BID_COLUMNS] for batch in rows)]), self.n).to_dict("records"))
+        if best != old:
+            self.state.update((best,))
+            # The timer of a window that has closed is due at the end of this batch.
+            self.handle.registerTimer(int(key[0]) + WINDOW_MS)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if not self.state.exists():
-            return
-        stored, window_end = self.state.get()
-        self.state.clear()
-        best = json.loads(stored)
+        best = json.loads(self.state.get()[0])
         window_start = int(key[0])
         yield pd.DataFrame({
             "window_start_ms": [window_start] * len(best),
-            "window_end_ms": [window_end] * len(best),
+            "window_end_ms": [window_start + WINDOW_MS] * len(best),
             "bid_time_us": [b["bid_time_us"] for b in best],
             "price": [b["price"] for b in best],
             "item": [b["item"] for b in best],
@@ -91,22 +83,22 @@ class TopBidsProcessor(StatefulProcessor):
 
 
 def top_bids_stream(bids: DataFrame, delay: str = "1 minute", n: int = 2) -> DataFrame:
-    """Streaming ``window_start, window_end, bid_time, price, item, supplier_id, rn``.
+    """Streaming ``window_start, window_end, bid_time, price, item, supplier_id, rn``, whole rankings at a time.
 
     ``bids`` has the text columns of the bids table (for example parsed from a
     CSV topic with ``rivulet.sources.payloads.csv_fields``).
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keyed = timed_bids(bids).select(
+    # The watermark sets the timers only: without its column, no late bid is thrown away.
+    keyed = timed_bids(bids).withWatermark("bid_time", delay).select(
         F.unix_millis(F.window("bid_time", WINDOW).start).alias("window_start_ms"),
         F.unix_micros("bid_time").alias("bid_time_us"),
-        "bid_time",
         "price",
         "item",
         "supplier_id",
         "bidtime",
     )
-    few = keyed.mapInPandas(lambda batches: contenders(batches, n), keyed.schema).withWatermark("bid_time", delay)
+    few = keyed.mapInPandas(lambda batches: contenders(batches, n), keyed.schema)
     ranked = few.groupBy("window_start_ms").transformWithStateInPandas(
         statefulProcessor=TopBidsProcessor(n),
         outputStructType=OUTPUT_SCHEMA,

@@ -42,19 +42,43 @@ def test_orders_topic_to_table_stream_survives_restart(spark, data_dir):
     assert got.count() + rejected == total
 
 
-def test_window_top_suppliers_stream_equals_batch_once_windows_close(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    out = tempfile.mkdtemp(prefix="run-")
-    # A generous delay keeps every bid; windows still open at the end are not emitted yet.
-    q = window_top_suppliers_stream(stream_table(spark, root, "bids"), f"{out}/top", f"{out}/ckpt", delay="1 day")
-    q.processAllAvailable()
-    q.stop()
-    got = spark.read.parquet(f"{out}/top").drop("batch_id")
-    batch = window_top_suppliers(spark, root)
-    last_closed = got.agg({"window_end": "max"}).first()[0]
-    if last_closed is not None:
-        batch = batch.where(batch.window_end <= last_closed)
-    assert _rows(got) == _rows(batch)
+def _bids_in_two_batches(spark, root, folder):
+    """The stored bids, every third one hours late, and a last made-up bid that closes all windows."""
+    bids = spark.read.parquet(f"{root}/bids.parquet")
+    late = F.pmod(F.xxhash64(*bids.columns), F.lit(3)) == 0
+    last = bids.limit(1).withColumn("bidtime", F.lit("2031-01-01 00:00"))
+    for i, part in enumerate([bids.where(~late), bids.where(late), last]):
+        part.coalesce(1).write.parquet(f"{folder}/part-{i}")
+        yield spark.readStream.schema(bids.schema).parquet(f"{folder}/part-*")
+
+
+def test_top_suppliers_stream_counts_late_bids(spark, data_dir):
+    from rivulet.streaming.revised_windows import latest_rankings
+
+    root, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    for bids in _bids_in_two_batches(spark, root, out):
+        q = window_top_suppliers_stream(bids, f"{out}/top", f"{out}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+    log = spark.read.parquet(f"{out}/top")
+    assert log.groupBy("window_start").agg(F.countDistinct("batch_id").alias("n")).where("n > 1").count() > 0
+    assert _rows(latest_rankings(spark, f"{out}/top")) == _rows(window_top_suppliers(spark, root))
+
+
+def test_a_bid_two_hours_late_changes_its_window(spark, tmp_path):
+    from rivulet.streaming.revised_windows import latest_rankings
+
+    schema = "bidtime string, price double, item string, supplier_id string"
+    rankings = []
+    for i, bid in enumerate([("2024-03-04 10:01", 4.0, "a", "s1"), ("2024-03-04 12:20", 1.0, "a", "s1"), ("2024-03-04 10:02", None, "b", None), ("2024-03-04 10:09", 5.0, "b", "s2")]):
+        spark.createDataFrame([bid], schema).coalesce(1).write.parquet(str(tmp_path / f"in-{i}"))
+        bids = spark.readStream.schema(schema).parquet(str(tmp_path / "in-*"))
+        q = window_top_suppliers_stream(bids, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        q.processAllAvailable()
+        q.stop()
+        rankings.append([(r.rownum, r.supplier_id, r.price, r.cnt) for r in latest_rankings(spark, str(tmp_path / "out")).orderBy("window_start", "rownum").collect()])
+    first = (1, "s1", 4.0, 1)
+    assert rankings == [[], [first], [first, (2, None, None, 1)], [(1, "s2", 5.0, 1), (2, "s1", 4.0, 1), (3, None, None, 1)]]
 
 
 def test_order_timeout_stream_outcomes(spark, data_dir):
@@ -91,6 +115,34 @@ def test_order_timeout_stream_ignores_arrival_order(spark, tmp_path):
     assert got == want
 
 
+def test_orders_paid_days_later_and_absurd_times(spark, tmp_path):
+    from rivulet.plans.orders import classify_orders, parse_order_events
+    from rivulet.streaming.order_timeout import order_timeout_stream
+
+    # Made-up lines; each list arrives as a batch of its own.
+    hour, huge = 3600, 2**63 - 1
+    batches = [
+        ["1,create,,1000", f"2,create,,{huge}", f"3,pay,t,{huge}", "4,create,,1700000000000000", "5,create,,1000"],
+        [f"6,create,,{30 * hour}"],
+        [f"7,create,,{60 * hour}"],
+        [f"1,pay,t,{1000 + 32 * hour}", "5,pay,t,1100", "2,pay,t,5"],
+        [f"8,create,,{90 * hour}"],
+    ]
+    want = {1: "paid_late", 2: "paid", 3: "paid_without_create", 4: "timeout", 5: "paid", 6: "timeout", 7: "timeout", 8: "timeout"}
+    lines, out = tmp_path / "lines", str(tmp_path / "out")
+    lines.mkdir()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    for i, batch in enumerate(batches):
+        (lines / f"{i}.txt").write_text("\n".join(batch))
+        stream = order_timeout_stream(spark.readStream.text(str(lines)).withColumnRenamed("value", "line"))
+        query = stream.writeStream.option("checkpointLocation", str(tmp_path / "c")).format("parquet").option("path", out)
+        query.trigger(availableNow=True).start().awaitTermination()
+    seen = {r.order_id: r.status for r in spark.read.parquet(out).orderBy("emitted_at").collect()}
+    whole = spark.read.text(str(lines)).withColumnRenamed("value", "line")
+    assert {r.order_id: r.status for r in classify_orders(parse_order_events(whole)).collect()} == want
+    assert seen == {order: status for order, status in want.items() if order != 8}
+
+
 def test_goods_lookup_stream_equals_batch_and_rereads_dimension(spark, data_dir):
     from rivulet.plans.goods import goods_orders_lookup_join
     from rivulet.sources.tables import read_table
@@ -321,25 +373,17 @@ def test_distinct_ips_stream_equals_batch_for_closed_minutes(spark, data_dir):
     assert _rows(got) == _rows(batch)
 
 
-def test_top_bids_stream_equals_batch_for_closed_windows(spark, data_dir):
+def test_top_bids_stream_counts_late_bids(spark, data_dir):
     from rivulet.plans.bids import window_top_bids
-    from rivulet.streaming.order_timeout import ROCKSDB_PROVIDER
+    from rivulet.streaming.revised_windows import latest_rankings, write_rankings
     from rivulet.streaming.top_bids import top_bids_stream
 
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    root = os.path.join(data_dir, "sf0.001")
-    folder = tempfile.mkdtemp(prefix="run-")
-    q = (
-        top_bids_stream(stream_table(spark, root, "bids"), delay="1 day")
-        .writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/ckpt")
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    got = spark.read.parquet(f"{folder}/out")
-    assert got.count() > 0
-    last = got.agg(F.max("window_end")).first()[0]
-    batch = window_top_bids(spark, root).where(F.col("window_end") <= last)
-    assert _rows(got) == _rows(batch)
+    root, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    for bids in _bids_in_two_batches(spark, root, out):
+        q = write_rankings(top_bids_stream(bids), f"{out}/top", f"{out}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+    assert _rows(latest_rankings(spark, f"{out}/top")) == _rows(window_top_bids(spark, root))
 
 
 def test_order_info_stream_equals_compacted_table(spark, data_dir):
@@ -476,7 +520,7 @@ def test_best_bids_order_ties_and_nulls():
     )
     assert best_bids(bids, 2)["bid_time_us"].tolist() == [3, 2, 4]
     (kept,) = contenders(iter([bids]), 2)
-    assert sorted(kept["bid_time_us"]) == [2, 3, 4, 9]
+    assert sorted(kept["bid_time_us"]) == [2, 3, 4]
 
 
 def test_order_timeout_outputs_resume(spark, tmp_path):
