@@ -55,9 +55,20 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
+    """A weight for each feature.  Most are zero, so only the others are sent to other processes."""
+
     bias: float
     weights: np.ndarray
 
+    def __getstate__(self) -> tuple[float, np.ndarray, np.ndarray]:
+        used = np.flatnonzero(self.weights).astype(np.int32)
+        return self.bias, used, self.weights[used]
+
+    def __setstate__(self, state: tuple[float, np.ndarray, np.ndarray]) -> None:
+        self.bias, used, weights = state
+        self.weights = np.zeros(FEATURES, np.float32)
+        self.weights[used] = weights
+
     def logit(self, features: np.ndarray) -> float:
         return self.bias + float(self.weights[features].sum())
 

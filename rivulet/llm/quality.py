@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,7 +103,7 @@ def weigh(evidence: np.ndarray, labels: np.ndarray, prior: list[float]) -> np.nd
         used = np.delete(used, np.argmin(w[:-1]))
 
 
-def odds(counts: np.ndarray) -> np.ndarray:
+def odds(counts: np.ndarray) -> Model:
     """Log odds of each feature from its numbers of bad and good documents (rows); the last column counts all of them.
 
     Features that are no more frequent on either side than chance allows have none.
@@ -112,7 +113,7 @@ def odds(counts: np.ndarray) -> np.ndarray:
     deviation = np.sqrt(np.maximum(both * share * (1 - share), 1e-9))
     linked = (both >= LEAST_TEXTS) & (np.abs(good - both * share) >= LEAST_LINK * deviation)
     found = np.log((good + 0.5) / (totals[1] + 1)) - np.log((bad + 0.5) / (totals[0] + 1))
-    return np.where(linked, found, 0).astype(np.float32)
+    return Model(0.0, np.where(linked, found, 0).astype(np.float32))
 
 
 @dataclass
@@ -120,12 +121,12 @@ class View:
     """What one view learned from labelled documents, and from those that the other view was sure about."""
 
     taught: Model
-    told: np.ndarray
+    told: Model
     weights: np.ndarray
 
     def evidence(self, rows: list[np.ndarray]) -> np.ndarray:
         # Words are not independent: the mean over a document's telling features does not grow with its length.
-        told = [self.told[r] for r in rows]
+        told = [self.told.weights[r] for r in rows]
         return np.column_stack([self.taught.logits(rows), [t.sum() / max(1, np.count_nonzero(t)) for t in told]])
 
     def logits(self, rows: list[np.ndarray]) -> np.ndarray:
@@ -145,26 +146,26 @@ class Views:
         return sigmoid(evidence @ self.weights[:-1] + self.weights[-1])
 
 
-def count_sure(features: DataFrame, views: Views, copies: np.ndarray) -> dict[str, np.ndarray]:
+def count_sure(features: DataFrame, views: Views, weights: Broadcast[np.ndarray]) -> dict[str, np.ndarray]:
     """For each view, its features' numbers of bad and good documents by the labels that the other is sure about.
 
-    Near copies share the weight of one document.
+    ``weights`` has what a document with each mark counts for.
     """
-    shared = features.sparkSession.sparkContext.broadcast((views, copies))
+    shared = features.sparkSession.sparkContext.broadcast(views)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (views, copies), counts = shared.value, np.zeros((2, 2, FEATURES + 1), np.int64)
+        views, counts = shared.value, np.zeros((2, 2, FEATURES + 1), np.int64)
         for batch in batches:
             content, metadata = (array_rows(pa.chunked_array([batch.column(c)])) for c in ("content", "metadata"))
-            weights = np.maximum(1, COPY_WEIGHT // copies[batch.column("mark").to_numpy()])
+            weight = weights.value[batch.column("mark").to_numpy()].astype(np.int64)
             for told, (view, rows, others) in enumerate([(views.metadata, metadata, content), (views.content, content, metadata)]):
                 good = sigmoid(view.logits(rows))
                 for label, sure in enumerate((good <= 1 - SURE, good >= SURE)):
                     chosen = np.flatnonzero(sure)
                     if len(chosen):
                         sizes = [len(others[i]) for i in chosen]
-                        np.add.at(counts[told, label], np.concatenate([others[i] for i in chosen]), np.repeat(weights[chosen], sizes))
-                        counts[told, label, -1] += weights[chosen].sum()
+                        np.add.at(counts[told, label], np.concatenate([others[i] for i in chosen]), np.repeat(weight[chosen], sizes))
+                        counts[told, label, -1] += weight[chosen].sum()
         told, label, feature = np.nonzero(counts)
         columns = [told.astype(np.int32), label.astype(np.int32), feature.astype(np.int32), counts[told, label, feature]]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["told", "label", "feature", "n"])
@@ -173,6 +174,7 @@ def count_sure(features: DataFrame, views: Views, copies: np.ndarray) -> dict[st
     # At most four numbers for each feature, whatever the number of documents.
     found, counts = sums.toArrow(), np.zeros((2, 2, FEATURES + 1))
     counts[tuple(found[c].to_numpy() for c in ("told", "label", "feature"))] = found["n"].to_numpy()
+    shared.destroy()
     return dict(zip(("content", "metadata"), counts, strict=True))
 
 
@@ -194,12 +196,12 @@ def co_train(
     def combined(told: dict[str, np.ndarray]) -> Views:
         views = {v: View(taught[v], told[v], np.array([1.0, 0.0, 0.0])) for v in taught}
         for name, view in views.items():
-            if view.told.any():
+            if view.told.weights.any():
                 view.weights = weigh(view.evidence(held_rows[name]), labels[held], [1.0, 1.0])
         evidence = np.column_stack([view.logits(held_rows[name]) for name, view in views.items()])
         return Views(**views, weights=weigh(evidence, labels[held], [0.5, 0.5]))
 
-    views = combined({v: np.zeros(FEATURES, np.float32) for v in taught})
+    views = combined({v: Model(0.0, np.zeros(FEATURES, np.float32)) for v in taught})
     if not len(labels) or not rounds:
         return views
     copies = np.ones(FEATURES, np.int64)
@@ -207,8 +209,11 @@ def co_train(
     copies[found["mark"].to_numpy()] = found["count"].to_numpy()
     # In a large corpus, documents that are no copies share marks too.
     copies = np.maximum(copies * FEATURES // max(FEATURES, int(copies.sum())), 1)
+    # Near copies share the weight of one document.
+    weights = others.sparkSession.sparkContext.broadcast(np.maximum(COPY_WEIGHT // copies, 1).astype(np.uint16))
     for _ in range(rounds):
-        views = combined({v: odds(c) for v, c in count_sure(others, views, copies).items()})
+        views = combined({v: odds(c) for v, c in count_sure(others, views, weights).items()})
+    weights.destroy()
     return views
 
 
