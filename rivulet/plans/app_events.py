@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.hashing import java_string_hash, partition_for_hash
@@ -66,6 +66,31 @@ def app_action_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """For accounts first seen on the same UTC day, how many are active on that and each later day.
+
+    ``events`` has ``account_id`` and ``c_time`` in epoch seconds; times outside the years 1 to 9999 do not count.
+    """
+    timed = events.where(F.col("account_id").isNotNull() & F.col("c_time").between(-62_135_596_800, 253_402_300_799))
+    active = timed.select("account_id", F.floor(F.col("c_time") / 86_400).cast("int").alias("day")).distinct()
+    cohorts = active.withColumn("first", F.min("day").over(Window.partitionBy("account_id")))
+    counts = cohorts.groupBy("first", (F.col("day") - F.col("first")).alias("day_number")).agg(F.count("*").alias("accounts"))
+    # Every account is active on its first day.
+    size = F.max(F.when(F.col("day_number") == 0, F.col("accounts"))).over(Window.partitionBy("first"))
+    return counts.withColumn("cohort_size", size).select(
+        F.date_from_unix_date("first").alias("cohort_day"),
+        "day_number",
+        "accounts",
+        "cohort_size",
+        (F.col("accounts") / F.col("cohort_size")).alias("share"),
+    )
+
+
+def account_daily_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each day's new app accounts come back on each later day."""
+    return retention(app_events_decode(spark, root))
+
+
 def app_events_dynamic_json(spark: SparkSession, root: str) -> DataFrame:
     """Which records parse as schemaless JSON objects, and their top-level keys."""
     use_utc(spark)
@@ -173,3 +198,17 @@ SELECT "partition", "offset",
   abs((CASE WHEN is_text AND u >= 2147483648 THEN u - 4294967296 ELSE u END) % 6)::INTEGER AS out_partition, value
 FROM h
 """
+
+ACCOUNT_DAILY_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT account_id, CAST(floor(c_time / 86400.0) AS INTEGER) AS day FROM ({APP_EVENTS_DECODE_SQL}) e
+  WHERE account_id IS NOT NULL AND c_time BETWEEN -62135596800 AND 253402300799
+), f AS (
+  SELECT account_id, min(day) AS first FROM a GROUP BY 1
+), n AS (
+  SELECT first, count(*) AS cohort_size FROM f GROUP BY 1
+)
+SELECT DATE '1970-01-01' + first AS cohort_day, day - first AS day_number, count(*) AS accounts, any_value(cohort_size) AS cohort_size,
+  count(*) / any_value(cohort_size) AS share
+FROM a JOIN f USING (account_id) JOIN n USING (first) GROUP BY first, day
+"""

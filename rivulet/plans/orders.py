@@ -117,6 +117,40 @@ def order_shipment_interval_join(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def shipping_by_day(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per UTC day of ``order_time``, how soon orders had their first shipment at or after that time."""
+    after = (orders["order_id"] == shipments["s_order_id"]) & (shipments["shipment_time"] >= orders["order_time"])
+    first = orders.join(shipments, after, "left").groupBy("order_id", "order_time").agg(F.min("shipment_time").alias("shipped"))
+    micros = F.unix_micros("shipped") - F.unix_micros("order_time")
+    soon = micros <= INTERVAL_DAYS * 24 * 3600 * 1_000_000
+    return first.groupBy(F.to_date("order_time").alias("day")).agg(
+        F.count("*").alias("orders"),
+        F.count_if(soon).alias(f"shipped_in_{INTERVAL_DAYS}_days"),
+        F.count_if(~soon).alias("shipped_later"),
+        F.count_if(F.col("shipped").isNull()).alias("not_shipped"),
+        (F.avg(micros) / 3_600_000_000).alias("mean_hours"),
+    )
+
+
+def order_shipping_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per order day, orders shipped within three days, later or not at all, and the mean hours to the first shipment."""
+    return shipping_by_day(*orders_with_shipments(spark, root))
+
+
+ORDER_SHIPPING_DAILY_SQL = """
+WITH f AS (
+  SELECT o.id, o.order_time AS t,
+    (SELECT min(s.shipment_time) FROM shipments s WHERE s.order_id = o.id AND s.shipment_time >= o.order_time) AS shipped
+  FROM (SELECT DISTINCT id, order_time FROM shop_orders) o
+)
+SELECT CAST(timezone('UTC', t) AS DATE) AS day, count(*) AS orders,
+  count(*) FILTER (WHERE shipped <= t + INTERVAL 3 DAY) AS shipped_in_3_days,
+  count(*) FILTER (WHERE shipped > t + INTERVAL 3 DAY) AS shipped_later,
+  count(*) FILTER (WHERE shipped IS NULL) AS not_shipped,
+  avg(epoch_us(shipped) - epoch_us(t)) / 3600000000 AS mean_hours
+FROM f GROUP BY 1
+"""
+
 ORDER_PAY_TIMEOUT_SQL = r"""
 WITH p AS (
   SELECT string_split(line, ',') AS f FROM order_log
