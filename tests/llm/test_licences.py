@@ -31,6 +31,10 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 GPL = """Shared under the terms of the GNU General Public License as published by
 its authors, either version {} of the License, or (at your option) any later version"""
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
 
 @pytest.mark.parametrize(
     ("text", "licences"),
@@ -53,6 +57,34 @@ its authors, either version {} of the License, or (at your option) any later ver
         (f"{GPL.format(3)}\n{GPL.format(2)}", ["GPL-3.0-or-later", "GPL-2.0-or-later"]),
         (MPL, ["MPL-2.0"]),
         ("Shared\nunder\nCC BY 4.0", ["CC-BY-4.0"]),
+        ("SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later OR BSD-3-Clause", ["GPL-2.0-or-later", "BSD-3-Clause"]),
+        ('name = "x"\nlicense = "Apache-2.0"', ["Apache-2.0"]),
+        ("The MIT License (MIT)", ["MIT"]),
+        (f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{MIT}", ["MIT"]),
+        ("Apache License\nVersion 2.0, January 2004", ["Apache-2.0"]),
+        ("Released under the BSD 2-Clause License.", ["BSD-2-Clause"]),
+        ("Licensed under the GPLv3.", ["GPL-3.0-only"]),
+        ("Licensed under the GPLv3+.", ["GPL-3.0-or-later"]),
+        ("This library is under the GNU Lesser General Public License, version 2.1 or later.", ["LGPL-2.1-or-later"]),
+        ("Offered under version 3 of the GNU Affero General Public License.", ["AGPL-3.0-only"]),
+        (GPL.format(3).replace("General", "Affero General"), ["AGPL-3.0-or-later"]),
+        ("The tool is distributed under the ISC license.", ["ISC"]),
+        (ISC, ["ISC"]),
+        ("Released under the Unlicense.", ["Unlicense"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Shared under the zlib License.", ["Zlib"]),
+        ("Made available under the terms of the Eclipse Public License 2.0 which comes with it.", ["EPL-2.0"]),
+        ("Licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Shared under Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported.", ["CC-BY-NC-SA-3.0"]),
+        ("Licensed under the MIT license or the Apache License, Version 2.0, at your option.", ["MIT", "Apache-2.0"]),
+        ("MIT license or the Apache License, Version 2.0", ["MIT", "Apache-2.0"]),
+        ("The parser is MIT licensed.", ["MIT"]),
+        ("It was never under the MIT License.", []),
+        ("It is no longer available under the MIT License but under the BSD License.", ["BSD"]),
+        ("It isn't released under the MIT License or the BSD License.", []),
+        ("They studied under MIT professors and liked the MIT License.", []),
+        ("The lawyers compared the GNU General Public License, version 2 with others.", []),
         ("A driving license was under review. Permission denied.", []),
         ("", []),
     ],
