@@ -98,10 +98,10 @@ def asof_join(
        within a bucket each fact takes the last version seen so far, carried
        as one struct so a null field never inherits an older value.
     2. Facts whose bucket holds no earlier version take the last version of an
-       earlier bucket.  These are gathered from the versions alone, as one
-       list per key with at most one entry per bucket, and joined by key.
+       earlier bucket.  One row per key and bucket carries it from bucket to
+       bucket, and is joined back by both.
 
-    So the facts are computed once, and a task sees the rows of one key in one
+    So a fact meets one version at most, and a task sees the rows of one key in one
     bucket, or the buckets of one key.  By default buckets are quantile ranges of time over
     facts and versions together (``buckets`` of them, default the shuffle
     partition count), so each holds about the same share of all rows and a
@@ -148,13 +148,13 @@ def asof_join(
         Window.unboundedPreceding, Window.currentRow
     )
     fact_rows = both.withColumn("_in", F.last("_v", ignorenulls=True).over(w_in)).where(F.col("_kind") == 1)
-    bucket_last = (
-        both.where(F.col("_kind") == 0).groupBy("_k", "_b").agg(F.max_by("_v", F.struct(*order)).alias("_v"))
+    last_in_bucket = both.groupBy("_k", "_b").agg(
+        F.max_by("_v", F.when(F.col("_kind") == 0, F.struct(*order))).alias("_last")
     )
-    history = bucket_last.groupBy("_k").agg(F.collect_list(F.struct("_b", "_v")).alias("_history"))
-    joined = fact_rows.join(history, "_k", "left")
-    earlier = F.array_max(F.filter("_history", lambda past: past["_b"] < F.col("_b")))
-    chosen = F.coalesce(F.col("_in"), earlier["_v"])
+    w_before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_in_bucket.select("_k", "_b", F.last("_last", ignorenulls=True).over(w_before).alias("_before"))
+    joined = fact_rows.join(carried, ["_k", "_b"], "left")
+    chosen = F.coalesce(F.col("_in"), F.col("_before"))
     live = chosen.isNotNull() & ~chosen["_deleted"]
     return joined.select(
         *[F.col(c) for c in fact_cols],

@@ -103,24 +103,57 @@ def max_before(
     out_col: str,
     bucket_width: int | None = None,
     partitions: int | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Max of ``value`` over all rows whose ``order_col`` is strictly smaller.
+    """Max of ``value`` over all rows (of equal ``keys``, never null) whose ``order_col`` is strictly smaller.
 
     This is a watermark as seen by each arriving row: the largest event time
     among earlier arrivals.  Inside a bucket a range frame ending just before
     the current order value handles ties; across buckets a prefix maximum
     over one row per bucket is joined back.
     """
-    b = order_buckets(df.withColumn("_v", value), [], order_col, bucket_width, partitions)
-    w_in = Window.partitionBy("_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    b = order_buckets(df.withColumn("_v", value), keys, order_col, bucket_width, partitions)
+    w_in = Window.partitionBy(*keys, "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in", F.max("_v").over(w_in))
-    maxima = b.groupBy("_b").agg(F.max("_v").alias("_bmax"))
-    # One row per bucket: a prefix maximum over a table sized by the number
+    maxima = b.groupBy(*keys, "_b").agg(F.max("_v").alias("_bmax"))
+    # One row per bucket and key: a prefix maximum over a table sized by the number
     # of buckets, not by the data volume.
-    w_prev = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = maxima.select("_b", F.max("_bmax").over(w_prev).alias("_before"))
+    w_prev = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = maxima.select(*keys, "_b", F.max("_bmax").over(w_prev).alias("_before"))
     return (
-        within.join(before, "_b", "left")
+        within.join(before, [*keys, "_b"], "left")
         .withColumn(out_col, F.greatest("_in", "_before"))
         .drop("_b", "_in", "_before", "_v")
     )
+
+
+def with_neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    ties: Sequence[Column],
+    value: Column,
+    bucket_width: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``previous`` and ``next``: ``value`` in the rows before and after this one with the same keys.
+
+    Rows are ordered by the numeric ``order_col``, then ``ties``; ``keys`` are never null.
+    ``value`` is a struct, so a neighbour with null fields differs from none.  Rows at the
+    edge of a bucket take their neighbour from one row per key and bucket.
+    """
+    b = order_buckets(df, keys, order_col, bucket_width, partitions).withColumn("_value", value)
+    order = [F.col(order_col), *ties]
+    near = Window.partitionBy(*keys, "_b").orderBy(*order)
+    within = b.withColumn("_lag", F.lag("_value").over(near)).withColumn("_lead", F.lead("_value").over(near))
+    position = F.struct(*order)
+    edges = b.groupBy(*keys, "_b").agg(
+        F.min_by("_value", position).alias("_first"), F.max_by("_value", position).alias("_last")
+    )
+    far = Window.partitionBy(*keys).orderBy("_b")
+    beyond = edges.select(
+        *keys, "_b", F.lag("_last").over(far).alias("_before"), F.lead("_first").over(far).alias("_after")
+    )
+    return within.join(beyond, [*keys, "_b"]).select(
+        *df.columns, F.coalesce("_lag", "_before").alias("previous"), F.coalesce("_lead", "_after").alias("next")
+    )
