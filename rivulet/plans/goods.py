@@ -174,7 +174,7 @@ WHERE topic IN ({topics}) AND value IS NOT NULL
   AND TRY_CAST(string_split(decode(value), ' ')[2] AS INTEGER) IS NOT NULL
   AND TRY_CAST(string_split(decode(value), ' ')[3] AS INTEGER) IS NOT NULL
 """
-_BOTH = _GOODS_FACTS_SQL.format(topics="'goods_orders_a', 'goods_orders_b'")
+VALID_GOODS_ORDERS_SQL = _BOTH = _GOODS_FACTS_SQL.format(topics="'goods_orders_a', 'goods_orders_b'")
 _A = _GOODS_FACTS_SQL.format(topics="'goods_orders_a'")
 
 GOODS_COUNT_SUMS_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.ordered import with_neighbours
 from rivulet.operators.ranking import top_n
 from rivulet.plans.common import table
 
@@ -41,6 +42,37 @@ def top_cities_per_state(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("state", "city", "population")
 
 
+def migrations(moves: DataFrame) -> DataFrame:
+    """Moves from state to state per UTC day, and how many people made them; no state is a state of its own.
+
+    Of a person's arrivals at one instant, that with the smallest city, then state (nulls last), counts.
+    """
+    first = F.min_by(F.struct("state"), F.struct("city", F.col("state").isNull(), "state"))
+    arrivals = moves.groupBy("id", F.unix_micros("arrival_time").alias("micros")).agg(first.alias("to"))
+    moved = with_neighbours(arrivals, ["id"], "micros", [], F.col("to")).where(
+        F.col("previous").isNotNull() & ~F.col("previous.state").eqNullSafe(F.col("to.state"))
+    )
+    day = F.to_date(F.timestamp_micros("micros"))
+    return moved.groupBy(day.alias("day"), F.col("previous.state").alias("from_state"), F.col("to.state").alias("to_state")).agg(
+        F.count(F.lit(1)).alias("moves"), F.count_distinct("id").alias("people")
+    )
+
+
+def state_migration_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How many people moved from each state to each other state, by day."""
+    return migrations(table(spark, root, "moves"))
+
+
+STATE_MIGRATION_DAILY_SQL = """
+WITH a AS (
+  SELECT DISTINCT ON (id, arrival_time) id, arrival_time, state FROM moves ORDER BY id, arrival_time, city, state NULLS LAST
+), p AS (
+  SELECT *, lag(state) OVER w AS from_state, row_number() OVER w AS n FROM a WINDOW w AS (PARTITION BY id ORDER BY arrival_time)
+)
+SELECT CAST(timezone('UTC', arrival_time) AS DATE) AS day, from_state, state AS to_state, count(*) AS moves, count(DISTINCT id) AS people
+FROM p WHERE n > 1 AND state IS DISTINCT FROM from_state GROUP BY 1, 2, 3
+"""
+
 _CURRENT_SQL = """
 SELECT id, city, state FROM moves
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_time DESC, city, state NULLS LAST) = 1

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.time import minute_label
 from rivulet.operators.joins import asof_join
+from rivulet.operators.ordered import with_neighbours
 from rivulet.operators.ranking import keep_last
 from rivulet.session import use_utc
 from rivulet.sources.payloads import split_user_source, with_order_fields
@@ -111,6 +112,37 @@ def order_versions(spark: SparkSession, root: str) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
+def version_history(versions: DataFrame) -> DataFrame:
+    """From when to when each order had which user and source; ``valid_to`` is null for what still holds.
+
+    Versions that change nothing lengthen the row before them, and a delete ends it.  Of
+    versions at one time, that with the largest partition, then offset, counts.
+    """
+    fields = ["user_name", "order_source", "deleted"]
+    latest = versions.groupBy("id", F.unix_micros("update_time").alias("micros")).agg(
+        F.max_by(F.struct(*fields), F.struct("partition", "offset")).alias("version")
+    )
+    same = F.col("previous").eqNullSafe(F.col("version"))
+    changes = with_neighbours(latest, ["id"], "micros", [], F.col("version")).where(~same).select(latest.columns)
+    return (
+        with_neighbours(changes, ["id"], "micros", [], F.struct("micros"))
+        .where(~F.col("version.deleted"))
+        .select(
+            "id",
+            F.timestamp_micros("micros").alias("valid_from"),
+            F.timestamp_micros("next.micros").alias("valid_to"),
+            "version.user_name",
+            "version.order_source",
+        )
+    )
+
+
+def order_info_history(spark: SparkSession, root: str) -> DataFrame:
+    """The upsert log of order versions as a history table."""
+    use_utc(spark)
+    return version_history(order_versions(spark, root))
+
+
 def record_times(spark: SparkSession, root: str) -> DataFrame:
     """Record times of both order topics: one pruned column, for bucket bounds."""
     records = topic_records(spark, root, [ORDER_FLOW, ORDER_INFO], distinct=False, columns=["timestamp"])
@@ -191,6 +223,20 @@ FROM topic_log
 WHERE topic = 'order_info' AND key IS NOT NULL AND regexp_full_match(decode(key), '[+-]?[0-9]+')
 """
 
+ORDER_INFO_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT ON (id, update_time) * FROM ({_VERSIONS_SQL}) ORDER BY id, update_time, "partition" DESC, "offset" DESC
+), c AS (
+  SELECT *, row_number() OVER w = 1 OR deleted <> lag(deleted) OVER w OR user_name IS DISTINCT FROM lag(user_name) OVER w
+    OR order_source IS DISTINCT FROM lag(order_source) OVER w AS changed
+  FROM v WINDOW w AS (PARTITION BY id ORDER BY update_time)
+), h AS (
+  SELECT *, lead(update_time) OVER (PARTITION BY id ORDER BY update_time) AS ends FROM c WHERE changed
+)
+SELECT id, timezone('UTC', update_time) AS valid_from, timezone('UTC', ends) AS valid_to, user_name, order_source
+FROM h WHERE NOT deleted
+"""
+
 ORDER_INFO_COMPACTED_SQL = f"""
 WITH v AS ({_VERSIONS_SQL}),
 last_in_partition AS (

@@ -17,6 +17,8 @@ PLAN_MODULES = [
     "payments",
     "server_log",
     "ticks",
+    "topic_quality",
+    "visits",
 ]
 
 
