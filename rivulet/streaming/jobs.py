@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.plans.order_flow import minute_partition_rows, parsed_orders
 from rivulet.sinks.tables import append_batch, batch_log, commit_ready_partitions, publish_partitions
 from rivulet.session import use_utc
-from rivulet.sources.topic import RECORD_ID
 from rivulet.streaming.revised_windows import top_suppliers_stream, write_rankings
+from rivulet.streaming.seen_records import new_records
 
 ORDER_FLOW = "order_flow"
 
@@ -42,15 +42,11 @@ def orders_topic_to_table_stream(
     """Append the valid order records of a topic to a table; rejected ones go aside.
 
     Re-delivered copies are dropped by record id however late they come, and no
-    record is dropped for being late.  State holds the ids, so a large topic
-    wants the RocksDB state store.  The sink is
+    record is dropped for being late.  The sink is
     a file sink keyed by the checkpoint: after a restart no batch is written
     twice.  Files roll with the trigger interval.
     """
-    parsed = parsed_orders(
-        records.where(F.col("topic") == topic)
-        .dropDuplicates(RECORD_ID)
-    )
+    parsed = parsed_orders(new_records(records.where(F.col("topic") == topic)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -97,10 +93,7 @@ def orders_to_minute_partitions_stream(
     spark: SparkSession = records.sparkSession
     use_utc(spark)
     valid = (
-        parsed_orders(
-            records.where(F.col("topic") == ORDER_FLOW)
-            .dropDuplicates(RECORD_ID)
-        )
+        parsed_orders(new_records(records.where(F.col("topic") == ORDER_FLOW)))
         .where("valid")
     )
     progress_path = f"{commits_path}_progress"
@@ -180,10 +173,7 @@ def goods_lookup_stream(
     from rivulet.plans.goods import TOPIC_A, enrich_with_goods, goods_messages
     from rivulet.sources.payloads import with_goods_fields
 
-    facts = with_goods_fields(
-        records.where(F.col("topic") == TOPIC_A)
-        .dropDuplicates(RECORD_ID)
-    ).where("valid")
+    facts = with_goods_fields(new_records(records.where(F.col("topic") == TOPIC_A))).where("valid")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         goods = read_goods().select("goods_id", "goods_name", "dt")
@@ -231,10 +221,7 @@ def decode_topic_stream(
     import logging
 
     log = logging.getLogger("rivulet.streaming")
-    source = (
-        records.where(F.col("topic") == topic)
-        .dropDuplicates(RECORD_ID)
-    )
+    source = new_records(records.where(F.col("topic") == topic))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -14,18 +14,15 @@ from rivulet.plans.payments import cumulative_alerts
 from rivulet.session import use_utc
 from rivulet.sinks.tables import append_batch
 from rivulet.sources.payloads import split_user_source, with_goods_fields
-from rivulet.sources.topic import RECORD_ID, utf8_text
+from rivulet.sources.topic import utf8_text
 from rivulet.streaming.incremental import CachedDimension, incremental_stream
+from rivulet.streaming.seen_records import new_records
 
 
 # Hash buckets of order ids partitioning the as-of stream's log.
 ID_BUCKETS = 256
 
 
-def _distinct_records(records: DataFrame) -> DataFrame:
-    return records.dropDuplicates(RECORD_ID)
-
-
 def goods_cumulative_stream(
     records: DataFrame,
     load_goods: Callable[[], DataFrame],
@@ -43,7 +40,7 @@ def goods_cumulative_stream(
     """
     use_utc(records.sparkSession)
     goods = CachedDimension(lambda: load_goods().where(F.col("dt") == 1).select("goods_id", "goods_name"), ttl_seconds)
-    facts = with_goods_fields(_distinct_records(records.where(F.col("topic").isin(list(topics))))).where("valid")
+    facts = with_goods_fields(new_records(records.where(F.col("topic").isin(list(topics))))).where("valid")
 
     def prepare(batch: DataFrame) -> DataFrame:
         joined = batch.join(goods.get(), ["goods_id"])
@@ -91,7 +88,7 @@ def order_asof_stream(records: DataFrame, output: str, checkpoint: str) -> Strea
     id, as-of joined to that id's versions (a null value deletes).
     """
     use_utc(records.sparkSession)
-    both = _distinct_records(records.where(F.col("topic").isin(ORDER_FLOW, ORDER_INFO)))
+    both = new_records(records.where(F.col("topic").isin(ORDER_FLOW, ORDER_INFO)))
     user_name, order_source = split_user_source(utf8_text("value"))
 
     def prepare(batch: DataFrame) -> DataFrame:
