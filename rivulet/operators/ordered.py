@@ -104,15 +104,18 @@ def max_before(
     bucket_width: int | None = None,
     partitions: int | None = None,
     keys: Sequence[str] = (),
+    bounds_source: DataFrame | None = None,
 ) -> DataFrame:
     """Max of ``value`` over all rows (of equal ``keys``, never null) whose ``order_col`` is strictly smaller.
 
     This is a watermark as seen by each arriving row: the largest event time
     among earlier arrivals.  Inside a bucket a range frame ending just before
     the current order value handles ties; across buckets a prefix maximum
-    over one row per bucket is joined back.
+    over one row per bucket is joined back.  ``bounds_source``, a cheap DataFrame
+    with ``order_col``, may set the buckets' bounds (see ``order_buckets``).
     """
-    b = order_buckets(df.withColumn("_v", value), keys, order_col, bucket_width, partitions)
+    valued = df.withColumn("_v", value)
+    b = order_buckets(valued, keys, order_col, bucket_width, partitions, F.col(order_col), bounds_source)
     w_in = Window.partitionBy(*keys, "_b").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     within = b.withColumn("_in", F.max("_v").over(w_in))
     maxima = b.groupBy(*keys, "_b").agg(F.max("_v").alias("_bmax"))

@@ -33,9 +33,7 @@ DECODED_COLUMNS = [
 def decode_app_events(records: DataFrame) -> DataFrame:
     """Typed app events from envelopes; records that do not parse are dropped."""
     parsed = parse_once(records.select("partition", "offset", "value"), json_object(F.col("value")), "_j")
-    decoded = parsed.where(F.col("_j").isNotNull()).select(
-        "partition", "offset", decode_app_event(F.col("_j")).alias("_e")
-    )
+    decoded = parse_once(parsed.where(F.col("_j").isNotNull()), decode_app_event(F.col("_j")), "_e")
     return decoded.select("partition", "offset", *[F.col(f"_e.{c}").alias(c) for c in DECODED_COLUMNS[2:]])
 
 

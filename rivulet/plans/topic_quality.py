@@ -39,7 +39,7 @@ def daily_quality(records: DataFrame) -> DataFrame:
         malformed(F.col("topic"), F.col("value")).alias("malformed"),
     )
     distinct = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("deliveries"))
-    known = max_before(distinct, "offset", F.col("micros"), "latest", keys=["topic", "partition"])
+    known = max_before(distinct, "offset", F.col("micros"), "latest", keys=["topic", "partition"], bounds_source=records)
     return known.groupBy("topic", F.to_date(F.timestamp_micros("micros")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("deliveries") - 1).alias("redelivered"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.joins import asof_join
 from rivulet.operators.ordered import with_neighbours
 from rivulet.plans.clicks import hits
+from rivulet.session import stored
 
 VISIT_GAP_MS = 30 * 60 * 1000
 STAGES = {"product": "prod.html", "cart": "cart.html", "order": "order.html"}
@@ -56,7 +57,8 @@ def funnel(clicks: DataFrame) -> DataFrame:
         F.struct("timestamp", "ingest_time", "url").alias("place"),
     )
     versions = entries.select(F.col("visitor").alias("user"), F.col("start").alias("since"), "start")
-    placed = asof_join(steps, versions, "user", "at", "since", ["start"])
+    times = clicks.select(F.timestamp_millis("timestamp").alias("_t"))
+    placed = asof_join(steps, versions, "user", "at", "since", ["start"], time_sample=times)
 
     def place(pick: Column, stage: str) -> Column:
         return pick(F.when(F.col("page") == STAGES[stage], F.col("place")))
@@ -83,7 +85,8 @@ def funnel(clicks: DataFrame) -> DataFrame:
 
 def visit_purchase_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many visits of each day get from a product page to the cart and on to an order."""
-    return funnel(visit_clicks(hits(spark, root)))
+    # Several steps read the clicks, so visits are worked out once and written.
+    return funnel(stored(visit_clicks(hits(spark, root)), "visit-clicks"))
 
 
 _VISIT_CLICKS_SQL = """
