@@ -1,13 +1,9 @@
 """City populations on a stream of moves, with signed updates.
 
-Spark passes no retractions between streaming operators, so the change is
-made explicit: a keyed-state handler per person keeps the person's current
-place (latest arrival; ties to the smallest city, then state, nulls last) and,
-when a batch changes it, emits ``-1`` for the old place and ``+1`` for the new
-one.  Each micro-batch's deltas are written under its batch id (a replayed
-batch rewrites itself); populations are the sums of the deltas, and the top
-cities per state are re-ranked for the states a batch touched, emitting
-retractions for cities that leave the top two.
+Spark passes no retractions between streaming operators, so the change is made explicit: a
+keyed-state handler per person keeps the person's current place (latest arrival; ties to the
+smallest city, then state, nulls last) and, when a batch changes it, emits ``-1`` for the old
+place and ``+1`` for the new one.  A second one per state adds them up and ranks its cities.
 """
 
 from __future__ import annotations
@@ -22,14 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from rivulet.operators.ranking import top_n
-from rivulet.sinks.tables import append_batch, batch_log
+from rivulet.streaming.ranked_counts import current_counts, current_ranking, ranked_counts, write_ranked_counts
 
 DELTA_SCHEMA = "city STRING, state STRING, delta LONG"
-# Hash buckets of states partitioning the delta log.
-STATE_BUCKETS = 64
 PLACE_SCHEMA = "arrival_us LONG, city STRING, state STRING"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _rank_key(arrival_us: int, city: str, state: str | None) -> tuple:
@@ -84,46 +76,21 @@ def place_deltas(moves: DataFrame) -> DataFrame:
     )
 
 
-def _sum_deltas(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("city", "state").agg(F.sum("delta").alias("population")).where(F.col("population") != 0)
-
-
-def populations(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """Current population per (city, state): the sum of all deltas, zeros dropped."""
-    return _sum_deltas(spark.read.parquet(deltas_path).drop("state_bucket"))
-
+def population_stream(moves: DataFrame, output: str, checkpoint: str, n: int = 2) -> StreamingQuery:
+    """Run the population stream.
 
-def top_cities(pops: DataFrame, n: int = 2) -> DataFrame:
-    ranked = top_n(pops.where(F.col("state").isNotNull()), ["state"], [F.col("population").desc(), F.col("city")], n)
-    return ranked.select("state", "city", "population")
+    Writes ``<output>/counts`` (new populations by batch) and ``<output>/top_changes``: by batch,
+    the cities leaving the top of their state (``op = '-'``) and entering it or changing (``'+'``).
+    """
+    changes = place_deltas(moves).withColumnRenamed("delta", "change")
+    return write_ranked_counts(ranked_counts(changes, "state", "city", "population", n), output, checkpoint)
 
 
-def population_stream(moves: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Run the population stream.
+def populations(spark: SparkSession, output: str) -> DataFrame:
+    """Current population per (city, state)."""
+    return current_counts(spark, output, "state", "city", "population").select("city", "state", "population")
 
-    Writes ``<output>/deltas`` (signed updates per batch) and
-    ``<output>/top_changes``: per batch, for the states it touched, the rows
-    leaving the top two (``op = '-'``) and entering or changing (``op = '+'``).
-    """
-    spark = moves.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    deltas_path = f"{output}/deltas"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("state_bucket", F.pmod(F.xxhash64("state"), F.lit(STATE_BUCKETS)))
-        append_batch(bucketed, deltas_path, batch_id, ["state_bucket"])
-        # The batch's own deltas are told apart by batch id, so "before" and
-        # "after" are different scans and a replayed batch sees the same split.
-        log = batch_log(bucketed, deltas_path)
-        current = log.where(F.col("batch_id") == batch_id)
-        buckets = [r[0] for r in current.select("state_bucket").distinct().collect()]
-        log = log.where(F.col("state_bucket").isin(buckets)).drop("state_bucket")
-        touched = current.where(F.col("state").isNotNull()).select("state").distinct()
-        before = top_cities(_sum_deltas(log.where(F.col("batch_id") < batch_id))).join(touched, "state")
-        after = top_cities(_sum_deltas(log.where(F.col("batch_id") <= batch_id))).join(touched, "state")
-        changes = before.exceptAll(after).withColumn("op", F.lit("-")).unionByName(
-            after.exceptAll(before).withColumn("op", F.lit("+"))
-        )
-        append_batch(changes, f"{output}/top_changes", batch_id)
 
-    return place_deltas(moves).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+def top_cities(spark: SparkSession, output: str) -> DataFrame:
+    """The most populous cities of every state, as they stand; people without a state are left out."""
+    return current_ranking(spark, output).where(F.col("state").isNotNull()).select("state", "city", "population")

@@ -1,68 +1,24 @@
 """Top URLs per user on a stream, kept up to date with retractions.
 
-The counts per (user, url) run as a streaming aggregate in update mode, so
-each micro-batch carries the new totals of the groups it changed.  They are
-written to a count log under the batch id, partitioned by a hash bucket of
-the user; the ranking before and after the batch is taken from the touched
-buckets of the log for the users the batch touched, and the
-difference is emitted: ``op = '-'`` for rows that left or changed, ``'+'``
-for rows that entered - so a leader that falls out of the top two is
-retracted.
+A leader that falls out of the top is retracted: each batch writes ``op = '-'`` for rows that
+left or changed, and ``'+'`` for rows that entered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.operators.ranking import top_n
-from rivulet.sinks.tables import append_batch, batch_log
-
-
-# Hash buckets of users partitioning the count log.
-USER_BUCKETS = 256
-
-
-def _latest_counts(log: DataFrame) -> DataFrame:
-    return log.groupBy("user", "url").agg(F.max_by("times_cast", "batch_id").alias("times_cast"))
-
-
-def rank_urls(counts: DataFrame, n: int = 2) -> DataFrame:
-    ranked = top_n(counts, ["user"], [F.col("times_cast").desc(), F.col("url").asc_nulls_last()], n)
-    return ranked.select("user", "url", "times_cast", F.col("rn").cast("int").alias("rn"))
+from rivulet.streaming.ranked_counts import current_ranking, ranked_counts, write_ranked_counts
 
 
 def url_rank_stream(hits: DataFrame, output: str, checkpoint: str, n: int = 2) -> StreamingQuery:
     """Run the ranking stream; writes ``<output>/counts`` and ``<output>/top_changes``."""
-    spark = hits.sparkSession
-    counts_path = f"{output}/counts"
-    counts = hits.groupBy("user", "url").agg(F.count(F.lit(1)).alias("times_cast"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("user_bucket", F.pmod(F.xxhash64("user"), F.lit(USER_BUCKETS)))
-        append_batch(bucketed, counts_path, batch_id, ["user_bucket"])
-        log = batch_log(bucketed, counts_path)
-        current = log.where(F.col("batch_id") == batch_id)
-        # Read only the buckets this batch touched (partition pruning).
-        buckets = [r[0] for r in current.select("user_bucket").distinct().collect()]
-        log = log.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
-        touched = current.select("user").distinct()
-        before = rank_urls(_latest_counts(log.where(F.col("batch_id") < batch_id)), n).join(touched, "user")
-        after = rank_urls(_latest_counts(log.where(F.col("batch_id") <= batch_id)), n).join(touched, "user")
-        changes = before.exceptAll(after).withColumn("op", F.lit("-")).unionByName(
-            after.exceptAll(before).withColumn("op", F.lit("+"))
-        )
-        append_batch(changes, f"{output}/top_changes", batch_id)
-
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .start()
-    )
+    clicks = hits.select("user", "url", F.lit(1).cast("long").alias("change"))
+    return write_ranked_counts(ranked_counts(clicks, "user", "url", "times_cast", n), output, checkpoint)
 
 
-def current_top_urls(spark, output: str, n: int = 2) -> DataFrame:
+def current_top_urls(spark: SparkSession, output: str) -> DataFrame:
     """The ranking as it stands after the batches written so far."""
-    return rank_urls(_latest_counts(spark.read.parquet(f"{output}/counts").drop("user_bucket")), n)
+    return current_ranking(spark, output)

@@ -219,8 +219,8 @@ def test_population_stream_equals_batch_and_retracts(spark, data_dir):
     q = population_stream(stream_table(spark, root, "moves", max_files_per_trigger=1), out, f"{out}/ckpt")
     q.processAllAvailable()
     q.stop()
-    assert _rows(populations(spark, f"{out}/deltas")) == _rows(city_current_population(spark, root))
-    assert _rows(top_cities(populations(spark, f"{out}/deltas"))) == _rows(top_cities_per_state(spark, root))
+    assert _rows(populations(spark, out)) == _rows(city_current_population(spark, root))
+    assert _rows(top_cities(spark, out)) == _rows(top_cities_per_state(spark, root))
 
 
 def test_population_stream_moves_lower_old_city(spark):
@@ -241,7 +241,7 @@ def test_population_stream_moves_lower_old_city(spark):
         q = population_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"), f"{folder}/out", f"{folder}/ckpt")
         q.processAllAvailable()
         q.stop()
-    pops = {(r.city, r.state): r.population for r in populations(spark, f"{folder}/out/deltas").collect()}
+    pops = {(r.city, r.state): r.population for r in populations(spark, f"{folder}/out").collect()}
     assert pops == {("Ara", "S1"): 1, ("Bel", "S1"): 2}
     changes = spark.read.parquet(f"{folder}/out/top_changes").collect()
     last = max(r.batch_id for r in changes)
