@@ -1,10 +1,10 @@
-"""Stream forms built on incremental recomputation of touched keys."""
+"""Stream forms that keep a result for each key: recomputed for the keys touched, or held in state."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,9 @@ from rivulet.session import use_utc
 from rivulet.sinks.tables import append_batch
 from rivulet.sources.payloads import split_user_source, with_goods_fields
 from rivulet.sources.topic import utf8_text
-from rivulet.streaming.incremental import CachedDimension, incremental_stream
+from rivulet.streaming.incremental import CachedDimension, current, incremental_stream
 from rivulet.streaming.seen_records import new_records
+from rivulet.streaming.upserts import latest_values
 
 
 # Hash buckets of order ids partitioning the as-of stream's log.
@@ -124,41 +125,26 @@ def order_asof_stream(records: DataFrame, output: str, checkpoint: str) -> Strea
 def order_info_stream(records: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Keep the current order_info table as its upsert log streams in.
 
-    Each batch recomputes the ids it touched from the logged records: the
-    last record per id wins (highest offset in a partition, then latest
-    timestamp across partitions).  A delete is written as a tombstone row, so
-    resolving the upserts (``current_order_info``) drops the id.
+    The last record per id wins (highest offset in a partition, then latest timestamp across
+    partitions).  Each batch writes the ids it changed to ``<output>/upserts``; a delete is a
+    tombstone row, so resolving the upserts (``current_order_info``) drops the id.
     """
     use_utc(records.sparkSession)
-    from rivulet.sources.topic import compact_upsert_log
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        keyed = batch.where(F.col("topic") == ORDER_INFO).select(
-            order_id_key().alias("id"), "partition", "offset", "timestamp", "value"
-        ).where(F.col("id").isNotNull())
-        return keyed.withColumn("id_bucket", F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)))
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        tombstones = rows.select("id", F.lit(None).cast("binary").alias("value")).distinct()
-        live = compact_upsert_log(rows.drop("id_bucket"), F.col("id"), "id").select("id", "timestamp", "value")
-        latest = tombstones.join(live, ["id"], "left").select(
-            "id", F.coalesce(live["value"], tombstones["value"]).alias("value"), "timestamp"
-        )
-        user_name, order_source = split_user_source(utf8_text("value"))
-        return latest.select(
-            "id",
-            user_name.alias("user_name"),
-            order_source.alias("order_source"),
-            F.col("timestamp").alias("update_time"),
-            F.col("timestamp").isNull().alias("deleted"),
-        )
-
-    source = records.where(F.col("topic") == ORDER_INFO)
-    return incremental_stream(source, ["id"], recompute, output, checkpoint, prepare=prepare, partition_col="id_bucket")
+    keyed = records.where(F.col("topic") == ORDER_INFO).select(
+        order_id_key().alias("id"), "partition", "offset", "timestamp", "value"
+    )
+    user_name, order_source = split_user_source(utf8_text("value"))
+    changed = latest_values(keyed.where(F.col("id").isNotNull())).select(
+        "id",
+        user_name.alias("user_name"),
+        order_source.alias("order_source"),
+        F.col("timestamp").alias("update_time"),
+        F.col("value").isNull().alias("deleted"),
+    )
+    writer = changed.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(lambda batch, batch_id: append_batch(batch, f"{output}/upserts", batch_id)).start()
 
 
-def current_order_info(spark, output: str) -> DataFrame:
+def current_order_info(spark: SparkSession, output: str) -> DataFrame:
     """The order_info table as of the batches written so far (deleted ids absent)."""
-    from rivulet.streaming.incremental import current
-
     return current(spark, output, ["id"]).where(~F.col("deleted")).drop("deleted")

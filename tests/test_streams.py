@@ -399,6 +399,37 @@ def test_order_info_stream_equals_compacted_table(spark, data_dir):
     assert _rows(current_order_info(spark, f"{folder}/out")) == _rows(order_info_compacted(spark, root))
 
 
+def test_order_info_stream_takes_the_last_record_whatever_comes_first(spark, tmp_path):
+    import datetime as dt
+
+    from rivulet.plans.order_flow import ORDER_INFO
+    from rivulet.streaming.keyed_jobs import current_order_info, order_info_stream
+
+    schema = "topic STRING, partition INT, offset LONG, key BINARY, value BINARY, timestamp TIMESTAMP"
+    t0 = dt.datetime(2024, 3, 4)
+
+    def record(partition, offset, key, value, minutes):
+        return (ORDER_INFO, partition, offset, key, value, t0 + dt.timedelta(minutes=minutes))
+
+    batches = [
+        [record(0, 5, b"1", b"ann web", 5), record(0, 6, b"2", b"bob app", 6), record(0, 7, b"3", b"cem app", 7)],
+        # An old record and a copy change nothing; 2 is deleted; 3 has a later record in another partition.
+        [record(0, 4, b"1", b"old web", 9), record(0, 5, b"1", b"ann web", 5), record(0, 8, b"2", None, 8),
+         record(1, 1, b"3", b"dua web", 8), record(1, 2, b"x", b"eve web", 8)],
+        [record(0, 9, b"3", b"fay app", 7), record(0, 10, b"4", None, 9)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/in/part{i}")
+        records = spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*")
+        query = order_info_stream(records, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+    now = {(r.id, r.user_name, r.order_source) for r in current_order_info(spark, f"{tmp_path}/out").collect()}
+    assert now == {(1, "ann", "web"), (3, "dua", "web")}
+    written = spark.read.parquet(f"{tmp_path}/out/upserts").groupBy("id").count().collect()
+    assert {r.id: r["count"] for r in written} == {1: 1, 2: 2, 3: 2, 4: 1}
+
+
 def test_relay_stream_routes_like_batch(spark, data_dir):
     from rivulet.plans.broker import RELAY_TOPICS, relay_messages, topic_relay_route
 
