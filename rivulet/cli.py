@@ -1,8 +1,8 @@
 """Standalone jobs: ``python -m rivulet.cli <job> --input ROOT --output PATH``.
 
 ``--input`` is a folder of tables (``<name>.parquet``); ``--output`` is the
-folder (or, for ``url-lists``, the catalog table) the job writes.  Batch jobs
-replace their output; stream jobs keep a checkpoint under ``--checkpoint``
+folder (or, for ``url-lists``, the catalog table, and for message jobs the topic) the job writes.
+Batch jobs replace their output, but message jobs add to it; stream jobs keep a checkpoint under ``--checkpoint``
 (default: a folder under ``spark.checkpoint.dir`` named for the job and its
 output) and resume from it.
 """
@@ -14,11 +14,15 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from rivulet.plans.app_events import app_events_partition_by_account
 from rivulet.plans.bids import window_top_suppliers
+from rivulet.plans.broker import word_pair_cte_concat
 from rivulet.plans.clicks import hit_url_lists_overwrite
+from rivulet.plans.goods import goods_messages, goods_orders_snapshot_join
 from rivulet.plans.orders import PAID, order_pay_timeout, rejected_order_lines
 from rivulet.session import build_session, checkpoint_root
 from rivulet.sinks.tables import overwrite_table
+from rivulet.sinks.topic import write_messages
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.sources.topic import stream_topic_records
 from rivulet.streaming.jobs import orders_topic_to_table_stream, window_top_suppliers_stream
@@ -65,7 +69,40 @@ def run_url_lists(spark, args) -> None:
     overwrite_table(hit_url_lists_overwrite(spark, args.input, args.source_table), args.output)
 
 
+def message_options(args, compression: str | None = None) -> dict[str, str]:
+    """Options of the message writer; files take ``--output`` as their folder, a broker as the topic."""
+    named = dict(option.split("=", 1) for option in args.option)
+    if args.format != "kafka":
+        named.setdefault("path", args.output)
+    if compression:
+        named.setdefault("kafka.compression.type" if args.format == "kafka" else "compression", compression)
+    return named
+
+
+def run_word_pairs(spark, args) -> None:
+    """The joined pair of each word line as a message."""
+    value = F.col("w2").cast("binary").alias("value")
+    pairs = word_pair_cte_concat(spark, args.input).select(F.lit(args.output).alias("topic"), value)
+    write_messages(pairs, message_options(args), args.format)
+
+
+def run_goods_orders(spark, args) -> None:
+    """Goods orders with their goods' names as space-separated messages."""
+    messages = goods_messages(goods_orders_snapshot_join(spark, args.input)).withColumn("topic", F.lit(args.output))
+    write_messages(messages, message_options(args), args.format)
+
+
+def run_app_events(spark, args) -> None:
+    """App events, compressed, in partitions by account; the broker chooses where there is no account."""
+    events = app_events_partition_by_account(spark, args.input)
+    messages = events.select(F.lit(args.output).alias("topic"), F.col("out_partition").alias("partition"), "value")
+    write_messages(messages, message_options(args, "lz4"), args.format)
+
+
 JOBS = {
+    "app-events-by-account": run_app_events,
+    "goods-orders": run_goods_orders,
+    "word-pairs": run_word_pairs,
     "order-timeout": run_order_timeout,
     "window-top-suppliers": run_window_top_suppliers,
     "orders-topic-to-table": run_orders_topic_to_table,
@@ -82,6 +119,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", default="order_flow", help="topic for orders-topic-to-table")
     parser.add_argument("--source-table", help="catalog table for url-lists")
     parser.add_argument("--stream", action="store_true", help="run the stream form where there is one")
+    parser.add_argument("--format", default="kafka", help="where message jobs write: kafka, or a file format")
+    parser.add_argument("--option", action="append", default=[], help="name=value for the message writer, repeatable")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     spark = build_session(f"rivulet-{args.job}", args.master)

@@ -11,6 +11,7 @@ records collapse copies first.  Jobs whose result is unchanged by copies
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,19 @@ def stream_topic_records(spark: SparkSession, root: str, topics: Iterable[str])
     return stream_table(spark, root, "topic_log").where(F.col("topic").isin(list(topics)))
 
 
+def broker_options(servers: str, topics: Iterable[str], start: datetime | None = None) -> dict[str, str]:
+    """Options for Spark's ``kafka`` source, batch or stream, from the first record stamped at or after ``start``.
+
+    The start is found for each partition; one without such a record is read from its end.  A stream that
+    has a checkpoint goes on from the offsets saved there instead.  Without ``start``, all records are read.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics)}
+    if start is None:
+        return {**options, "startingOffsets": "earliest"}
+    millis = -((datetime(1970, 1, 1, tzinfo=timezone.utc) - start) // timedelta(milliseconds=1))
+    return {**options, "startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """Collapse re-delivered copies of a record.
 

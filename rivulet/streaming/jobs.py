@@ -17,6 +17,7 @@ from rivulet.sinks.tables import append_batch, batch_log, commit_ready_partition
 from rivulet.session import use_utc
 from rivulet.streaming.revised_windows import top_suppliers_stream, write_rankings
 from rivulet.streaming.seen_records import new_records
+from rivulet.streaming.window_join import window_join_stream
 
 ORDER_FLOW = "order_flow"
 
@@ -135,7 +136,9 @@ def orders_to_minute_partitions_stream(
             spark, table_path, commits_path, batch_id, ready.withColumn("watermark", F.lit(now)), "watermark"
         )
         if published:
-            so_far = batch_log(rows, table_path).where(F.col("batch_id") <= batch_id)
+            first, last = ready.agg(F.min("minute"), F.max("minute")).first()
+            # The table is partitioned by minute: only the folders of minutes that are due are read.
+            so_far = batch_log(rows, table_path).where((F.col("batch_id") <= batch_id) & F.col("minute").between(first, last))
             finished = so_far.join(ready, ["minute", "order_id"], "left_semi").select(rows.columns)
             publish_partitions(finished, published, ["minute", "order_id"])
 
@@ -258,38 +261,18 @@ def distinct_ips_stream(logs: DataFrame, delay: str = "1 minute") -> DataFrame:
 
 
 def hit_access_window_join_stream(
-    hits: DataFrame, logs: DataFrame, how: str = "inner", delay: str = "10 seconds"
-) -> DataFrame:
-    """Stream-stream join of clicks and server-log lines by user and 10 s window.
-
-    Both sides carry event-time watermarks and the join condition includes
-    equality of their windows, so Spark keeps state only for open windows and
-    emits a window's pairs - and, for outer joins, its unmatched rows - once
-    the watermarks pass its end.
+    hits: DataFrame, logs: DataFrame, output: str, checkpoint: str, how: str = "inner", delay: str = "10 seconds"
+) -> StreamingQuery:
+    """Clicks joined with server-log lines by user and 10 s window, as windows close and after late rows.
+
+    ``how`` is ``inner``, ``full`` or ``left_semi``.  Read the result with ``latest_joined``.
     """
-    # Each side keeps one event-time column, its window; the watermark is set
-    # on a copy of the time so the output time columns stay plain.
-    left = (
-        hits.withColumn("_et", F.timestamp_millis("timestamp"))
-        .withWatermark("_et", delay)
-        .select("user", "url", F.col("timestamp").alias("hit_ms"), F.window("_et", "10 seconds").alias("lw"))
-    )
-    right = (
-        logs.withColumn("_et", F.col("log_time"))
-        .withWatermark("_et", delay)
-        .select("userid", "request_line", "log_time", F.window("_et", "10 seconds").alias("rw"))
+    clicks = hits.select(
+        "user", "url", F.col("timestamp").alias("hit_ms"), F.timestamp_millis("timestamp").alias("hit_time")
     )
-    joined = left.join(right, (left["user"] == right["userid"]) & (left["lw"] == right["rw"]), how)
-    window = F.coalesce(F.col("lw"), F.col("rw"))
-    return joined.select(
-        window["start"].alias("window_start"),
-        window["end"].alias("window_end"),
-        "user",
-        "url",
-        "hit_ms",
-        "userid",
-        "request_line",
-        "log_time",
+    lines = logs.select("userid", "request_line", "log_time")
+    return window_join_stream(
+        clicks, lines, "user", "userid", F.col("hit_time"), F.col("log_time"), "10 seconds", how, output, checkpoint, delay
     )
 
 

@@ -92,3 +92,50 @@ def test_minute_partition_stream_commits_ready_partitions(spark, data_dir):
     finished = expected.join(due, ["minute", "order_id"]).select(expected.columns)
     assert sorted(map(tuple, spark.table("finished_orders").collect())) == sorted(map(tuple, finished.collect()))
     spark.sql("DROP TABLE finished_orders")
+
+
+def test_message_jobs_write_their_rows(spark, data_dir, tmp_path, monkeypatch):
+    from rivulet import cli
+    from rivulet.plans.app_events import app_events_partition_by_account
+    from rivulet.plans.broker import word_pair_cte_concat
+    from rivulet.plans.goods import goods_orders_snapshot_join
+
+    monkeypatch.setattr(cli, "build_session", lambda name, master: spark)
+    root = os.path.join(data_dir, "odd")
+
+    def written(job, *options):
+        cli.main([job, "--input", root, "--output", f"{tmp_path}/{job}", "--format", "parquet", *options])
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    def same(left, right):
+        return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+    pairs = written("word-pairs").select(F.col("value").cast("string"))
+    assert same(pairs, word_pair_cte_concat(spark, root).select("w2"))
+
+    fields = ["id", "goods_id", "goods_name", "goods_count", "price_total"]
+    orders = goods_orders_snapshot_join(spark, root).select(to_text(fields))
+    assert same(written("goods-orders").select(F.col("value").cast("string")), orders)
+
+    events = written("app-events-by-account").select("partition", "value")
+    assert same(events, app_events_partition_by_account(spark, root).select("out_partition", "value"))
+    assert all(".lz4" in name for name in os.listdir(f"{tmp_path}/app-events-by-account") if name.startswith("part-"))
+
+
+def to_text(fields):
+    return F.array_join(F.array(*[F.col(f).cast("string") for f in fields]), " ", "null")
+
+
+def test_broker_options_start_at_a_time():
+    import datetime as dt
+
+    from rivulet.sources.topic import broker_options
+
+    start = dt.datetime(2024, 3, 7, 2, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    assert broker_options("host:9092", ["a", "b"], start) == {
+        "kafka.bootstrap.servers": "host:9092",
+        "subscribe": "a,b",
+        "startingTimestamp": "1709769600000",
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    assert broker_options("host:9092", ["a"])["startingOffsets"] == "earliest"

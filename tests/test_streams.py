@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import _norm
@@ -446,31 +447,41 @@ def test_relay_stream_routes_like_batch(spark, data_dir):
     assert _rows(spark.table("relay_test")) == _rows(batch)
 
 
-def test_window_join_streams_equal_batch_for_closed_windows(spark, data_dir):
-    from rivulet.plans.server_log import hit_access_window_join_full, hit_access_window_join_inner
+@pytest.mark.parametrize(
+    ("how", "job", "tables"),
+    [
+        ("inner", "hit_access_window_join_inner", "sf0.001"),
+        ("full", "hit_access_window_join_full", "odd"),
+        ("left_semi", "hit_access_window_join_semi", "sf0.001"),
+    ],
+)
+def test_window_join_stream_equals_batch_with_late_rows(spark, data_dir, tmp_path, how, job, tables):
+    import datetime as dt
+
+    from rivulet.plans import server_log
     from rivulet.streaming.jobs import hit_access_window_join_stream
+    from rivulet.streaming.window_join import latest_joined
 
-    root = os.path.join(data_dir, "sf0.001")
-    results = {}
-    for how in ("inner", "full"):
-        name = f"window_join_{how}_test"
-        q = (
-            hit_access_window_join_stream(stream_table(spark, root, "web_hits"), stream_table(spark, root, "access_log"),
-                                          how, delay="1 day")
-            .writeStream.format("memory").queryName(name).outputMode("append").start()
-        )
-        q.processAllAvailable()
-        q.stop()
-        results[how] = spark.table(name)
-    inner = results["inner"].drop("userid")
-    # Inner pairs are emitted as soon as both rows are seen.
-    assert _rows(inner) == _rows(hit_access_window_join_inner(spark, root))
-    last = results["full"].agg(F.max("window_end")).first()[0]
-    # Outer rows appear once their window has closed: compare the windows before the final watermark.
-    cutoff = spark.createDataFrame([(last,)], "t timestamp").first()[0]
-    full_batch = hit_access_window_join_full(spark, root)
-    closed = results["full"].where(F.col("window_end") <= F.lit(cutoff) - F.expr("INTERVAL 1 DAY"))
-    assert _rows(closed) == _rows(full_batch.where(F.col("window_end") <= F.lit(cutoff) - F.expr("INTERVAL 1 DAY")))
+    root = os.path.join(data_dir, tables)
+    hits, logs = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("web_hits", "access_log"))
+    # The last click, made up for the test, closes all windows before a third of the rows arrive.
+    last = hits.limit(1).withColumn("timestamp", F.lit(int(dt.datetime(2050, 1, 1).timestamp() * 1000)))
+    early_hit, early_log = (F.pmod(F.xxhash64(c), F.lit(3)) > 0 for c in ("timestamp", "log_time"))
+
+    def results():
+        streams = [spark.readStream.schema(t.schema).parquet(f"{tmp_path}/{n}/*") for n, t in (("hits", hits), ("logs", logs))]
+        query = hit_access_window_join_stream(*streams, f"{tmp_path}/joined", f"{tmp_path}/checkpoint", how)
+        query.processAllAvailable()
+        query.stop()
+        return _rows(latest_joined(spark, f"{tmp_path}/joined").select(expected.columns))
+
+    expected = getattr(server_log, job)(spark, root)
+    hits.where(early_hit).unionByName(last).coalesce(1).write.parquet(f"{tmp_path}/hits/a")
+    logs.where(early_log).coalesce(1).write.parquet(f"{tmp_path}/logs/a")
+    assert results() != _rows(expected)
+    hits.where(~early_hit).coalesce(1).write.parquet(f"{tmp_path}/hits/b")
+    logs.where(~early_log).coalesce(1).write.parquet(f"{tmp_path}/logs/b")
+    assert results() == _rows(expected)
 
 
 def test_order_shipment_join_stream_equals_batch(spark, data_dir):
