@@ -185,7 +185,7 @@ def test_hit_window_counts_stream_counts_closed_windows(spark, tmp_path):
 def test_running_total_stream_keeps_totals_across_batches(spark):
     import datetime as dt
 
-    from rivulet.streaming.running_total import running_total_stream
+    from rivulet.streaming.running_total import running_total_stream, with_running_totals
 
     folder = tempfile.mkdtemp(prefix="run-")
     t0 = dt.datetime(2024, 3, 4)
@@ -199,18 +199,30 @@ def test_running_total_stream_keeps_totals_across_batches(spark):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).write.parquet(f"{folder}/in/part{i}")
         # Each batch runs as its own query start, resuming from the checkpoint.
-        q = (
-            running_total_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"))
-            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-            .outputMode("append").trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
+        q = running_total_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"), out, ckpt)
+        q.processAllAvailable()
+        q.stop()
+    totals = with_running_totals(spark.read.parquet(f"{folder}/in/*"), out)
     got = sorted(((r.id, int((r.row_time - t0).total_seconds()), r.money, r.running_total)
-                  for r in spark.read.parquet(out).collect()), key=repr)
+                  for r in totals.collect()), key=repr)
     expected = [(1, 100, 2, 2), (2, 100, 3, 3), (1, 102, 3, 5), (2, 102, 9, 12), (2, 102, None, 12)]
     assert got == sorted(expected, key=repr)
 
 
+def test_running_total_stream_corrects_totals_after_late_payments(spark, data_dir):
+    from rivulet.plans.payments import running_total_per_key
+    from rivulet.streaming.running_total import running_total_stream, with_running_totals
+
+    root = os.path.join(data_dir, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream = _two_part_stream(spark, root, "payments", F.pmod(F.xxhash64("row_time", "money"), F.lit(2)) == 0, folder)
+    q = running_total_stream(stream, f"{folder}/out", f"{folder}/ckpt")
+    q.processAllAvailable()
+    q.stop()
+    totals = with_running_totals(spark.read.parquet(f"{folder}/in/*"), f"{folder}/out")
+    assert _rows(totals) == _rows(running_total_per_key(spark, root))
+
+
 def test_population_stream_equals_batch_and_retracts(spark, data_dir):
     from rivulet.plans.moves import city_current_population, top_cities_per_state
     from rivulet.streaming.populations import population_stream, populations, top_cities
