@@ -42,6 +42,16 @@ def cumulative_alerts(df: DataFrame) -> DataFrame:
         distinct_of="id",
         distinct_alias="count_distinct_id",
     )
+    return with_alerts(windows)
+
+
+def cumulative_alerts_of_steps(steps: DataFrame) -> DataFrame:
+    """The same from sums of 5 s steps (``step_time, money, payers``), each payer counted in one step a day."""
+    sums = [("money", "sum_money"), ("payers", "count_distinct_id")]
+    return with_alerts(cumulative_windows(steps, [], "step_time", STEP_SECONDS, DAY_SECONDS, sums))
+
+
+def with_alerts(windows: DataFrame) -> DataFrame:
     total = F.coalesce(F.col("sum_money"), F.lit(0)).cast("bigint")
     return windows.select(
         "window_start",

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.goods import TOPIC_A, day_to_date_totals
 from rivulet.plans.order_flow import ORDER_FLOW, ORDER_INFO, enrich_orders, order_id_key, parsed_orders
-from rivulet.plans.payments import cumulative_alerts
+from rivulet.plans.payments import cumulative_alerts_of_steps
 from rivulet.session import use_utc
 from rivulet.sinks.tables import append_batch
 from rivulet.sources.payloads import split_user_source, with_goods_fields
 from rivulet.sources.topic import utf8_text
+from rivulet.streaming.day_totals import day_steps
 from rivulet.streaming.incremental import CachedDimension, current, incremental_stream
 from rivulet.streaming.seen_records import new_records
 from rivulet.streaming.upserts import latest_values
@@ -59,26 +60,20 @@ def goods_cumulative_stream(
 
 
 def payment_alerts_stream(payments: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Day-to-date payment windows, recomputed for the days each batch touches.
+    """Day-to-date payment windows, written anew for the days each batch touches.
 
-    Rows are upserted per day; each batch also writes the alert rows it
-    recomputed (``alert`` set) to ``<output>/alerts`` under its batch id.
+    Rows are upserted per day to ``<output>/upserts``; each batch also writes its alert rows
+    (``alert`` set) to ``<output>/alerts`` under its batch id.
     """
     use_utc(payments.sparkSession)
 
-    def send_alerts(rows: DataFrame, batch_id: int) -> None:
-        append_batch(rows.where("alert"), f"{output}/alerts", batch_id)
+    def write(steps: DataFrame, batch_id: int) -> None:
+        windows = cumulative_alerts_of_steps(steps).withColumn("day", F.to_date("window_start")).persist()
+        append_batch(windows, f"{output}/upserts", batch_id)
+        append_batch(windows.where("alert"), f"{output}/alerts", batch_id)
+        windows.unpersist()
 
-    with_day = payments.withColumn("day", F.to_date("row_time"))
-    return incremental_stream(
-        with_day,
-        ["day"],
-        lambda rows: cumulative_alerts(rows.drop("day")).withColumn("day", F.to_date("window_start")),
-        output,
-        checkpoint,
-        partition_col="day",
-        side_output=send_alerts,
-    )
+    return day_steps(payments).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
 
 
 def order_asof_stream(records: DataFrame, output: str, checkpoint: str) -> StreamingQuery:

@@ -307,7 +307,9 @@ def test_payment_alerts_stream_equals_batch(spark, data_dir):
 
     root = os.path.join(data_dir, "sf0.001")
     folder = tempfile.mkdtemp(prefix="run-")
-    stream = _two_part_stream(spark, root, "payments", F.col("id") % 2 == 0, folder)
+    # Payers have payments in both batches, some of them earlier in the second.
+    split = F.pmod(F.xxhash64("row_time", "money"), F.lit(2)) == 0
+    stream = _two_part_stream(spark, root, "payments", split, folder)
     q = payment_alerts_stream(stream, f"{folder}/out", f"{folder}/ckpt")
     q.processAllAvailable()
     q.stop()
