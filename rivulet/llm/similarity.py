@@ -3,9 +3,9 @@
 1. Documents with equal sets form a class; one of each class goes on.
 2. Two similar sets differ in few shingles.  If the shingles are dealt into more
    segments than that number, at least one segment is the same in both.  So
-   every document gets a signature for each segment, and only documents
-   that share one can be similar.  No pair is lost and no frequent shingle gathers unrelated
-   documents.
+   every document gets a signature for each segment that holds several shingles, and only
+   documents that share one can be similar.  No pair is lost, and neither a frequent shingle
+   nor a single one in common gathers unrelated documents.
 3. Documents linked by signatures form candidate groups.  In each group, a
    T-occurrence search with DivideSkip finds the documents that share enough
    shingles: the short inverted lists are merged with a heap, and what they
@@ -45,6 +45,9 @@ HUBS = 8
 #: How much a merged list element costs beside a probe; sets how many lists count as long.
 MERGE_COST = 0.01
 
+#: The most shingles that a segment needs to sign.
+MOST_NEEDED = 8
+
 #: Shingles are counted in this many slots by hash, however many there are.
 COUNT_SLOTS = 1 << 21
 #: The counts travel in parts of so many slots.
@@ -74,14 +77,42 @@ def size_bands(most: int) -> list[int]:
     return starts
 
 
+def most_different(size: int, high: int, alike: Ratio) -> int:
+    """In how many shingles a set of ``size`` can differ from a similar one of up to ``high``."""
+    num, den = alike
+    return (size + min(high, size * den // num)) * (den - num) // (den + num)
+
+
+@functools.lru_cache(maxsize=1024)
+def segment_plan(low: int, high: int, alike: Ratio) -> tuple[int, int]:
+    """Into how many segments to deal sets of ``low`` to ``high`` shingles, and how many shingles one needs to sign.
+
+    The more shingles a signature covers, the fewer unrelated documents share it.  Segments that
+    hold fewer stay silent, so the most is taken that still leaves more signing segments than
+    similar sets can differ in, with two standard deviations to spare.
+    """
+
+    def enough(segments: int, least: int, size: int) -> bool:
+        load = size / segments
+        silent = math.exp(-load) * sum(load**i / math.factorial(i) for i in range(least))
+        return segments * (1 - silent) - 2 * math.sqrt(segments * silent * (1 - silent)) >= most_different(size, high, alike) + 1
+
+    for least in range(MOST_NEEDED, 0, -1):
+        for tenths in range(120, 4, -1):
+            segments = math.ceil(10 * low / tenths)
+            if enough(segments, least, low) and enough(segments, least, high):
+                return segments, least
+    return most_different(high, high, alike) + 1, 1
+
+
 def segment_signatures(items: np.ndarray, alike: Ratio, frequent: np.ndarray) -> np.ndarray:
     """Hashes of which two sets share at least one if their Jaccard similarity reaches ``alike`` and they differ.
 
     A pair is matched in the size band of its larger set, so a set signs for every
-    band that a larger partner may lie in.  Frequent shingles (see ``frequent_slots``) form a
-    segment that does not sign, and other segments may be empty, so there are some to
-    spare.  A set with more silent segments than that also signs with single shingles:
-    rare ones first, similar sets share one of the first.
+    band that a larger partner may lie in.  Frequent shingles (see ``frequent_slots``) and
+    segments of few shingles do not sign (see ``segment_plan``).  If more segments sign than
+    similar sets can differ in, one of them is the same in both.  A set with fewer
+    also signs with single shingles: rare ones first, similar sets share one of the first.
     """
     num, den = alike
     n, out = len(items), []
@@ -91,17 +122,17 @@ def segment_signatures(items: np.ndarray, alike: Ratio, frequent: np.ndarray) ->
     first, last = np.searchsorted(bands, [n, n * den // num], side="right") - 1 if n else (0, -1)
     for band in range(first, last + 1):
         low, high = bands[band], bands[band + 1] - 1
-        differ = 2 * high * (den - num) // (den + num)
+        differ = most_different(n, high, alike)
         if not differ:
             continue
-        spare = math.ceil(1.5 * (differ + 1) * math.exp(-0.9 * low / (differ + 1)))
-        segments = differ + 1 + spare
+        segments, least = segment_plan(low, high, alike)
         segment = ((rare >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
-        if len(starts):
+        signing = np.diff(starts, append=len(rare)) >= least
+        if signing.any():
             label = np.uint64(band << 32) + segment[starts]
-            out.append(scramble(np.add.reduceat(scramble(rare), starts) + scramble(label)))
-        if segments - len(starts) > spare:
+            out.append(scramble(np.add.reduceat(scramble(rare), starts) + scramble(label))[signing])
+        if signing.sum() <= differ:
             prefix = np.concatenate([rare, items[common]])[: n - -(-n * num // den) + 1]
             out.append(scramble(prefix + scramble(np.uint64([(band << 32) + (1 << 31)]))))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
@@ -212,7 +243,7 @@ def frequent_slots(counted: DataFrame) -> np.ndarray:
         )
 
     totals = np.zeros((COUNT_SLOTS // COUNT_PART, COUNT_PART), np.int64)
-    for row in spread(counted, "part").mapInArrow(add, "part long, counts binary").toLocalIterator():
+    for row in spread(counted, "part").mapInArrow(add, "part long, counts binary").collect():
         totals[row["part"]] = np.frombuffer(row["counts"], np.int64)
     mean = totals.mean()
     return totals.ravel() > mean + 6 * math.sqrt(mean) + 8

@@ -114,3 +114,15 @@ def test_documents(spark, data_dir):
     texts = dict(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect())
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies(spark, root).collect()}
     assert got == plain_components(texts, 3, (90, 100))
+
+
+@pytest.mark.parametrize("alike", [(80, 100), (90, 100)])
+def test_sets_with_few_shingles_in_common_share_no_signature(alike):
+    """Else long texts that share a phrase here and there would all end up in one group to search."""
+    rnd = np.random.default_rng(1)
+    frequent = np.zeros(similarity.COUNT_SLOTS, bool)
+    common = rnd.integers(0, 2**64 - 1, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, rnd.integers(0, 2**64 - 1, 2940, dtype=np.uint64)])) for _ in range(40)]
+    signed = [segment_signatures(s, alike, frequent) for s in sets]
+    linked = sum(np.intersect1d(a, b).size > 0 for a, b in combinations(signed, 2))
+    assert linked <= 2
