@@ -28,46 +28,78 @@ from rivulet.sinks.tables import append_batch
 from rivulet.sources.tables import stream_table
 
 REPORT_SCHEMA = "order_id LONG, created LONG, paid LONG, emitted_ms LONG"
-STATE_SCHEMA = "created LONG, paid LONG, reported BOOLEAN"
+STATE_SCHEMA = "order_id ARRAY<LONG>, created ARRAY<LONG>, paid ARRAY<LONG>, reported ARRAY<BOOLEAN>, timer LONG"
+#: Groups of orders in the state. A checkpoint only fits the number it was written with.
+BUCKETS = 1 << 14
 LAST_TIME = 253_402_300_799
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def due_ms(created: int | None, paid: int | None) -> int:
+    """When to report an order, in milliseconds of event time."""
+    start = paid if created is None else created
+    return (start + PAY_TIMEOUT_SECONDS) * 1000 if 0 <= start <= LAST_TIME else 1
+
+
+def reports(found: list[tuple[int, int | None, int | None, int]]) -> Iterator[pd.DataFrame]:
+    if found:
+        columns = zip(["order_id", "created", "paid", "emitted_ms"], zip(*found, strict=True), strict=True)
+        yield pd.DataFrame({name: pd.array(values, "Int64") for name, values in columns})
+
+
 class OrderTimes(StatefulProcessor):
-    """Keyed by order id; input rows carry a ``time`` in seconds, and whether it is one of payment."""
+    """Keyed by bucket; input rows carry an ``order_id``, a ``time`` in seconds, and whether it is one of payment."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.times = handle.getValueState("times", STATE_SCHEMA)
+        self.orders = handle.getValueState("orders", STATE_SCHEMA)
+
+    def load(self) -> tuple[dict[int, tuple[int | None, int | None, bool]], int | None]:
+        """Created, paid and reported of each order in the bucket, and the timer that is set."""
+        if not self.orders.exists():
+            return {}, None
+        ids, created, paid, reported, timer = self.orders.get()
+        return dict(zip(ids, zip(created, paid, reported, strict=True), strict=True)), timer
+
+    def save(self, orders: dict[int, tuple[int | None, int | None, bool]], timer: int | None) -> None:
+        """Store the orders and set the timer to the first of those still to be reported."""
+        due = min((due_ms(created, paid) for created, paid, reported in orders.values() if not reported), default=None)
+        if due != timer:
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            if due is not None:
+                self.handle.registerTimer(due)
+        self.orders.update((list(orders), *map(list, zip(*orders.values(), strict=True)), due))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        old = tuple(self.times.get()) if self.times.exists() else (None, None, False)
-        created, paid, reported = old
+        orders, timer = self.load()
+        changed = set()
         for batch in rows:
-            for is_payment, time in zip(batch["is_payment"], batch["time"], strict=True):
+            for order, is_payment, time in zip(*(batch[c].tolist() for c in ("order_id", "is_payment", "time")), strict=True):
+                old = created, paid, reported = orders.get(order, (None, None, False))
                 if is_payment:
-                    paid = int(time) if paid is None else min(paid, int(time))
+                    paid = time if paid is None else min(paid, time)
                 else:
-                    created = int(time) if created is None else min(created, int(time))
-        if (created, paid) == old[:2]:
-            return
-        self.times.update((created, paid, reported))
-        if reported:
-            yield self.report(key, created, paid, timerValues.getCurrentWatermarkInMs())
-            return
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        start = paid if created is None else created
-        self.handle.registerTimer((start + PAY_TIMEOUT_SECONDS) * 1000 if 0 <= start <= LAST_TIME else 1)
+                    created = time if created is None else min(created, time)
+                if (created, paid, reported) != old:
+                    changed.add(order)
+                    orders[order] = created, paid, reported
+        if changed:
+            self.save(orders, timer)
+        now = timerValues.getCurrentWatermarkInMs()
+        return reports([(order, *orders[order][:2], now) for order in changed if orders[order][2]])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        created, paid, _ = self.times.get()
-        self.times.update((created, paid, True))
-        yield self.report(key, created, paid, expiredTimerInfo.getExpiryTimeInMs())
-
-    def report(self, key, created: int | None, paid: int | None, at: int) -> pd.DataFrame:
-        times = {"created": pd.array([created], "Int64"), "paid": pd.array([paid], "Int64")}
-        return pd.DataFrame({"order_id": [int(key[0])], **times, "emitted_ms": [at]})
+        orders, _ = self.load()
+        now = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs())
+        found = []
+        for order, (created, paid, reported) in orders.items():
+            due = due_ms(created, paid)
+            if not reported and due <= now:
+                found.append((order, created, paid, due))
+        orders.update((order, (created, paid, True)) for order, created, paid, _ in found)
+        self.save(orders, None)
+        return reports(found)
 
     def close(self) -> None:
         pass
@@ -83,8 +115,13 @@ def order_timeout_stream(lines: DataFrame, delay: str = "1 hour") -> DataFrame:
         # The watermark sets the timers only: without its column, no late event is thrown away.
         events.withColumn("event_time", F.timestamp_seconds(clock))
         .withWatermark("event_time", delay)
-        .select("order_id", (F.col("event_type") == "pay").alias("is_payment"), "time")
-        .groupBy("order_id")
+        .select(
+            F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).alias("bucket"),
+            "order_id",
+            (F.col("event_type") == "pay").alias("is_payment"),
+            "time",
+        )
+        .groupBy("bucket")
         .transformWithStateInPandas(
             statefulProcessor=OrderTimes(),
             outputStructType=REPORT_SCHEMA,

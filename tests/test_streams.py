@@ -116,6 +116,25 @@ def test_order_timeout_stream_ignores_arrival_order(spark, tmp_path):
     assert got == want
 
 
+def test_order_timeout_stream_keeps_orders_in_groups(spark, tmp_path, monkeypatch):
+    from rivulet.streaming import order_timeout
+
+    monkeypatch.setattr(order_timeout, "BUCKETS", 4)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", order_timeout.ROCKSDB_PROVIDER)
+    # Made-up lines: 300 orders, every third paid in time; the last line moves event time, so that all but its order are due.
+    lines = [f"{i},create,,{1000 + i}" for i in range(300)] + [f"{i},pay,t,{1100 + i}" for i in range(0, 300, 3)]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "0.txt").write_text("\n".join([*lines, "999,create,,90000"]))
+    stream = order_timeout.order_timeout_stream(spark.readStream.text(str(tmp_path / "lines")).withColumnRenamed("value", "line"))
+    query = stream.writeStream.option("checkpointLocation", str(tmp_path / "c")).format("parquet").option("path", str(tmp_path / "out"))
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = {(r.order_id, r.status, r.emitted_at.timestamp()) for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got == {(i, "timeout" if i % 3 else "paid", 1900 + i) for i in range(300)}
+    # A value and the entries of a timer for each group, not for each order.
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 4 * 4
+
+
 def test_orders_paid_days_later_and_absurd_times(spark, tmp_path):
     from rivulet.plans.orders import classify_orders, parse_order_events
     from rivulet.streaming.order_timeout import order_timeout_stream
