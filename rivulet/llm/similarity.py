@@ -47,6 +47,8 @@ MERGE_COST = 0.01
 
 #: The most shingles that a segment needs to sign.
 MOST_NEEDED = 8
+#: What share of its shingles a set deals into segments, for one plan after the other; 1 is all, frequent ones included.
+DEALT_SHARES = (0.96, 0.8, 0.6, 1)
 
 #: Shingles are counted in this many slots by hash, however many there are.
 COUNT_SLOTS = 1 << 21
@@ -83,28 +85,38 @@ def most_different(size: int, high: int, alike: Ratio) -> int:
     return (size + min(high, size * den // num)) * (den - num) // (den + num)
 
 
-@functools.lru_cache(maxsize=1024)
-def segment_plan(low: int, high: int, alike: Ratio) -> tuple[int, int]:
+@functools.lru_cache(maxsize=4096)
+def segment_plan(low: int, high: int, alike: Ratio, share: float = 1.0) -> tuple[int, int]:
     """Into how many segments to deal sets of ``low`` to ``high`` shingles, and how many shingles one needs to sign.
 
     The more shingles a signature covers, the fewer unrelated documents share it.  Segments that
     hold fewer stay silent, so the most is taken that still leaves more signing segments than
-    similar sets can differ in, with two standard deviations to spare.
+    similar sets can differ in, with two standard deviations to spare, if a ``share`` of the
+    shingles is dealt.  Smaller sets that are similar to one of ``low`` shingles use the plan too.
     """
+    num, den = alike
+    sizes = (-(-low * num // den), low, high)
 
     def enough(segments: int, least: int, size: int) -> bool:
-        load = size / segments
+        load = share * size / segments
         silent = math.exp(-load) * sum(load**i / math.factorial(i) for i in range(least))
         return segments * (1 - silent) - 2 * math.sqrt(segments * silent * (1 - silent)) >= most_different(size, high, alike) + 1
 
     for least in range(MOST_NEEDED, 0, -1):
         for tenths in range(120, 4, -1):
             segments = math.ceil(10 * low / tenths)
-            if enough(segments, least, low) and enough(segments, least, high):
+            if all(enough(segments, least, size) for size in sizes):
                 return segments, least
     return most_different(high, high, alike) + 1, 1
 
 
+@functools.lru_cache(maxsize=1024)
+def segment_plans(low: int, high: int, alike: Ratio) -> list[tuple[int, int, int, bool]]:
+    """Number, segments, shingles needed and whether frequent shingles are dealt too, of each plan in order of use."""
+    plans = [(i, *segment_plan(low, high, alike, share), share == 1) for i, share in enumerate(DEALT_SHARES)]
+    return [plan for plan in plans if plan[0] == 0 or plan[2] > 1]
+
+
 def segment_signatures(items: np.ndarray, alike: Ratio, frequent: np.ndarray) -> np.ndarray:
     """Hashes of which two sets share at least one if their Jaccard similarity reaches ``alike`` and they differ.
 
@@ -112,7 +124,9 @@ def segment_signatures(items: np.ndarray, alike: Ratio, frequent: np.ndarray) ->
     band that a larger partner may lie in.  Frequent shingles (see ``frequent_slots``) and
     segments of few shingles do not sign (see ``segment_plan``).  If more segments sign than
     similar sets can differ in, one of them is the same in both.  A set with fewer
-    also signs with single shingles: rare ones first, similar sets share one of the first.
+    also signs by the next plan, which expects more frequent shingles; the last one deals them too, as a
+    large group of near copies has no others.  So of two similar sets, both use the plan that is enough for one.
+    A set for which none is enough also signs with single shingles: rare ones first, similar sets share one of the first.
     """
     num, den = alike
     n, out = len(items), []
@@ -125,16 +139,19 @@ def segment_signatures(items: np.ndarray, alike: Ratio, frequent: np.ndarray) ->
         differ = most_different(n, high, alike)
         if not differ:
             continue
-        segments, least = segment_plan(low, high, alike)
-        segment = ((rare >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
-        signing = np.diff(starts, append=len(rare)) >= least
-        if signing.any():
-            label = np.uint64(band << 32) + segment[starts]
-            out.append(scramble(np.add.reduceat(scramble(rare), starts) + scramble(label))[signing])
-        if signing.sum() <= differ:
+        for plan, segments, least, every in segment_plans(low, high, alike):
+            dealt = items if every else rare
+            segment = ((dealt >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(segments)))
+            signing = np.diff(starts, append=len(dealt)) >= least
+            if signing.any():
+                label = np.uint64((band << 36) + (plan << 32)) + segment[starts]
+                out.append(scramble(np.add.reduceat(scramble(dealt), starts) + scramble(label))[signing])
+            if signing.sum() > differ:
+                break
+        else:
             prefix = np.concatenate([rare, items[common]])[: n - -(-n * num // den) + 1]
-            out.append(scramble(prefix + scramble(np.uint64([(band << 32) + (1 << 31)]))))
+            out.append(scramble(prefix + scramble(np.uint64([(band << 36) + (15 << 32)]))))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 

@@ -126,3 +126,29 @@ def test_sets_with_few_shingles_in_common_share_no_signature(alike):
     signed = [segment_signatures(s, alike, frequent) for s in sets]
     linked = sum(np.intersect1d(a, b).size > 0 for a, b in combinations(signed, 2))
     assert linked <= 2
+
+
+@pytest.mark.parametrize("alike", [(80, 100), (90, 100)])
+def test_frequent_shingles_do_not_make_long_sets_sign_with_single_ones(alike):
+    rnd = np.random.default_rng(4)
+    frequent = rnd.random(similarity.COUNT_SLOTS) < 0.1
+    common = rnd.integers(0, 2**64 - 1, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, rnd.integers(0, 2**64 - 1, 3940, dtype=np.uint64)])) for _ in range(40)]
+    signed = [segment_signatures(s, alike, frequent) for s in sets]
+    linked = sum(np.intersect1d(a, b).size > 0 for a, b in combinations(signed, 2))
+    assert linked <= 40  # of 780 pairs
+
+
+@pytest.mark.parametrize("alike", [(80, 100), (90, 100)])
+@pytest.mark.parametrize("share", [0.1, 0.3, 0.5, 0.7, 1])
+def test_long_similar_sets_share_a_signature(alike, share):
+    """Also when one of them has enough signing segments by an earlier plan than the other."""
+    rnd = np.random.default_rng(5)
+    frequent = rnd.random(similarity.COUNT_SLOTS) < share
+    for _ in range(150):
+        a = np.unique(rnd.integers(0, 2**64 - 1, int(rnd.integers(100, 3000)), dtype=np.uint64))
+        kept = len(a) * alike[0] // alike[1] + 1
+        # What the smaller set lacks is frequent or rare, so the two differ in their share of frequent shingles.
+        order = np.argsort(frequent[similarity.slots_of(a)], kind="stable")
+        b = np.sort(a[order[:kept]] if rnd.random() < 0.5 else a[order[-kept:]])
+        assert np.intersect1d(segment_signatures(a, alike, frequent), segment_signatures(b, alike, frequent)).size
