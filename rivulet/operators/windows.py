@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from rivulet.session import spread
 
 
 def tumble_millis(ms: Column, size_ms: int) -> tuple[Column, Column]:
@@ -47,7 +47,9 @@ def cumulative_windows(
     filled in by ``explode(sequence(...))`` up to the next non-empty slice.
     A distinct value is credited once, to the first slice it appears in.
     The running window is partitioned by ``(key, period)`` and holds at most
-    ``period/step`` rows per partition, whatever the data volume.
+    ``period/step`` rows per partition, whatever the data volume.  Slices are
+    few bytes but up to ``period/step`` result rows each, so they are spread
+    over all shuffle partitions rather than merged by size into a few long tasks.
     """
     step_us = step_seconds * 1_000_000
     period_us = period_seconds * 1_000_000
@@ -69,6 +71,7 @@ def cumulative_windows(
             .agg(F.count(F.lit(1)).alias("_new_distinct"))
         )
         per_slice = per_slice.join(first_seen, group, "left")
+    per_slice = spread(per_slice, *keys, "_period")
     order = Window.partitionBy(*(keys + ["_period"])).orderBy("_slice")
     running = Window.partitionBy(*(keys + ["_period"])).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -49,6 +49,15 @@ def test_cumulative_windows_brute_force(spark):
     assert got == expected
 
 
+def test_cumulative_windows_are_filled_in_by_all_shuffle_partitions(spark):
+    rows = [(n, T0 + dt.timedelta(seconds=n % 60), 1) for n in range(400)]
+    df = spark.createDataFrame(rows, "id long, t timestamp, v long")
+    out = cumulative_windows(df, ["id"], "t", 60, 86400, [("v", "s")])
+    parts = out.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sum(r["count"] for r in parts) == 400 * 1440
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_asof_join_fixture(spark):
     versions = spark.createDataFrame(
         [(1, T0 + dt.timedelta(seconds=10), "x", False), (1, T0 + dt.timedelta(seconds=20), "y", False),
