@@ -41,25 +41,21 @@ def parse_order_line(value: Column) -> Column:
     )
 
 
-def parse_goods_line(value: Column) -> Column:
-    """Parse ``id goods_id goods_count price_total`` (single spaces).
-
-    Returns ``(valid, id, goods_id, goods_count, price_total)`` with id a
-    64-bit integer, goods_id and goods_count 32-bit integers and price_total a
-    finite decimal number.
-    """
+def _goods_texts(value: Column) -> Column:
+    """The four texts of a value ``id goods_id goods_count price_total``, null for any other value."""
     text = value.cast("string")
-    pattern = rf"^({INTEGER_RE}) ({INTEGER_RE}) ({INTEGER_RE}) ({DOUBLE_RE})\z"
-    matched = is_utf8(value) & text.rlike(pattern)
-    oid = F.when(matched, F.regexp_extract(text, pattern, 1)).try_cast("bigint")
-    gid = F.when(matched, F.regexp_extract(text, pattern, 2)).try_cast("int")
-    cnt = F.when(matched, F.regexp_extract(text, pattern, 3)).try_cast("int")
-    total = F.when(matched, F.regexp_extract(text, pattern, 4)).try_cast("double")
-    valid = F.coalesce(
-        matched & oid.isNotNull() & gid.isNotNull() & cnt.isNotNull() & _finite(total), F.lit(False)
-    )
+    pattern = rf"^{INTEGER_RE} {INTEGER_RE} {INTEGER_RE} {DOUBLE_RE}\z"
+    return F.when(is_utf8(value) & text.rlike(pattern), F.split(text, " "))
+
+
+def _goods_struct(texts: Column) -> Column:
+    """``(valid, id, goods_id, goods_count, price_total)`` from the texts of a goods-order value."""
+    oid = F.get(texts, 0).try_cast("bigint")
+    gid = F.get(texts, 1).try_cast("int")
+    cnt = F.get(texts, 2).try_cast("int")
+    total = F.get(texts, 3).try_cast("double")
     return F.struct(
-        valid.alias("valid"),
+        (oid.isNotNull() & gid.isNotNull() & cnt.isNotNull() & _finite(total)).alias("valid"),
         oid.alias("id"),
         gid.alias("goods_id"),
         cnt.alias("goods_count"),
@@ -67,11 +63,24 @@ def parse_goods_line(value: Column) -> Column:
     )
 
 
+def parse_goods_line(value: Column) -> Column:
+    """Parse ``id goods_id goods_count price_total`` (single spaces).
+
+    Returns ``(valid, id, goods_id, goods_count, price_total)`` with id a
+    64-bit integer, goods_id and goods_count 32-bit integers and price_total a
+    finite decimal number.
+    """
+    return _goods_struct(_goods_texts(value))
+
+
 def with_goods_fields(df: DataFrame) -> DataFrame:
-    """Add parsed goods-order columns and a ``valid`` flag to an envelope."""
-    return parse_once(df, parse_goods_line(F.col("value")), "_g").select(
-        "*", "_g.valid", "_g.id", "_g.goods_id", "_g.goods_count", "_g.price_total"
-    ).drop("_g")
+    """Add parsed goods-order columns and a ``valid`` flag to an envelope.
+
+    The value is matched and split once; only the casts of its texts are
+    repeated where a later filter refers to them.
+    """
+    split = parse_once(df, _goods_texts(F.col("value")), "_texts")
+    return split.withColumn("_g", _goods_struct(F.col("_texts"))).select("*", "_g.*").drop("_texts", "_g")
 
 
 def with_order_fields(df: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from rivulet.functions.net import ip_to_long_unchecked, ipv4_number
 from rivulet.functions.text import is_decimal_at_least
 from rivulet.plans.nested import decode_nested
-from rivulet.sources.payloads import json_object, parse_goods_line, parse_order_line, split_drop_trailing_empty
+from rivulet.sources.payloads import (
+    json_object,
+    parse_goods_line,
+    parse_order_line,
+    split_drop_trailing_empty,
+    with_goods_fields,
+)
 
 
 def each(spark, column, values):
@@ -22,6 +28,22 @@ def test_order_and_goods_lines(spark):
     assert each(spark, bytes_of(parse_goods_line), ["1 2 3 1.5E2", "1 2 3 4\n", "1 2 3 1E999"]) == [True, False, False]
 
 
+def test_fields_of_odd_goods_orders(spark):
+    # Made up for this test: the last values are broken on purpose.
+    values = [b"+1 -2 3 .5", b"1 99999999999 3 4.", b"1 2 3 1e999", b"1 2 3", b"1  2 3 4", b"1 2 3 4 ", b"\xff 2 3 4", b"", None, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    found = [tuple(r) for r in with_goods_fields(df).orderBy("i").drop("i", "value").collect()]
+    empty = (False, None, None, None, None)
+    assert found == [(True, 1, -2, 3, 0.5), (False, 1, None, 3, 4.0), (False, 1, 2, 3, float("inf")), *[empty] * 7]
+
+
+def test_goods_orders_are_matched_once(spark):
+    df = spark.createDataFrame([(b"1 2 3 4",)], "value binary")
+    facts = with_goods_fields(df).where("valid and goods_count > 2").drop("valid", "value")
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "regexp_extract" not in plan
+
+
 def test_only_empty_fields_at_the_very_end_are_dropped(spark):
     values = ["a,b,", "a,b,\n", "c,,\n", ",,", "", "a"]
     assert each(spark, split_drop_trailing_empty, values) == [["a", "b"], ["a", "b", "\n"], ["c", "", "\n"], [], [""], ["a"]]
