page_daily_traffic: clicks are shuffled once by user, and only busy users are split

Symptom: Finding the clicks before and after each click shuffled 12 times the bytes of the click log.
Evidence: Over 0.02 GB of clicks 295 MB were shuffled. Copies were dropped in a shuffle of their own, which ran three times (for the time bounds, the neighbours and the bucket edges); then all users were split by time, so most of them had edges to exchange.
Fix: Clicks are shuffled by user, and copies are dropped there, where they lie side by side. Only users with more than one partition's share of all clicks are still split by time; one pass without a shuffle finds them. order_info_history, state_migration_daily and visit_purchase_funnel use the same step.
Effect: at 1 GB of input CPU 580 -> 337 s, shuffle 3.24 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.83 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 510 -> 304 MB; at 6 GB of input CPU 2111 -> 910 s, shuffle 19.20 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.97 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 671 -> 338 MB; with hot keys, at 1 GB of input CPU 530 -> 325 s, shuffle 3.07 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.79 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 644 -> 304 MB.

@@ -21,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with a smaller share of all rows is never split, so at most 10,000 keys are.
+LEAST_SHARE = 0.0001
+
 
 def order_buckets(
     df: DataFrame,
@@ -130,6 +133,30 @@ def max_before(
     )
 
 
+def frequent_key_buckets(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    bucket_width: int | None,
+    partitions: int | None,
+    bounds_source: DataFrame,
+) -> DataFrame:
+    """Tag rows with ``_b``: a range of the order for keys with many rows, null for all other keys.
+
+    A key has many rows if they are more than one shuffle partition's share.  There are
+    at most as many such keys as partitions, found by one pass without a shuffle.  A few
+    others may be found with them (and keys of equal hash), which splits them needlessly.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*keys)
+    found = bounds_source.select(key.alias("_key")).freqItems(["_key"], max(1 / n, LEAST_SHARE)).first()[0]
+    frequent = key.isin(found or [])
+    ranged = order_buckets(
+        df, keys, order_col, bucket_width, partitions, F.col(order_col), bounds_source.where(frequent)
+    )
+    return ranged.withColumn("_b", F.when(frequent, F.col("_b")))
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -138,25 +165,46 @@ def with_neighbours(
     value: Column,
     bucket_width: int | None = None,
     partitions: int | None = None,
+    bounds_source: DataFrame | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Add ``previous`` and ``next``: ``value`` in the rows before and after this one with the same keys.
 
-    Rows are ordered by the numeric ``order_col``, then ``ties``; ``keys`` are never null.
-    ``value`` is a struct, so a neighbour with null fields differs from none.  Rows at the
-    edge of a bucket take their neighbour from one row per key and bucket.
+    Rows are ordered by the numeric ``order_col``, then ``ties``; ``keys`` and ``order_col`` are never
+    null.  ``value`` is a struct, so a neighbour with null fields differs from none.
+
+    Rows are shuffled by key.  Only keys with many rows are split into buckets of the
+    order; rows at the edge of a bucket take their neighbour from one row per key and
+    bucket.  ``bounds_source``, a cheap DataFrame with ``keys`` and ``order_col``, may
+    tell which keys those are where ``df`` is expensive to compute.
+
+    With ``once``, equal rows count once.  ``keys`` and the order must then cover all
+    columns, so that copies lie side by side after that shuffle.
     """
-    b = order_buckets(df, keys, order_col, bucket_width, partitions).withColumn("_value", value)
+    source = df if bounds_source is None else bounds_source
+    b = frequent_key_buckets(df, keys, order_col, bucket_width, partitions, source)
     order = [F.col(order_col), *ties]
     near = Window.partitionBy(*keys, "_b").orderBy(*order)
-    within = b.withColumn("_lag", F.lag("_value").over(near)).withColumn("_lead", F.lead("_value").over(near))
+    often = b.where(F.col("_b").isNotNull())
+    if once:
+        # A row with very many copies has a key with many rows; these copies must not meet in one task.
+        b = b.where(F.col("_b").isNull()).unionByName(often.distinct())
+    # Shuffled before any column is added for the windows.
+    within = b.repartition(*keys, "_b")
+    if once:
+        first = F.row_number().over(near) == F.rank().over(near)
+        within = within.withColumn("_first_copy", first).where("_first_copy")
+    within = within.withColumn("_value", value).select(
+        *df.columns, "_b", F.lag("_value").over(near).alias("_lag"), F.lead("_value").over(near).alias("_lead")
+    )
     position = F.struct(*order)
-    edges = b.groupBy(*keys, "_b").agg(
-        F.min_by("_value", position).alias("_first"), F.max_by("_value", position).alias("_last")
+    edges = often.groupBy(*keys, "_b").agg(
+        F.min_by(value, position).alias("_first"), F.max_by(value, position).alias("_last")
     )
     far = Window.partitionBy(*keys).orderBy("_b")
     beyond = edges.select(
         *keys, "_b", F.lag("_last").over(far).alias("_before"), F.lead("_first").over(far).alias("_after")
     )
-    return within.join(beyond, [*keys, "_b"]).select(
+    return within.join(beyond, [*keys, "_b"], "left").select(
         *df.columns, F.coalesce("_lag", "_before").alias("previous"), F.coalesce("_lead", "_after").alias("next")
     )

@@ -49,7 +49,8 @@ def migrations(moves: DataFrame) -> DataFrame:
     """
     first = F.min_by(F.struct("state"), F.struct("city", F.col("state").isNull(), "state"))
     arrivals = moves.groupBy("id", F.unix_micros("arrival_time").alias("micros")).agg(first.alias("to"))
-    moved = with_neighbours(arrivals, ["id"], "micros", [], F.col("to")).where(
+    times = moves.select("id", F.unix_micros("arrival_time").alias("micros"))
+    moved = with_neighbours(arrivals, ["id"], "micros", [], F.col("to"), bounds_source=times).where(
         F.col("previous").isNotNull() & ~F.col("previous.state").eqNullSafe(F.col("to.state"))
     )
     day = F.to_date(F.timestamp_micros("micros"))

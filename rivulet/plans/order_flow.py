@@ -123,9 +123,11 @@ def version_history(versions: DataFrame) -> DataFrame:
         F.max_by(F.struct(*fields), F.struct("partition", "offset")).alias("version")
     )
     same = F.col("previous").eqNullSafe(F.col("version"))
-    changes = with_neighbours(latest, ["id"], "micros", [], F.col("version")).where(~same).select(latest.columns)
+    times = versions.select("id", F.unix_micros("update_time").alias("micros"))
+    near = with_neighbours(latest, ["id"], "micros", [], F.col("version"), bounds_source=times)
+    changes = near.where(~same).select(latest.columns)
     return (
-        with_neighbours(changes, ["id"], "micros", [], F.struct("micros"))
+        with_neighbours(changes, ["id"], "micros", [], F.struct("micros"), bounds_source=times)
         .where(~F.col("version.deleted"))
         .select(
             "id",

@@ -1,7 +1,7 @@
 """Jobs over visits: a user's page clicks with no gap of more than 30 minutes between them.
 
-A visit may be as long as its user's history, as robots' visits are, so no step gathers
-a user or a visit in one task.
+A visit may be as long as its user's history, as robots' visits are, so users with many
+clicks are split over several tasks.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ STAGES = {"product": "prod.html", "cart": "cart.html", "order": "order.html"}
 
 def visit_clicks(clicks: DataFrame) -> DataFrame:
     """Distinct clicks with ``day``, ``page`` (the url before its query) and whether each is an ``entry`` or ``exit``."""
-    ties = [F.col("ingest_time"), F.col("url").isNull(), F.col("url")]
-    distinct = clicks.select("user", "url", "timestamp", "ingest_time").distinct()
-    near = with_neighbours(distinct, ["user"], "timestamp", ties, F.struct("timestamp"))
+    columns = ["user", "url", "timestamp", "ingest_time"]
+    clicks = clicks.select(*columns, F.col("url").isNull().alias("no_url"))
+    ties = [F.col("ingest_time"), F.col("no_url"), F.col("url")]
+    near = with_neighbours(clicks, ["user"], "timestamp", ties, F.struct("timestamp"), once=True)
     apart = lambda earlier, later: F.coalesce(later - earlier > VISIT_GAP_MS, F.lit(True))
     return near.select(
-        *distinct.columns,
+        *columns,
         F.to_date(F.timestamp_millis("timestamp")).alias("day"),
         F.substring_index("url", "?", 1).alias("page"),
         apart(F.col("previous.timestamp"), F.col("timestamp")).alias("entry"),

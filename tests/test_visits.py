@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from rivulet.operators.ordered import with_neighbours
+from rivulet.operators.ordered import frequent_key_buckets, with_neighbours
 from rivulet.plans.moves import migrations
 from rivulet.plans.order_flow import version_history
 from rivulet.plans.topic_quality import daily_quality
@@ -24,6 +24,17 @@ def test_visits_end_after_more_than_the_gap(spark):
     assert found == {("a", "x"): (True, False), ("a", None): (False, True), ("a", "y"): (True, True), ("b", "x"): (True, True)}
 
 
+def test_copies_of_clicks_count_once(spark):
+    rows = [("robot", None, 7)] * 2000 + [("robot", "x", 7)] * 3 + [("robot", "x", i) for i in range(8, 600)]
+    rows += [(f"u{i}", url, 5) for i in range(300) for url in ("y", "y", None, None)]
+    found = visit_clicks(clicks(spark, rows)).groupBy("page").agg(F.count("*"), F.count_if("entry"), F.count_if("exit"))
+    assert {tuple(r) for r in found.collect()} == {("x", 593, 1, 1), (None, 301, 0, 300), ("y", 300, 300, 0)}
+
+
+def test_visits_of_no_clicks(spark):
+    assert visit_clicks(clicks(spark, [])).count() == 0
+
+
 def test_funnel_needs_its_stages_in_order(spark):
     visits = {
         "whole": ["/prod.html", "./cart.html?id=1", "order.html"],
@@ -48,6 +59,14 @@ def test_neighbours_across_buckets(spark):
         assert found == expected | {("cold", 7): (None, 400), ("cold", 400): (7, None)}
 
 
+def test_only_keys_with_many_rows_are_split(spark):
+    df = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', 'k' || id) as k", "id as n").coalesce(1)
+    parts = frequent_key_buckets(df, ["k"], "n", None, 10, df).groupBy("k").agg(F.count_distinct("_b").alias("parts"))
+    found = {r["k"]: r["parts"] for r in parts.collect()}
+    assert found["hot"] == 10
+    assert sum(n > 0 for n in found.values()) <= 10
+
+
 def test_moves_between_states(spark):
     rows = [(1, "b", "S", 0), (1, "a", "T", 0), (1, "c", None, 1), (1, "c", None, 1), (1, "d", None, 2), (1, "a", "T", 3), (1, "c", None, 4), (2, "a", "T", 9)]
     df = spark.createDataFrame([(i, c, s, NOON + dt.timedelta(hours=h)) for i, c, s, h in rows], "id long, city string, state string, arrival_time timestamp")
